@@ -43,24 +43,26 @@ def class_training_rows(item_classes: DataFrame) -> DataFrame:
 
 
 def fit_item_class_model(training: DataFrame, smoothing: float = 0.1) -> PipelineModel:
-    """Fit tokenizer, hashed term frequencies, IDF and multinomial naive Bayes on (text, label_code)."""
+    """Fit tokenizer, hashed term frequencies, IDF and multinomial naive Bayes on (text, label_code).
+
+    The returned model maps ``text`` to ``predicted_code``; it needs no label column.
+    """
+    indexer = StringIndexer(inputCol="label_code", outputCol="label", handleInvalid="skip").fit(training)
     stages = [
-        StringIndexer(inputCol="label_code", outputCol="label", handleInvalid="skip"),
         RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"[^\p{L}\p{N}]+", toLowercase=True),
         HashingTF(inputCol="tokens", outputCol="tf", numFeatures=FEATURES),
         IDF(inputCol="tf", outputCol="features"),
         NaiveBayes(featuresCol="features", labelCol="label", smoothing=smoothing, modelType="multinomial"),
     ]
-    model = Pipeline(stages=stages).fit(training)
-    labels = model.stages[0].labels
-    return PipelineModel(stages=[*model.stages, IndexToString(inputCol="prediction", outputCol="predicted_code", labels=labels)])
+    fitted = Pipeline(stages=stages).fit(indexer.transform(training))
+    to_code = IndexToString(inputCol="prediction", outputCol="predicted_code", labels=indexer.labels)
+    return PipelineModel(stages=[*fitted.stages, to_code])
 
 
 def predict_codes(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Add ``predicted_code`` and ``confidence`` for rows with a ``text`` column."""
-    scored = model.transform(rows.withColumn("label_code", F.lit(None).cast("string")))
-    confidence = F.array_max(vector_to_array(F.col("probability")))
-    return scored.withColumn("confidence", confidence)
+    scored = model.transform(rows)
+    return scored.withColumn("confidence", F.array_max(vector_to_array(F.col("probability"))))
 
 
 def unclassified_items(quotes: DataFrame, item_classes: DataFrame) -> DataFrame:

@@ -1,0 +1,40 @@
+"""Index of the reference SQL by query name."""
+
+from pricelens.plans import reference_sql as R
+
+ORACLE_SQL = {
+    "clean_quotes_lenient": R.CLEAN_QUOTES_LENIENT_SQL,
+    "clean_quotes_strict": R.CLEAN_QUOTES_STRICT_SQL,
+    "category_prices": R.CATEGORY_PRICES_SQL,
+    "write_category_prices": R.CATEGORY_PRICES_SQL,
+    "harmonised_category_prices": R.HARMONISED_CATEGORY_PRICES_SQL,
+    "item_price_changes": R.ITEM_PRICE_CHANGES_SQL,
+    "classify_items": R.CLASSIFY_ITEMS_SQL,
+    "dedupe_quotes": R.DEDUPE_QUOTES_SQL,
+    "apply_quote_corrections": R.APPLY_QUOTE_CORRECTIONS_SQL,
+    "category_prices_current": R.CATEGORY_PRICES_CURRENT_SQL,
+    "category_prices_as_of": R.CATEGORY_PRICES_CURRENT_SQL,
+    "incremental_month_refresh": R.CATEGORY_PRICES_SQL,
+    "item_price_changes_current": R.ITEM_PRICE_CHANGES_CURRENT_SQL,
+    "distinct_categories": R.DISTINCT_CATEGORIES_SQL,
+    "category_price_changes": R.CATEGORY_PRICE_CHANGES_SQL,
+    "dearest_regions": R.DEAREST_REGIONS_SQL,
+    "default_category": R.DEFAULT_CATEGORY_SQL,
+    "item_price_spread": R.ITEM_PRICE_SPREAD_SQL,
+    "series_gaps": R.SERIES_GAPS_SQL,
+    "validate_quotes": R.VALIDATE_QUOTES_SQL,
+    "quarantine_bad_quotes": R.QUARANTINE_BAD_QUOTES_SQL,
+    "batch_load_audit": R.BATCH_LOAD_AUDIT_SQL,
+    "region_code_audit": R.REGION_CODE_AUDIT_SQL,
+    "late_quote_report": R.LATE_QUOTE_REPORT_SQL,
+    "quote_counts": R.QUOTE_COUNTS_SQL,
+    "item_desc_variants": R.ITEM_DESC_VARIANTS_SQL,
+    "unmapped_items": R.UNMAPPED_ITEMS_SQL,
+    "mapper_conflicts": R.MAPPER_CONFLICTS_SQL,
+    "heavy_hitter_items": R.HEAVY_HITTER_ITEMS_SQL,
+    "join_boundaries": R.JOIN_BOUNDARIES_SQL,
+    "region_map_layer": R.REGION_MAP_LAYER_SQL,
+    "unmatched_price_regions": R.UNMATCHED_PRICE_REGIONS_SQL,
+    "load_quote_batches": R.LOAD_QUOTE_BATCHES_SQL,
+    "upsert_item_means": R.UPSERT_ITEM_MEANS_SQL,
+}
