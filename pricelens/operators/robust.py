@@ -63,7 +63,7 @@ def trimmed_item_means(spark: SparkSession, quotes: DataFrame) -> DataFrame:
         kept = kept.unionByName(part)
     summary = kept.groupBy(*ITEM_KEYS).agg(
         F.sum("copies").alias("kept"),
-        F.try_divide(F.sum(F.col("price") * F.col("copies")), F.sum("copies")).cast("double").alias("price"),
+        (F.sum(F.col("units") * F.col("copies")).cast("double") / F.sum("copies") / F.lit(UNITS)).alias("price"),
     )
     joined = groups.join(summary, list(ITEM_KEYS), "left")
     kept_n = F.coalesce(F.col("kept"), F.lit(0)).cast("long")
