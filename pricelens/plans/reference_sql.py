@@ -313,3 +313,20 @@ rows AS (
 SELECT quote_date, item_id, region, CAST(sum(price) AS DOUBLE) / nullif(count(price), 0) AS price,
   count(price) AS quotes, max(loaded_at) AS last_loaded_at
 FROM rows WHERE quote_date IS NOT NULL AND item_id IS NOT NULL AND region IS NOT NULL GROUP BY ALL"""
+
+_DISTINCT_LINES = f"""distinct_lines AS ({DEDUPE_QUOTES_SQL})"""
+
+STREAM_ITEM_MEANS_SQL = f"""WITH {_DISTINCT_LINES}, {_LENIENT.replace('QUOTES', 'distinct_lines')}
+SELECT quote_date, item_id, region, price FROM item_means"""
+
+STREAM_CATEGORY_PRICES_SQL = f"""WITH {_DISTINCT_LINES}, {_LENIENT.replace('QUOTES', 'distinct_lines')}
+SELECT quote_date, region, "desc", price FROM category_prices"""
+
+STREAM_ITEM_PRICE_CHANGES_SQL = f"""WITH {_DISTINCT_LINES}, {_STRICT.replace('QUOTES', 'distinct_lines')}{_ITEM_CHANGES_TAIL}"""
+
+STREAM_LATE_ARRIVALS_SQL = f"""WITH d AS ({DEDUPE_QUOTES_SQL}),
+m AS (SELECT source_file, line_no, {_MONTH} AS quote_date, loaded_at FROM d q)
+SELECT source_file, line_no, quote_date, loaded_at,
+  CAST(floor((epoch_us(loaded_at) - epoch_us(CAST(quote_date + INTERVAL 1 MONTH AS TIMESTAMP))) / 86400000000) AS INTEGER) AS delay_days
+FROM m WHERE quote_date IS NOT NULL
+  AND epoch_us(loaded_at) >= epoch_us(CAST(quote_date + INTERVAL 2 MONTH AS TIMESTAMP))"""
