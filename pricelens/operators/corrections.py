@@ -44,10 +44,15 @@ def current_quotes(quotes: DataFrame) -> DataFrame:
     )
     key = ["_k_month", "_k_item", "_k_shop", "_k_file", "_k_line"]
     version = F.struct("loaded_at", "batch_id")
-    latest = F.max(version).over(Window.partitionBy(*key))
-    copy_no = F.row_number().over(Window.partitionBy(*key, *FILE_LINE).orderBy(F.lit(1)))
-    ranked = keyed.withColumn("_latest", latest).withColumn("_copy", copy_no)
-    keep = (F.col("_copy") == 1) & (~F.col("_complete") | (version == F.col("_latest")))
+    # One window spec, so one sort: the latest version over the whole key, and whether the
+    # previous row (in file-line order) is a copy of the same line.
+    w = Window.partitionBy(*key).orderBy(*FILE_LINE, "loaded_at", "batch_id")
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_copy = (F.lag("source_file").over(w) == F.col("source_file")) & (F.lag("line_no").over(w) == F.col("line_no"))
+    ranked = keyed.withColumn("_latest", F.max(version).over(whole)).withColumn(
+        "_copy", F.coalesce(is_copy, F.lit(False))
+    )
+    keep = ~F.col("_copy") & (~F.col("_complete") | (version == F.col("_latest")))
     return ranked.where(keep).select(*columns)
 
 

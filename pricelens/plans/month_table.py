@@ -67,12 +67,13 @@ def merge_months(
     months = touched_months(update)
     if not months:
         return months
-    rows = update
     if table_exists(spark, path):
         stored = read_month_table(spark, path, schema).where(month_filter(months))
-        rows = stored.unionByName(update)
-    ensure_checkpoint_dir(spark)
-    merged = resolve(rows).checkpoint(eager=True)
+        ensure_checkpoint_dir(spark)
+        # Materialise first: the write below replaces the folders this plan reads.
+        merged = resolve(stored.unionByName(update)).checkpoint(eager=True)
+    else:
+        merged = resolve(update)
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -85,11 +86,10 @@ def merge_months(
 def replace_months(spark: SparkSession, path: str, rows: DataFrame, months: list[str | None]) -> None:
     """Overwrite the given month folders of ``path`` with ``rows`` (which carry ``month_key``).
 
-    A touched month that no longer has rows is emptied by writing nothing for it;
-    callers only pass months whose rows they recomputed from the full inputs.
+    Callers pass months whose rows they recomputed from the full inputs, and
+    ``rows`` must not read ``path`` itself.
     """
-    ensure_checkpoint_dir(spark)
-    fresh = rows.where(month_filter(months)).checkpoint(eager=True)
+    fresh = rows.where(month_filter(months))
     (
         fresh.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

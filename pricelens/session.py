@@ -53,3 +53,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job, below the shared folder."""
     return f"{shared_dir(spark)}/pricelens/{job}/{uuid.uuid4().hex}"
+
+
+def split_bytes_for(total_bytes: int, cores: int, low: int = 1 << 20, high: int = 128 << 20) -> int:
+    """File split size giving about two scan tasks per core, between 1 MB and 128 MB."""
+    return max(low, min(high, total_bytes // max(1, 2 * cores)))
