@@ -77,18 +77,58 @@ def unclassified_items(quotes: DataFrame, item_classes: DataFrame) -> DataFrame:
     return best.select("item_id", F.col("_best.text").alias("text"), "quotes")
 
 
+def respelled_id(c: str = "item_id") -> F.Column:
+    """An item id with blanks trimmed and a trailing ``.0`` removed, as keys are often re-keyed."""
+    return F.regexp_replace(F.trim(F.col(c)), r"\.0$", "")
+
+
+def _least_code(rows: DataFrame, key: str) -> DataFrame:
+    """Per ``key``, the most frequent code (ties to the least code in code-point order)."""
+    votes = rows.groupBy(key, "coicop4_id").agg(F.count(F.lit(1)).alias("_votes"))
+    ranked = votes.withColumn(
+        "_rank",
+        F.row_number().over(Window.partitionBy(key).orderBy(F.col("_votes").desc(), F.col("coicop4_id").asc())),
+    )
+    return ranked.where(F.col("_rank") == 1).select(key, "coicop4_id")
+
+
 def item_class_proposals(quotes: DataFrame, item_classes: DataFrame, category_codes: DataFrame) -> DataFrame:
-    """Proposed code, its category and the model's confidence for each unclassified quoted item."""
+    """Proposed code, its category, confidence and method for each unclassified quoted item.
+
+    Methods, in order: ``id_match`` (the id respelled matches a classified item),
+    ``desc_match`` (the normalised description equals a classified item's), and
+    ``model`` (naive Bayes over description terms).
+    """
+    framework = item_classes.where(F.col("coicop4_id").isNotNull() & F.col("item_id").isNotNull())
+    items = unclassified_items(quotes, item_classes)
+    by_id = broadcast_if_small(
+        _least_code(framework.select(respelled_id().alias("_rid"), "coicop4_id"), "_rid").withColumnRenamed(
+            "coicop4_id", "_id_code"
+        )
+    )
+    by_desc = broadcast_if_small(
+        _least_code(
+            framework.where(F.col("item_desc").isNotNull()).select(_normalised_desc().alias("text"), "coicop4_id"),
+            "text",
+        ).withColumnRenamed("coicop4_id", "_desc_code")
+    )
     model = fit_item_class_model(class_training_rows(item_classes))
-    scored = predict_codes(model, unclassified_items(quotes, item_classes))
+    scored = predict_codes(model, items.withColumn("_rid", respelled_id()))
+    joined = scored.join(by_id, "_rid", "left").join(by_desc, "text", "left")
+    method = (
+        F.when(F.col("_id_code").isNotNull(), F.lit("id_match"))
+        .when(F.col("_desc_code").isNotNull(), F.lit("desc_match"))
+        .otherwise(F.lit("model"))
+    )
+    code = F.coalesce("_id_code", "_desc_code", "predicted_code")
+    confidence = F.when(method == "model", F.col("confidence")).otherwise(F.lit(1.0))
+    proposals = joined.select(
+        "item_id", F.col("text").alias("item_desc"), "quotes", code.alias("coicop4_id"), confidence.alias("confidence"),
+        method.alias("method"),
+    )
     names = broadcast_if_small(code_descs(category_codes))
-    return scored.join(names, scored["predicted_code"] == names["coicop4_id"], "left").select(
-        "item_id",
-        F.col("text").alias("item_desc"),
-        "quotes",
-        F.col("predicted_code").alias("coicop4_id"),
-        "desc",
-        "confidence",
+    return proposals.join(names, "coicop4_id", "left").select(
+        "item_id", "item_desc", "quotes", "coicop4_id", "desc", "confidence", "method"
     )
 
 

@@ -58,3 +58,39 @@ def run_folder(spark: SparkSession, job: str) -> str:
 def split_bytes_for(total_bytes: int, cores: int, low: int = 1 << 20, high: int = 128 << 20) -> int:
     """File split size giving about two scan tasks per core, between 1 MB and 128 MB."""
     return max(low, min(high, total_bytes // max(1, 2 * cores)))
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``pricelens`` importable by Python workers (once per application).
+
+    Jobs with pandas UDFs or ``mapInPandas`` pickle functions by module name, so
+    executors must import the package. It is zipped, written to the shared folder
+    through the Hadoop file system, and added with ``addPyFile``.
+    """
+    import io
+    import os
+    import zipfile
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as archive:
+        for folder, _, names in os.walk(package):
+            for name in names:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    archive.write(full, os.path.relpath(full, os.path.dirname(package)))
+    target = f"{shared_dir(spark)}/pricelens/_code/{uuid.uuid4().hex}/pricelens.zip"
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    stream = fs.create(path, True)
+    stream.write(bytearray(buffer.getvalue()))
+    stream.close()
+    spark.sparkContext.addPyFile(target)
+    _SHIPPED.add(app)
