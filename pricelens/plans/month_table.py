@@ -26,6 +26,22 @@ def month_key(date_col: str) -> F.Column:
     return F.date_format(F.col(date_col), "yyyyMM")
 
 
+def _write_months(rows: DataFrame, path: str) -> None:
+    """Overwrite the month folders present in ``rows``.
+
+    Rows are rebalanced by month first, so each month is written by as few tasks
+    as its size needs (adaptive execution splits large months into advisory-size
+    pieces) instead of every task writing a small file into every month.
+    """
+    (
+        rows.hint("rebalance", MONTH_KEY)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(MONTH_KEY)
+        .parquet(path)
+    )
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
@@ -74,12 +90,7 @@ def merge_months(
         merged = resolve(stored.unionByName(update)).checkpoint(eager=True)
     else:
         merged = resolve(update)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(MONTH_KEY)
-        .parquet(path)
-    )
+    _write_months(merged, path)
     return months
 
 
@@ -89,10 +100,4 @@ def replace_months(spark: SparkSession, path: str, rows: DataFrame, months: list
     Callers pass months whose rows they recomputed from the full inputs, and
     ``rows`` must not read ``path`` itself.
     """
-    fresh = rows.where(month_filter(months))
-    (
-        fresh.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(MONTH_KEY)
-        .parquet(path)
-    )
+    _write_months(rows.where(month_filter(months)), path)
