@@ -134,14 +134,20 @@ def item_class_proposals(quotes: DataFrame, item_classes: DataFrame, category_co
 
 # Price anomalies.
 
-# MAD scaled to a normal standard deviation, and the score above which a quote is flagged.
+# MAD and mean absolute deviation scaled to a normal standard deviation, and the flag threshold.
 MAD_SCALE = 1.4826
+MEAN_AD_SCALE = 1.253314
 FLAG_SCORE = 3.5
 SKETCH_ACCURACY = 10_000
 
 
 def price_anomalies(quotes: DataFrame) -> DataFrame:
-    """Robust z-score of each distinct quote line within its month, item and region."""
+    """Robust z-score of each distinct quote line within its month, item and region.
+
+    The score is the distance from the group median in units of the scaled median
+    absolute deviation; where that is zero (most prices equal), the scaled mean
+    absolute deviation is used instead. Medians come from mergeable sketches.
+    """
     rows = dedupe_quotes(quotes).select(
         "source_file",
         "line_no",
@@ -154,13 +160,17 @@ def price_anomalies(quotes: DataFrame) -> DataFrame:
     priced = rows.where(F.col("price").isNotNull() & F.col("quote_date").isNotNull() & F.col("region").isNotNull())
     medians = priced.groupBy(*keys).agg(F.percentile_approx("price", 0.5, SKETCH_ACCURACY).alias("median_price"))
     with_median = priced.join(medians, keys)
-    mads = with_median.groupBy(*keys).agg(
-        F.percentile_approx(F.abs(F.col("price") - F.col("median_price")), 0.5, SKETCH_ACCURACY).alias("mad")
-    )
-    scored = with_median.join(mads, keys)
-    spread = F.lit(MAD_SCALE) * F.col("mad")
     deviation = F.abs(F.col("price") - F.col("median_price"))
-    score = F.when(spread > 0, deviation / spread).when(deviation == 0, F.lit(0.0))
+    spreads = with_median.groupBy(*keys).agg(
+        F.percentile_approx(deviation, 0.5, SKETCH_ACCURACY).alias("mad"),
+        F.avg(deviation).alias("mean_ad"),
+    )
+    scored = with_median.join(spreads, keys)
+    score = (
+        F.when(F.col("mad") > 0, deviation / (F.lit(MAD_SCALE) * F.col("mad")))
+        .when(F.col("mean_ad") > 0, deviation / (F.lit(MEAN_AD_SCALE) * F.col("mean_ad")))
+        .otherwise(F.lit(0.0))
+    )
     return scored.select(
         "source_file",
         "line_no",
@@ -169,18 +179,22 @@ def price_anomalies(quotes: DataFrame) -> DataFrame:
         "median_price",
         "mad",
         score.alias("score"),
-        F.coalesce(score > F.lit(FLAG_SCORE), deviation > 0).alias("flagged"),
+        (score > F.lit(FLAG_SCORE)).alias("flagged"),
     )
 
 
 # Category forecasts.
 
-# Most recent observed months used to fit each series' trend.
+# Most recent observed months used to fit each series' trend, and the fewest that make a trend.
 TREND_MONTHS = 12
+MIN_TREND_POINTS = 3
 
 
 def category_forecast(prices: DataFrame, months: int = TREND_MONTHS) -> DataFrame:
-    """Next-month price per (region, desc): least-squares trend over the latest ``months`` prices."""
+    """Next-month price per (region, desc): least-squares trend over the latest ``months`` prices.
+
+    Series with fewer than three observed prices carry their last price forward.
+    """
     observed = prices.where(F.col("price").isNotNull())
     w = Window.partitionBy("region", "desc").orderBy(F.col("quote_date").desc())
     recent = observed.withColumn("_age", F.row_number().over(w)).where(F.col("_age") <= months)
@@ -199,7 +213,9 @@ def category_forecast(prices: DataFrame, months: int = TREND_MONTHS) -> DataFram
     next_month = F.add_months(F.col("_last.quote_date"), 1)
     intercept = (F.col("sy") - F.col("slope") * F.col("sx")) / n
     with_slope = fit.withColumn("slope", slope)
-    forecast = intercept + F.col("slope") * month_index(next_month).cast("double")
+    trend = intercept + F.col("slope") * month_index(next_month).cast("double")
+    enough = F.col("points") >= MIN_TREND_POINTS
+    forecast = F.when(enough, trend).otherwise(F.col("_last.price"))
     return with_slope.select(
         "region",
         "desc",
@@ -207,8 +223,9 @@ def category_forecast(prices: DataFrame, months: int = TREND_MONTHS) -> DataFram
         F.col("_last.price").alias("last_price"),
         next_month.alias("forecast_month"),
         forecast.alias("forecast_price"),
-        "slope",
+        F.when(enough, F.col("slope")).otherwise(F.lit(0.0)).alias("slope"),
         "points",
+        F.when(enough, F.lit("trend")).otherwise(F.lit("last_price")).alias("method"),
     )
 
 

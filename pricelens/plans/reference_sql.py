@@ -330,3 +330,41 @@ SELECT source_file, line_no, quote_date, loaded_at,
   CAST(floor((epoch_us(loaded_at) - epoch_us(CAST(quote_date + INTERVAL 1 MONTH AS TIMESTAMP))) / 86400000000) AS INTEGER) AS delay_days
 FROM m WHERE quote_date IS NOT NULL
   AND epoch_us(loaded_at) >= epoch_us(CAST(quote_date + INTERVAL 2 MONTH AS TIMESTAMP))"""
+
+EXPORT_BY_CATEGORY_SQL = f"""WITH {_LENIENT.replace('QUOTES', 'price_quotes')}
+SELECT "desc" AS category, count(*) AS rows, min(quote_date) AS first_month, max(quote_date) AS last_month
+FROM category_prices GROUP BY "desc\""""
+
+REGIONAL_SERIES_SQL = f"""WITH {_LENIENT.replace('QUOTES', 'price_quotes')}
+SELECT "desc" AS category, region, list(struct_pack(quote_date := quote_date, price := price) ORDER BY quote_date) AS series
+FROM category_prices GROUP BY ALL"""
+
+_LAYER = """layer AS (
+  SELECT region, list(geometry ORDER BY nuts_id) AS shapes FROM layer_rows GROUP BY region
+)"""
+
+REGIONAL_TABLES_SQL = f"""WITH {_BOUNDARIES}, {_LAYER}
+SELECT p.quote_date, p.item_id, p.item_desc, p.price, p.region, p.shop_code, l.shapes
+FROM prices p JOIN layer l USING (region)"""
+
+CATEGORY_PRICE_MAP_SQL = f"""WITH {_LENIENT.replace('QUOTES', 'price_quotes')}, {_BOUNDARIES}, {_LAYER}
+SELECT c.quote_date, c.region AS price_region, l.region AS map_region, c."desc", c.price, l.shapes
+FROM category_prices c
+JOIN layer l ON l.region = CASE WHEN c.region IN ('North West', 'Yorkshire and Humber') THEN 'North' ELSE c.region END"""
+
+CARRY_FORWARD_PRICES_SQL = f"""WITH {_STRICT.replace('QUOTES', 'price_quotes')},
+s AS (SELECT item_id, region, quote_date, cents FROM pennies WHERE quote_date IS NOT NULL),
+bounds AS (SELECT item_id, region, min(quote_date) AS lo, max(quote_date) AS hi FROM s GROUP BY ALL),
+calendar AS (
+  SELECT item_id, region, CAST(unnest(generate_series(CAST(lo AS TIMESTAMP), CAST(hi AS TIMESTAMP), INTERVAL 1 MONTH)) AS DATE) AS quote_date
+  FROM bounds
+),
+joined AS (
+  SELECT c.item_id, c.region, c.quote_date, s.cents FROM calendar c LEFT JOIN s
+  ON c.item_id IS NOT DISTINCT FROM s.item_id AND c.region = s.region AND c.quote_date = s.quote_date
+)
+SELECT quote_date, item_id, region,
+  CAST(last_value(cents IGNORE NULLS) OVER (PARTITION BY item_id, region ORDER BY quote_date
+    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DOUBLE) / 100 AS price,
+  cents IS NULL AS imputed
+FROM joined"""
