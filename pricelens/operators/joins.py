@@ -1,8 +1,9 @@
 """Join helpers for lookup tables.
 
-Mappers and code lists are small dimension tables. They are broadcast only
-after their row count has been checked; beyond the limit the join is left to
-Spark's sort-merge (with adaptive skew handling) instead.
+Mappers, code lists and the boundary layer are small dimension tables. They
+are broadcast only after their size has been checked, both in rows and in
+bytes (a few rows of detailed boundary shapes can be large); beyond the limits
+the join is left to Spark's sort-merge join with adaptive skew handling.
 """
 
 from __future__ import annotations
@@ -10,11 +11,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Most rows a lookup may have and still be broadcast to every executor.
+# Most rows and bytes a lookup may have and still be broadcast to every executor.
 BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_BYTE_LIMIT = 256 * 1024 * 1024
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast when ``df`` has at most ``max_rows`` rows, checked by counting."""
-    rows = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if rows <= max_rows else df
+def estimated_bytes(df: DataFrame) -> int:
+    """Bytes of the rows as JSON text: an upper-bound style estimate of the in-memory size."""
+    size = df.select(F.octet_length(F.to_json(F.struct(*[F.col(c) for c in df.columns]))).alias("n"))
+    return size.agg(F.sum("n")).first()[0] or 0
+
+
+def broadcast_if_small(
+    df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, max_bytes: int = BROADCAST_BYTE_LIMIT
+) -> DataFrame:
+    """Hint a broadcast when ``df`` has at most ``max_rows`` rows and about ``max_bytes`` bytes."""
+    if df.limit(max_rows + 1).count() > max_rows:
+        return df
+    return F.broadcast(df) if estimated_bytes(df) <= max_bytes else df

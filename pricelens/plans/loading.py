@@ -105,9 +105,16 @@ def pending_batches(spark: SparkSession, quotes: DataFrame, table: str) -> list[
     return [r[0] for r in todo.orderBy("loaded_at", "batch_id").select("batch_id").collect()]
 
 
+def batch_rows(quotes: DataFrame, batch_ids: Sequence[int]) -> DataFrame:
+    """Rows of the given batches, selected by a broadcast join on a small id table."""
+    spark = quotes.sparkSession
+    ids = spark.createDataFrame([(int(b),) for b in batch_ids], "batch_id long")
+    return quotes.join(F.broadcast(ids), "batch_id", "left_semi")
+
+
 def write_batches(quotes: DataFrame, table: str, batch_ids: Sequence[int]) -> None:
     """Write the typed, deduplicated rows of ``batch_ids``, replacing each batch's folder."""
-    rows = quotes.where(F.col("batch_id").isin(*batch_ids))
+    rows = batch_rows(quotes, batch_ids)
     bucket = F.pmod(F.xxhash64(*FILE_LINE), F.lit(BATCH_WRITERS))
     spread = rows.withColumn("_bucket", bucket).repartition("batch_id", "_bucket")
     copy_no = F.row_number().over(Window.partitionBy("batch_id", "_bucket", *FILE_LINE).orderBy(F.lit(1)))
@@ -123,7 +130,7 @@ def write_batches(quotes: DataFrame, table: str, batch_ids: Sequence[int]) -> No
 
 def record_batches(spark: SparkSession, quotes: DataFrame, table: str, batch_ids: Sequence[int]) -> None:
     entries = (
-        quotes.where(F.col("batch_id").isin(*batch_ids))
+        batch_rows(quotes, batch_ids)
         .groupBy("batch_id")
         .agg(F.max("loaded_at").alias("loaded_at"))
         .withColumn("recorded_at", F.current_timestamp())
@@ -238,8 +245,7 @@ def apply_batches_to_means(
         if max_commits is not None and commits >= max_commits:
             break
         chunk = todo[start : start + batches_per_commit]
-        rows = quotes.where(F.col("batch_id").isin(*chunk))
-        months = merge_corrections(spark, rows, current_table)
+        months = merge_corrections(spark, batch_rows(quotes, chunk), current_table)
         upsert_item_means(spark, current_table, means_table, months)
         record_batches(spark, quotes, current_table, chunk)
         commits += 1
