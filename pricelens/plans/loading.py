@@ -175,8 +175,8 @@ def _with_month_key(rows: DataFrame) -> DataFrame:
     return rows.withColumn(mt.MONTH_KEY, F.date_format(month_of("quote_date"), "yyyyMM"))
 
 
-def merge_corrections(spark: SparkSession, quotes: DataFrame, table: str) -> list[str | None]:
-    """Merge quote rows into the current quotes table; returns the touched month keys."""
+def merge_corrections(spark: SparkSession, quotes: DataFrame, table: str) -> list[str | None] | None:
+    """Merge quote rows into the current quotes table; returns the touched month keys (None: all)."""
     update = _with_month_key(quotes.select(*CURRENT_COLUMNS))
 
     def resolve(rows: DataFrame) -> DataFrame:
@@ -203,7 +203,9 @@ ITEM_MEANS_SCHEMA = T.StructType(
 )
 
 
-def upsert_item_means(spark: SparkSession, current_table: str, means_table: str, months: list[str | None]) -> None:
+def upsert_item_means(
+    spark: SparkSession, current_table: str, means_table: str, months: list[str | None] | None
+) -> None:
     """Recompute item means of the touched months from the current quotes and replace them."""
     current = read_current(spark, current_table).where(mt.month_filter(months))
     means = means_from_current(current)

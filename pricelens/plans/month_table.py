@@ -60,7 +60,10 @@ def touched_months(rows: DataFrame) -> list[str | None]:
     return [r[0] for r in rows.select(MONTH_KEY).distinct().collect()]
 
 
-def month_filter(months: list[str | None]) -> F.Column:
+def month_filter(months: list[str | None] | None) -> F.Column:
+    """Rows of the given month keys; ``None`` stands for every month."""
+    if months is None:
+        return F.lit(True)
     keys = [m for m in months if m is not None]
     cond = F.col(MONTH_KEY).isin(*keys) if keys else F.lit(False)
     if any(m is None for m in months):
@@ -78,23 +81,24 @@ def merge_months(
     """Merge ``update`` (rows carrying ``month_key``) into the table at ``path``.
 
     ``resolve`` maps the stored rows of the touched months plus the update to the
-    new content of those months. Returns the touched month keys.
+    new content of those months. Returns the touched month keys, or ``None`` when
+    the table was new (every month was written).
     """
+    if not table_exists(spark, path):
+        _write_months(resolve(update), path)
+        return None
     months = touched_months(update)
     if not months:
         return months
-    if table_exists(spark, path):
-        stored = read_month_table(spark, path, schema).where(month_filter(months))
-        ensure_checkpoint_dir(spark)
-        # Materialise first: the write below replaces the folders this plan reads.
-        merged = resolve(stored.unionByName(update)).checkpoint(eager=True)
-    else:
-        merged = resolve(update)
+    stored = read_month_table(spark, path, schema).where(month_filter(months))
+    ensure_checkpoint_dir(spark)
+    # Materialise first: the write below replaces the folders this plan reads.
+    merged = resolve(stored.unionByName(update)).checkpoint(eager=True)
     _write_months(merged, path)
     return months
 
 
-def replace_months(spark: SparkSession, path: str, rows: DataFrame, months: list[str | None]) -> None:
+def replace_months(spark: SparkSession, path: str, rows: DataFrame, months: list[str | None] | None) -> None:
     """Overwrite the given month folders of ``path`` with ``rows`` (which carry ``month_key``).
 
     Callers pass months whose rows they recomputed from the full inputs, and

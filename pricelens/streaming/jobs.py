@@ -68,17 +68,15 @@ def run_until_caught_up(stream: DataFrame, checkpoint: str, handler: Handler) ->
 LINES_SCHEMA = QUOTE_SCHEMA
 
 
-def merge_lines(spark: SparkSession, rows: DataFrame, table: str) -> list[str | None]:
-    """Add new file lines to the lines table; returns the touched month keys."""
+def merge_lines(spark: SparkSession, rows: DataFrame, table: str) -> list[str | None] | None:
+    """Add new file lines to the lines table; returns the touched month keys (None: all)."""
     update = rows.withColumn(mt.MONTH_KEY, F.date_format(month_of("quote_date"), "yyyyMM"))
     return mt.merge_months(spark, table, update, lambda df: df.dropDuplicates(list(FILE_LINE)), LINES_SCHEMA)
 
 
 def read_lines(spark: SparkSession, table: str, months: list[str | None] | None = None) -> DataFrame:
-    lines = mt.read_month_table(spark, table, LINES_SCHEMA)
-    if months is not None:
-        lines = lines.where(mt.month_filter(months))
-    return lines.drop(mt.MONTH_KEY)
+    """Stored lines of the given months (all months for None)."""
+    return mt.read_month_table(spark, table, LINES_SCHEMA).where(mt.month_filter(months)).drop(mt.MONTH_KEY)
 
 
 def _keyed(df: DataFrame) -> DataFrame:
@@ -182,12 +180,15 @@ def stream_item_price_changes(
         lagged = with_previous_price(stored.join(products, "item_id", "left"), ["region", "item_id"]).withColumn(
             "_prev_key", F.lag(key).over(w)
         )
-        touched = [_NO_MONTH if m is None else m for m in months]
-        successors = [
-            r[0]
-            for r in lagged.where(F.col("_prev_key").isin(*touched)).select(mt.MONTH_KEY).distinct().collect()
-        ]
-        affected = sorted(set(months) | set(successors), key=lambda m: (m is None, m or ""))
+        if months is None:
+            affected = None
+        else:
+            touched = [_NO_MONTH if m is None else m for m in months]
+            successors = [
+                r[0]
+                for r in lagged.where(F.col("_prev_key").isin(*touched)).select(mt.MONTH_KEY).distinct().collect()
+            ]
+            affected = sorted(set(months) | set(successors), key=lambda m: (m is None, m or ""))
         out = lagged.select(
             "quote_date",
             "item_id",
