@@ -97,6 +97,26 @@ def dearest_regions(prices: DataFrame, top: int = 3) -> DataFrame:
     )
 
 
+def display_headers(df: DataFrame) -> DataFrame:
+    """Column names as shown to a viewer: title case, underscores as spaces (``quote_date`` -> ``Quote Date``)."""
+    return df.toDF(*[c.title().replace("_", " ") for c in df.columns])
+
+
+def category_view(prices: DataFrame, category: str | None = None) -> DataFrame:
+    """One category's monthly regional prices with display headers.
+
+    ``category`` is matched exactly (case and blanks count); when None, the default
+    category (first in quote_date, region, desc order) is shown, as a viewer opens.
+    """
+    if category is None:
+        first = default_category(prices).select("category")
+        chosen = prices.join(F.broadcast(first), prices["desc"] == first["category"], "left_semi")
+    else:
+        chosen = prices.where(F.col("desc") == F.lit(category))
+    view = chosen.select("quote_date", "region", F.col("desc").alias("category"), "price")
+    return display_headers(view)
+
+
 def write_category_prices(prices: DataFrame, path: str) -> None:
     """Overwrite ``path`` with the prices as headed CSV ordered by quote_date, region, desc."""
     write_csv(prices.select(*CATEGORY_KEYS, "price"), path, order_by=CATEGORY_KEYS)
@@ -197,5 +217,12 @@ def run_dearest_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     return dearest_regions(category_prices_at(spark, data_dir))
 
 
+def run_category_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The default category's table, read back from the written category prices as a viewer reads it."""
+    path = run_folder(spark, "category_view")
+    write_category_prices(category_prices_at(spark, data_dir), path)
+    return category_view(read_category_prices(spark, path))
+
+
 def run_export_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_by_category(spark, category_prices_at(spark, data_dir), run_folder(spark, "category_exports"))

@@ -38,6 +38,7 @@ ORACLE_SQL = {
     "load_quote_batches": R.LOAD_QUOTE_BATCHES_SQL,
     "upsert_item_means": R.UPSERT_ITEM_MEANS_SQL,
     "export_by_category": R.EXPORT_BY_CATEGORY_SQL,
+    "category_view": R.CATEGORY_VIEW_SQL,
     "regional_series": R.REGIONAL_SERIES_SQL,
     "regional_tables": R.REGIONAL_TABLES_SQL,
     "category_price_map": R.CATEGORY_PRICE_MAP_SQL,

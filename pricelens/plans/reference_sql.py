@@ -368,3 +368,9 @@ SELECT quote_date, item_id, region,
     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DOUBLE) / 100 AS price,
   cents IS NULL AS imputed
 FROM joined"""
+
+CATEGORY_VIEW_SQL = f"""WITH {_LENIENT.replace('QUOTES', 'price_quotes')},
+first AS (SELECT "desc" FROM category_prices ORDER BY quote_date, region COLLATE C, "desc" COLLATE C LIMIT 1)
+SELECT quote_date AS "Quote Date", region AS "Region", c."desc" AS "Category", price AS "Price"
+FROM category_prices c JOIN first f ON c."desc" = f."desc"
+"""

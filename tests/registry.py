@@ -10,6 +10,7 @@ JOBS = {
     "classify_items": category_flow.run_classify_items,
     "write_category_prices": category_flow.run_write_category_prices,
     "export_by_category": category_flow.run_export_by_category,
+    "category_view": category_flow.run_category_view,
     "distinct_categories": category_flow.run_distinct_categories,
     "regional_series": category_flow.run_regional_series,
     "default_category": category_flow.run_default_category,
