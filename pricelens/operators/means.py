@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricelens.functions import month_of, price_of, region_lenient, region_strict
+from pricelens.functions import harmonise_price_region, month_of, price_of, region_lenient, region_strict
 
 ITEM_KEYS = ("quote_date", "item_id", "region")
 
@@ -56,8 +56,6 @@ def parse_lenient(quotes: DataFrame, harmonise: bool = False) -> DataFrame:
     """Typed quotes of the category flow: codes read as integers, unknown codes kept, null keys dropped."""
     region = region_lenient("region")
     if harmonise:
-        from pricelens.functions import harmonise_price_region
-
         region = harmonise_price_region(region)
     return quotes.select(
         month_of("quote_date").alias("quote_date"),

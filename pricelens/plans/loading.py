@@ -23,7 +23,7 @@ from pricelens.functions import month_of, price_of, region_lenient, region_stric
 from pricelens.operators.corrections import FILE_LINE, current_quotes, dedupe_quotes, loaded_as_of
 from pricelens.operators.means import ITEM_KEYS, exact_mean
 from pricelens.plans import month_table as mt
-from pricelens.plans.category_flow import category_prices
+from pricelens.plans.category_flow import CATEGORY_PRICES_SCHEMA, category_prices
 from pricelens.plans.item_flow import item_price_changes
 from pricelens.session import run_folder
 from pricelens.sources.tables import QUOTE_SCHEMA, read_quotes, read_table
@@ -129,6 +129,7 @@ def write_batches(quotes: DataFrame, table: str, batch_ids: Sequence[int]) -> No
 
 
 def record_batches(spark: SparkSession, quotes: DataFrame, table: str, batch_ids: Sequence[int]) -> None:
+    """Append the batches to the table's ledger of loaded batches."""
     entries = (
         batch_rows(quotes, batch_ids)
         .groupBy("batch_id")
@@ -185,8 +186,10 @@ def merge_corrections(spark: SparkSession, quotes: DataFrame, table: str) -> lis
     return mt.merge_months(spark, table, update, resolve, CURRENT_SCHEMA)
 
 
-def read_current(spark: SparkSession, table: str) -> DataFrame:
-    return mt.read_month_table(spark, table, CURRENT_SCHEMA).select(*CURRENT_COLUMNS)
+def read_current(spark: SparkSession, table: str, months: list[str | None] | None = None) -> DataFrame:
+    """Current quotes of the given months (all months for None), raw columns in order."""
+    stored = mt.read_month_table(spark, table, CURRENT_SCHEMA).where(mt.month_filter(months))
+    return stored.select(*CURRENT_COLUMNS)
 
 
 # Item means kept current per touched month.
@@ -207,7 +210,7 @@ def upsert_item_means(
     spark: SparkSession, current_table: str, means_table: str, months: list[str | None] | None
 ) -> None:
     """Recompute item means of the touched months from the current quotes and replace them."""
-    current = read_current(spark, current_table).where(mt.month_filter(months))
+    current = read_current(spark, current_table, months)
     means = means_from_current(current)
     mt.replace_months(spark, means_table, means.withColumn(mt.MONTH_KEY, mt.month_key("quote_date")), months)
 
@@ -296,8 +299,6 @@ def refresh_category_months(
 
 
 def read_category_output(spark: SparkSession, output: str) -> DataFrame:
-    from pricelens.plans.category_flow import CATEGORY_PRICES_SCHEMA
-
     return mt.read_month_table(spark, output, CATEGORY_PRICES_SCHEMA).drop(mt.MONTH_KEY)
 
 

@@ -25,7 +25,7 @@ from pricelens.functions import (
 from pricelens.operators.classification import code_descs, item_codes
 from pricelens.operators.corrections import FILE_LINE, dedupe_quotes
 from pricelens.operators.joins import broadcast_if_small
-from pricelens.session import run_folder
+from pricelens.session import ensure_checkpoint_dir, run_folder
 from pricelens.sources.tables import read_quotes, read_table
 
 # Rules of the validation report, in report order.
@@ -105,8 +105,6 @@ def split_quarantine(quotes: DataFrame) -> DataFrame:
 
 def quarantine_bad_quotes(spark: SparkSession, quotes: DataFrame, folder: str) -> DataFrame:
     """Write quarantined rows and usable rows to their own tables; return the quarantined rows."""
-    from pricelens.session import ensure_checkpoint_dir
-
     ensure_checkpoint_dir(spark)
     reasoned = split_quarantine(quotes).checkpoint(eager=True)
     bad = reasoned.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
