@@ -16,16 +16,16 @@ BROADCAST_ROW_LIMIT = 2_000_000
 BROADCAST_BYTE_LIMIT = 256 * 1024 * 1024
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """Bytes of the rows as JSON text: an upper-bound style estimate of the in-memory size."""
-    size = df.select(F.octet_length(F.to_json(F.struct(*[F.col(c) for c in df.columns]))).alias("n"))
-    return size.agg(F.sum("n")).first()[0] or 0
+def size_of(df: DataFrame, max_rows: int) -> tuple[int, int]:
+    """Rows (counted up to ``max_rows + 1``) and their bytes as JSON text, in one small job."""
+    row_bytes = F.octet_length(F.to_json(F.struct(*[F.col(c) for c in df.columns])))
+    stats = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("rows"), F.sum(row_bytes).alias("bytes")).first()
+    return stats["rows"], stats["bytes"] or 0
 
 
 def broadcast_if_small(
     df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, max_bytes: int = BROADCAST_BYTE_LIMIT
 ) -> DataFrame:
     """Hint a broadcast when ``df`` has at most ``max_rows`` rows and about ``max_bytes`` bytes."""
-    if df.limit(max_rows + 1).count() > max_rows:
-        return df
-    return F.broadcast(df) if estimated_bytes(df) <= max_bytes else df
+    rows, size = size_of(df, max_rows)
+    return F.broadcast(df) if rows <= max_rows and size <= max_bytes else df

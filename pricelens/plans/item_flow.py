@@ -42,9 +42,16 @@ def item_price_changes(quotes: DataFrame, product_labels: DataFrame) -> DataFram
     )
 
 
-def write_item_changes(changes: DataFrame, path: str) -> None:
-    """Write the item changes as a Parquet table."""
+# Catalog name of the written item changes.
+ITEM_CHANGES_TABLE = "item_changes"
+
+
+def write_item_changes(changes: DataFrame, path: str, table: str = ITEM_CHANGES_TABLE) -> DataFrame:
+    """Write the item changes as Parquet at ``path``; the written table is named ``table`` in the session."""
     changes.write.mode("overwrite").parquet(path)
+    written = changes.sparkSession.read.parquet(path)
+    written.createOrReplaceTempView(table)
+    return written
 
 
 # Jobs runnable from a session and a data folder.
@@ -63,7 +70,7 @@ def run_item_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     changes = item_price_changes(read_quotes(spark, data_dir), read_table(spark, data_dir, "product_labels"))
     path = run_folder(spark, "item_changes")
     write_item_changes(changes, path)
-    return spark.read.parquet(path)
+    return spark.table(ITEM_CHANGES_TABLE)
 
 
 def run_item_price_spread(spark: SparkSession, data_dir: str) -> DataFrame:
