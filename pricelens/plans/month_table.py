@@ -26,18 +26,19 @@ def month_key(date_col: str) -> F.Column:
     return F.date_format(F.col(date_col), "yyyyMM")
 
 
-def _write_months(rows: DataFrame, path: str) -> None:
-    """Overwrite the month folders present in ``rows``.
+def _write_months(rows: DataFrame, path: str, parts: tuple[str, ...] = (MONTH_KEY,)) -> None:
+    """Overwrite the partition folders present in ``rows``.
 
-    Rows are rebalanced by month first, so each month is written by as few tasks
-    as its size needs (adaptive execution splits large months into advisory-size
-    pieces) instead of every task writing a small file into every month.
+    Rows are rebalanced by partition first, so each folder is written by as few
+    tasks as its size needs (adaptive execution splits large ones into
+    advisory-size pieces) instead of every task writing a small file into every
+    folder.
     """
     (
-        rows.hint("rebalance", MONTH_KEY)
+        rows.hint("rebalance", *parts)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(MONTH_KEY)
+        .partitionBy(*parts)
         .parquet(path)
     )
 
@@ -77,24 +78,32 @@ def merge_months(
     update: DataFrame,
     resolve: Callable[[DataFrame], DataFrame],
     schema: T.StructType,
-) -> list[str | None]:
+    sub_partition: str | None = None,
+) -> list[str | None] | None:
     """Merge ``update`` (rows carrying ``month_key``) into the table at ``path``.
 
-    ``resolve`` maps the stored rows of the touched months plus the update to the
-    new content of those months. Returns the touched month keys, or ``None`` when
-    the table was new (every month was written).
+    ``resolve`` maps the stored rows of the touched folders plus the update to
+    their new content. With ``sub_partition`` (a column of ``schema``), folders are
+    (month, sub-partition) pairs and only the pairs an update touches are read
+    and rewritten. Returns the touched month keys, or ``None`` when the table was
+    new (every month was written).
     """
+    parts = (MONTH_KEY,) if sub_partition is None else (MONTH_KEY, sub_partition)
     if not table_exists(spark, path):
-        _write_months(resolve(update), path)
+        _write_months(resolve(update), path, parts)
         return None
-    months = touched_months(update)
+    touched = update.select(*parts).distinct().collect()
+    months = sorted({r[0] for r in touched}, key=lambda m: (m is None, m or ""))
     if not months:
         return months
-    stored = read_month_table(spark, path, schema).where(month_filter(months))
+    scope = month_filter(months)
+    if sub_partition is not None:
+        scope = scope & F.col(sub_partition).isin(*{r[1] for r in touched})
+    stored = read_month_table(spark, path, schema).where(scope)
     ensure_checkpoint_dir(spark)
     # Materialise first: the write below replaces the folders this plan reads.
     merged = resolve(stored.unionByName(update)).checkpoint(eager=True)
-    _write_months(merged, path)
+    _write_months(merged, path, parts)
     return months
 
 

@@ -10,6 +10,10 @@ are read with Structured Streaming. Each micro-batch is applied with
   for the months a micro-batch touches, from the lines table, and only those
   month folders are rewritten.
 
+The lines table is partitioned by (month, batch): a file line belongs to one
+batch, so a micro-batch reads and rewrites only the folders of its own
+batches, never a whole month of earlier lines.
+
 The stream's checkpoint records which files each micro-batch held, and a
 replayed micro-batch re-applies the same idempotent merges, so the written
 tables are exactly-once across stops and restarts. No result depends on the
@@ -63,15 +67,19 @@ def run_until_caught_up(stream: DataFrame, checkpoint: str, handler: Handler) ->
     query.awaitTermination()
 
 
-# The lines table: one copy of each landed file line, partitioned by quote month.
+# The lines table: one copy of each landed file line, partitioned by quote month and batch.
 
 LINES_SCHEMA = QUOTE_SCHEMA
 
 
+def _one_copy_per_line(rows: DataFrame) -> DataFrame:
+    return rows.dropDuplicates(list(FILE_LINE))
+
+
 def merge_lines(spark: SparkSession, rows: DataFrame, table: str) -> list[str | None] | None:
     """Add new file lines to the lines table; returns the touched month keys (None: all)."""
     update = rows.withColumn(mt.MONTH_KEY, F.date_format(month_of("quote_date"), "yyyyMM"))
-    return mt.merge_months(spark, table, update, lambda df: df.dropDuplicates(list(FILE_LINE)), LINES_SCHEMA)
+    return mt.merge_months(spark, table, update, _one_copy_per_line, LINES_SCHEMA, sub_partition="batch_id")
 
 
 def read_lines(spark: SparkSession, table: str, months: list[str | None] | None = None) -> DataFrame:
