@@ -26,13 +26,22 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def month_of(c: Column | str) -> Column:
-    """First day of the quote month, or null when the text is not exactly yyyyMM."""
+def _fail(message: str, c: Column) -> Column:
+    return F.raise_error(F.concat(F.lit(message), c))
+
+
+def month_of(c: Column | str, on_error: str = "null") -> Column:
+    """First day of the quote month; text that is not exactly yyyyMM gives null.
+
+    With ``on_error="raise"`` such text (other than null) fails the job instead.
+    """
     c = _col(c)
-    return F.when(
-        c.rlike(MONTH_PATTERN),
-        F.make_date(c.substr(1, 4).cast("int"), c.substr(5, 2).cast("int"), F.lit(1)),
-    )
+    month = F.make_date(c.substr(1, 4).cast("int"), c.substr(5, 2).cast("int"), F.lit(1))
+    if on_error == "raise":
+        return F.when(c.isNull(), F.lit(None).cast("date")).when(c.rlike(MONTH_PATTERN), month).otherwise(
+            _fail("Unparseable quote month: ", c)
+        )
+    return F.when(c.rlike(MONTH_PATTERN), month)
 
 
 def price_is_valid(c: Column | str) -> Column:
@@ -40,10 +49,17 @@ def price_is_valid(c: Column | str) -> Column:
     return F.coalesce(F.trim(_col(c)).rlike(PRICE_PATTERN), F.lit(False))
 
 
-def price_of(c: Column | str) -> Column:
-    """The price as ``decimal(18,4)``, or null when the text is not a usable number."""
+def price_of(c: Column | str, on_error: str = "null") -> Column:
+    """The price as ``decimal(18,4)``; text that is not a usable number gives null.
+
+    With ``on_error="raise"``, recorded text that is neither a number nor a
+    missing-price token (NA, N/A, NaN, NULL, empty) fails the job instead.
+    """
     t = F.trim(_col(c))
-    return F.when(t.rlike(PRICE_PATTERN), t.try_cast(PRICE_TYPE))
+    price = F.when(t.rlike(PRICE_PATTERN), t.try_cast(PRICE_TYPE))
+    if on_error == "raise":
+        return F.when(price_is_invalid(c), _fail("Unparseable price: ", _col(c)).cast(PRICE_TYPE)).otherwise(price)
+    return price
 
 
 def price_is_missing(c: Column | str) -> Column:

@@ -67,3 +67,16 @@ def test_parsing_stays_in_codegen(spark):
     plan = one_column(spark, ["1"]).select(month_of("v"), price_of("v"), region_lenient("v"))
     text = plan._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
+
+
+def test_raise_mode_fails_on_unparseable_text(spark):
+    import pytest
+
+    ok = one_column(spark, ["202001", None]).select(month_of("v", on_error="raise")).collect()
+    assert [r[0] for r in ok] == [dt.date(2020, 1, 1), None]
+    with pytest.raises(Exception, match="Unparseable quote month: 202013"):
+        one_column(spark, ["202013"]).select(month_of("v", on_error="raise")).collect()
+    prices = one_column(spark, ["1.5", "NA", None]).select(price_of("v", on_error="raise")).collect()
+    assert [r[0] for r in prices] == [Decimal("1.5"), None, None]
+    with pytest.raises(Exception, match="Unparseable price: x"):
+        one_column(spark, ["x"]).select(price_of("v", on_error="raise")).collect()
