@@ -1,8 +1,8 @@
-"""Index of the reference SQL by query name."""
+"""Expected-result SQL by query name."""
 
-from pricelens.plans import reference_sql as R
+from pricelens.plans import expected_sql as R
 
-ORACLE_SQL = {
+EXPECTED_SQL = {
     "clean_quotes_lenient": R.CLEAN_QUOTES_LENIENT_SQL,
     "clean_quotes_strict": R.CLEAN_QUOTES_STRICT_SQL,
     "category_prices": R.CATEGORY_PRICES_SQL,

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the deterministic queries return.
+"""Expected-result SQL (DuckDB dialect) stating what the deterministic queries return.
 
 Each constant is a complete query over the landed tables registered as views
 under their own names. The test suite runs them in DuckDB and compares the

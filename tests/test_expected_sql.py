@@ -1,21 +1,21 @@
-"""Every query with reference SQL returns the same rows as DuckDB running that SQL."""
+"""Every query with expected-result SQL returns the same rows as DuckDB running that SQL."""
 
 from __future__ import annotations
 
 import pytest
 
-from pricelens.plans.oracle import ORACLE_SQL
+from pricelens.plans.expected import EXPECTED_SQL
 from tests.compare import diff, duck, duck_rows, normalise, same_rows, spark_rows
 from tests.conftest import data_dir
 from tests.registry import JOBS
 
 
 @pytest.mark.parametrize("folder", ["odd"])
-@pytest.mark.parametrize("name", sorted(ORACLE_SQL))
-def test_query_matches_reference_sql(spark, folder, name):
+@pytest.mark.parametrize("name", sorted(EXPECTED_SQL))
+def test_query_matches_expected_sql(spark, folder, name):
     d = data_dir(folder)
     got = normalise(spark_rows(JOBS[name](spark, d)))
-    want = normalise(duck_rows(duck(d), ORACLE_SQL[name]))
+    want = normalise(duck_rows(duck(d), EXPECTED_SQL[name]))
     assert same_rows(got, want), diff(got, want)
 
 
