@@ -39,6 +39,10 @@ EXPECTED_SQL = {
     "upsert_item_means": R.UPSERT_ITEM_MEANS_SQL,
     "export_by_category": R.EXPORT_BY_CATEGORY_SQL,
     "category_view": R.CATEGORY_VIEW_SQL,
+    "scan_month_range": R.SCAN_MONTH_RANGE_SQL,
+    "scan_directory": R.SCAN_DIRECTORY_SQL,
+    "ingest_quote_files": R.INGEST_QUOTE_FILES_SQL,
+    "file_layouts": R.FILE_LAYOUTS_SQL,
     "regional_series": R.REGIONAL_SERIES_SQL,
     "regional_tables": R.REGIONAL_TABLES_SQL,
     "category_price_map": R.CATEGORY_PRICE_MAP_SQL,

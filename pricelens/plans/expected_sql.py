@@ -374,3 +374,61 @@ first AS (SELECT "desc" FROM category_prices ORDER BY quote_date, region COLLATE
 SELECT quote_date AS "Quote Date", region AS "Region", c."desc" AS "Category", price AS "Price"
 FROM category_prices c JOIN first f ON c."desc" = f."desc"
 """
+
+# Stored upload files: one copy per path, split into lines (CR removed) and CSV fields.
+_UPLOAD_LINES = """files AS (
+  SELECT file_path, content FROM (
+    SELECT *, row_number() OVER (PARTITION BY file_path ORDER BY loaded_at, batch_id) AS rn FROM quote_files)
+  WHERE rn = 1
+),
+exploded AS (
+  SELECT f.file_path, f.content, t.raw_line, t.idx
+  FROM files f, unnest(string_split(f.content, chr(10))) WITH ORDINALITY AS t(raw_line, idx)
+),
+lines AS (
+  SELECT file_path, content, idx, regexp_replace(raw_line, '\\r$', '') AS line FROM exploded
+),
+fielded AS (
+  SELECT file_path, content, idx, line,
+    list_transform(regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,]*)', 1),
+      lambda f: CASE WHEN regexp_full_match(f, '".*"') THEN replace(f[2:-2], '""', '"') ELSE f END) AS fields
+  FROM lines
+),
+headers AS (
+  SELECT file_path, list_transform(fields, lambda f: lower(f)) AS header FROM fielded WHERE idx = 1
+),
+data_rows AS (
+  SELECT d.file_path, CAST(d.idx AS BIGINT) AS line_no, d.fields, h.header
+  FROM fielded d JOIN headers h USING (file_path) WHERE d.idx > 1 AND d.line <> ''
+),
+named AS (
+  SELECT file_path, line_no,
+    nullif(fields[list_position(header, 'quote_date')], '') AS quote_date,
+    nullif(fields[list_position(header, 'item_id')], '') AS item_id,
+    nullif(fields[list_position(header, 'item_desc')], '') AS item_desc,
+    nullif(fields[list_position(header, 'price')], '') AS price,
+    nullif(fields[list_position(header, 'region')], '') AS region,
+    nullif(fields[list_position(header, 'shop_code')], '') AS shop_code,
+    nullif(fields[list_position(header, 'validity')], '') AS validity
+  FROM data_rows
+)"""
+
+SCAN_MONTH_RANGE_SQL = f"""WITH {_UPLOAD_LINES}
+SELECT file_path, line_no, quote_date, item_id, item_desc, price, region FROM named
+WHERE regexp_extract(file_path, '(?:^|/)uploads/([0-9]{{6}})/', 1) BETWEEN '202001' AND '202312'"""
+
+SCAN_DIRECTORY_SQL = f"""WITH {_UPLOAD_LINES}
+SELECT file_path, line_no, quote_date, item_id, item_desc, price, region FROM named
+WHERE file_path LIKE '%.csv'"""
+
+INGEST_QUOTE_FILES_SQL = f"""WITH {_UPLOAD_LINES}
+SELECT file_path, line_no, {_MONTH} AS quote_date, item_id, item_desc, {_PRICE} AS price, region, shop_code, validity
+FROM named q"""
+
+FILE_LAYOUTS_SQL = f"""WITH {_UPLOAD_LINES}
+SELECT f.file_path, h.header,
+  CAST(count(*) FILTER (WHERE l.idx > 1 AND l.line <> '') AS BIGINT) AS data_lines,
+  list_filter(['quote_date', 'item_id', 'item_desc', 'price', 'region'], lambda x: NOT list_contains(h.header, x)) AS missing,
+  contains(f.content, chr(13) || chr(10)) AS crlf
+FROM files f JOIN headers h USING (file_path) JOIN lines l USING (file_path)
+GROUP BY f.file_path, h.header, f.content"""
