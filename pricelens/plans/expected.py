@@ -43,6 +43,7 @@ EXPECTED_SQL = {
     "scan_directory": R.SCAN_DIRECTORY_SQL,
     "ingest_quote_files": R.INGEST_QUOTE_FILES_SQL,
     "file_layouts": R.FILE_LAYOUTS_SQL,
+    "chained_category_index": R.CHAINED_CATEGORY_INDEX_SQL,
     "regional_series": R.REGIONAL_SERIES_SQL,
     "regional_tables": R.REGIONAL_TABLES_SQL,
     "category_price_map": R.CATEGORY_PRICE_MAP_SQL,

@@ -432,3 +432,31 @@ SELECT f.file_path, h.header,
   contains(f.content, chr(13) || chr(10)) AS crlf
 FROM files f JOIN headers h USING (file_path) JOIN lines l USING (file_path)
 GROUP BY f.file_path, h.header, f.content"""
+
+CHAINED_CATEGORY_INDEX_SQL = f"""WITH {_LENIENT.replace('QUOTES', 'price_quotes')},
+positive AS (SELECT item_id, region, quote_date, price FROM item_means WHERE price > 0),
+relatives AS (
+  SELECT a.item_id, a.region, a.quote_date, ln(a.price / b.price) AS log_rel
+  FROM positive a JOIN positive b
+    ON a.item_id = b.item_id AND a.region = b.region AND b.quote_date = CAST(a.quote_date - INTERVAL 1 MONTH AS DATE)
+  WHERE a.quote_date > DATE '2020-01-01' AND a.quote_date <= DATE '2023-12-01'
+),
+links AS (
+  SELECT r.region, c."desc", r.quote_date, avg(r.log_rel) AS log_link, count(*) AS matched
+  FROM relatives r JOIN item_cats c USING (item_id) GROUP BY ALL
+),
+pairs AS (SELECT DISTINCT region, "desc" FROM category_prices),
+months AS (
+  SELECT CAST(unnest(generate_series(TIMESTAMP '2020-01-01', TIMESTAMP '2023-12-01', INTERVAL 1 MONTH)) AS DATE) AS quote_date
+),
+filled AS (
+  SELECT p.region, p."desc", m.quote_date,
+    CASE WHEN m.quote_date = DATE '2020-01-01' THEN 0 ELSE coalesce(l.log_link, 0) END AS log_link,
+    CASE WHEN m.quote_date = DATE '2020-01-01' THEN 0 ELSE coalesce(l.matched, 0) END AS matched_items
+  FROM pairs p CROSS JOIN months m
+  LEFT JOIN links l ON l.region = p.region AND l."desc" = p."desc" AND l.quote_date = m.quote_date
+)
+SELECT quote_date, region, "desc",
+  100 * exp(sum(log_link) OVER (PARTITION BY region, "desc" ORDER BY quote_date)) AS index_value,
+  CAST(matched_items AS BIGINT) AS matched_items
+FROM filled"""
