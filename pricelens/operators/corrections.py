@@ -31,16 +31,17 @@ def current_quotes(quotes: DataFrame) -> DataFrame:
     Columns are returned unchanged.
     """
     columns = quotes.columns
-    month = month_of("quote_date")
-    complete = month.isNotNull() & F.col("item_id").isNotNull() & F.col("shop_code").isNotNull()
-    keyed = quotes.select(
+    # Month and key completeness are computed once per row, then referenced by every key column.
+    with_month = quotes.withColumn("_month", month_of("quote_date"))
+    complete = F.col("_month").isNotNull() & F.col("item_id").isNotNull() & F.col("shop_code").isNotNull()
+    flagged = with_month.withColumn("_complete", complete)
+    keyed = flagged.select(
         "*",
-        F.when(complete, month).alias("_k_month"),
-        F.when(complete, F.col("item_id")).alias("_k_item"),
-        F.when(complete, F.col("shop_code")).alias("_k_shop"),
-        F.when(~complete, F.col("source_file")).alias("_k_file"),
-        F.when(~complete, F.col("line_no")).alias("_k_line"),
-        complete.alias("_complete"),
+        F.when(F.col("_complete"), F.col("_month")).alias("_k_month"),
+        F.when(F.col("_complete"), F.col("item_id")).alias("_k_item"),
+        F.when(F.col("_complete"), F.col("shop_code")).alias("_k_shop"),
+        F.when(~F.col("_complete"), F.col("source_file")).alias("_k_file"),
+        F.when(~F.col("_complete"), F.col("line_no")).alias("_k_line"),
     )
     key = ["_k_month", "_k_item", "_k_shop", "_k_file", "_k_line"]
     version = F.struct("loaded_at", "batch_id")
