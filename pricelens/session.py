@@ -33,14 +33,17 @@ def build_session(master: str | None = None, app_name: str = "pricelens", **conf
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir`` (or the context's checkpoint folder)."""
-    folder = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder named by ``spark.checkpoint.dir`` (or the context's checkpoint folder).
+
+    When the session names none, checkpoints are pointed at a folder below the
+    session's warehouse directory (where the cluster keeps its tables) and that
+    folder is used.
+    """
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not folder:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        spark.sparkContext.setCheckpointDir(f"{warehouse}/_pricelens_shared")
         folder = spark.sparkContext.getCheckpointDir()
-    if not folder:
-        raise RuntimeError(
-            "No shared folder: set spark.checkpoint.dir to a folder every executor can reach"
-        )
     return folder.rstrip("/")
 
 
