@@ -176,19 +176,48 @@ def _with_month_key(rows: DataFrame) -> DataFrame:
     return rows.withColumn(mt.MONTH_KEY, F.date_format(month_of("quote_date"), "yyyyMM"))
 
 
+# Rows of one month per item bucket of the current quotes table, and the most buckets.
+ROWS_PER_BUCKET = 20_000_000
+MAX_BUCKETS = 256
+ITEM_BUCKET = "item_bucket"
+BUCKETED_SCHEMA = T.StructType(list(CURRENT_SCHEMA.fields) + [T.StructField(ITEM_BUCKET, T.IntegerType())])
+
+
+def _bucket_count(update: DataFrame) -> int:
+    """Item buckets for a new table: about ROWS_PER_BUCKET rows per month and bucket."""
+    stats = update.agg(F.count(F.lit(1)).alias("rows"), F.countDistinct(mt.MONTH_KEY).alias("months")).first()
+    per_month = (stats["rows"] or 0) / max(1, stats["months"] or 0)
+    return int(min(MAX_BUCKETS, max(1, -(-per_month // ROWS_PER_BUCKET))))
+
+
 def merge_corrections(spark: SparkSession, quotes: DataFrame, table: str) -> list[str | None] | None:
-    """Merge quote rows into the current quotes table; returns the touched month keys (None: all)."""
+    """Merge quote rows into the current quotes table; returns the touched month keys (None: all).
+
+    The table is partitioned by month and by a bucket of item_id (a logical key never
+    spans buckets), so a small late or resend batch rewrites only the folders of the
+    items it touches. The bucket count is chosen from the first load and recorded
+    with the table.
+    """
     update = _with_month_key(quotes.select(*CURRENT_COLUMNS))
+    layout = mt.read_layout(spark, table)
+    if layout is None:
+        layout = {ITEM_BUCKET: _bucket_count(update)}
+        mt.write_layout(spark, table, layout)
+        exists = False
+    else:
+        exists = True
+    bucket = F.pmod(F.xxhash64("item_id"), F.lit(layout[ITEM_BUCKET])).cast("int")
+    keyed = update.withColumn(ITEM_BUCKET, bucket)
 
     def resolve(rows: DataFrame) -> DataFrame:
         return current_quotes(rows)
 
-    return mt.merge_months(spark, table, update, resolve, CURRENT_SCHEMA)
+    return mt.merge_months(spark, table, keyed, resolve, BUCKETED_SCHEMA, sub_partition=ITEM_BUCKET, exists=exists)
 
 
 def read_current(spark: SparkSession, table: str, months: list[str | None] | None = None) -> DataFrame:
     """Current quotes of the given months (all months for None), raw columns in order."""
-    stored = mt.read_month_table(spark, table, CURRENT_SCHEMA).where(mt.month_filter(months))
+    stored = mt.read_month_table(spark, table, BUCKETED_SCHEMA).where(mt.month_filter(months))
     return stored.select(*CURRENT_COLUMNS)
 
 

@@ -10,6 +10,7 @@ replaces and lineage stays short across many merges.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,6 +51,33 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
+LAYOUT_FILE = "_layout.json"
+
+
+def read_layout(spark: SparkSession, path: str) -> dict | None:
+    """The layout recorded when the table was created, or None for a new table."""
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(f"{path}/{LAYOUT_FILE}")
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(target):
+        return None
+    stream = fs.open(target)
+    try:
+        return json.loads(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
+
+
+def write_layout(spark: SparkSession, path: str, layout: dict) -> None:
+    """Record a table's layout before its first rows are written."""
+    jvm = spark.sparkContext._jvm
+    target = jvm.org.apache.hadoop.fs.Path(f"{path}/{LAYOUT_FILE}")
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    stream = fs.create(target, True)
+    stream.write(bytearray(json.dumps(layout).encode("utf-8")))
+    stream.close()
+
+
 def read_month_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a month table with its data schema plus the string ``month_key``."""
     full = T.StructType(list(schema.fields) + [T.StructField(MONTH_KEY, T.StringType())])
@@ -79,6 +107,7 @@ def merge_months(
     resolve: Callable[[DataFrame], DataFrame],
     schema: T.StructType,
     sub_partition: str | None = None,
+    exists: bool | None = None,
 ) -> list[str | None] | None:
     """Merge ``update`` (rows carrying ``month_key``) into the table at ``path``.
 
@@ -86,10 +115,10 @@ def merge_months(
     their new content. With ``sub_partition`` (a column of ``schema``), folders are
     (month, sub-partition) pairs and only the pairs an update touches are read
     and rewritten. Returns the touched month keys, or ``None`` when the table was
-    new (every month was written).
+    new (every month was written). ``exists`` overrides the check for stored rows.
     """
     parts = (MONTH_KEY,) if sub_partition is None else (MONTH_KEY, sub_partition)
-    if not table_exists(spark, path):
+    if not (table_exists(spark, path) if exists is None else exists):
         _write_months(resolve(update), path, parts)
         return None
     touched = update.select(*parts).distinct().collect()

@@ -75,3 +75,14 @@ def test_month_refresh_equals_full_recompute(spark, quotes, scratch, watermark):
     want = rows(category_prices(quotes, classes, codes))
     assert got == want
     assert spark.read.parquet(f"{scratch}/wm").first()[0] is not None
+
+
+def test_bucketed_current_table_merges_like_one_shot(spark, quotes, scratch, monkeypatch):
+    monkeypatch.setattr(loading, "ROWS_PER_BUCKET", 200)
+    batches = [r[0] for r in quotes.select("batch_id").distinct().orderBy("batch_id").collect()]
+    table = f"{scratch}/current"
+    loading.merge_corrections(spark, quotes.where(F.col("batch_id").isin(*batches[::2])), table)
+    assert loading.mt.read_layout(spark, table)[loading.ITEM_BUCKET] > 1
+    loading.merge_corrections(spark, quotes.where(F.col("batch_id").isin(*batches[1::2])), table)
+    expected = rows(current_quotes(quotes).select(*loading.CURRENT_COLUMNS))
+    assert rows(loading.read_current(spark, table)) == expected
