@@ -3,8 +3,8 @@
 * Item classification: a TF-IDF naive Bayes model (Spark ML) learns
   classification codes from item descriptions and proposes codes for quoted
   items the framework lacks.
-* Price anomalies: a robust z-score of each quote against the median and median
-  absolute deviation of its item, region and month (mergeable sketches).
+* Price anomalies: a robust z-score of each quote against the median and
+  interquartile range of its item, region and month (one mergeable sketch pass).
 * Category forecasts: a least-squares trend over each region and category
   series, fitted with plain aggregates, projected one month ahead.
 """
@@ -135,9 +135,10 @@ def item_class_proposals(quotes: DataFrame, item_classes: DataFrame, category_co
 
 # Price anomalies.
 
-# MAD and mean absolute deviation scaled to a normal standard deviation, and the flag threshold.
-MAD_SCALE = 1.4826
-MEAN_AD_SCALE = 1.253314
+# Interquartile range scaled to a normal standard deviation, the spread floor as a share of
+# the median (so groups of equal prices still score), and the flag threshold.
+IQR_SCALE = 1.349
+MIN_SPREAD_SHARE = 0.05
 FLAG_SCORE = 3.5
 SKETCH_ACCURACY = 10_000
 
@@ -145,9 +146,9 @@ SKETCH_ACCURACY = 10_000
 def price_anomalies(quotes: DataFrame) -> DataFrame:
     """Robust z-score of each distinct quote line within its month, item and region.
 
-    The score is the distance from the group median in units of the scaled median
-    absolute deviation; where that is zero (most prices equal), the scaled mean
-    absolute deviation is used instead. Medians come from mergeable sketches.
+    One mergeable sketch per group gives the quartiles; the score is the distance
+    from the median in robust standard deviations (interquartile range / 1.349,
+    at least 5% of the median). One aggregation and one join back to the quotes.
     """
     rows = dedupe_quotes(quotes).select(
         "source_file",
@@ -159,28 +160,26 @@ def price_anomalies(quotes: DataFrame) -> DataFrame:
     )
     keys = ["quote_date", "item_id", "region"]
     priced = rows.where(F.col("price").isNotNull() & F.col("quote_date").isNotNull() & F.col("region").isNotNull())
-    medians = priced.groupBy(*keys).agg(F.percentile_approx("price", 0.5, SKETCH_ACCURACY).alias("median_price"))
-    with_median = priced.join(medians, keys)
-    deviation = F.abs(F.col("price") - F.col("median_price"))
-    spreads = with_median.groupBy(*keys).agg(
-        F.percentile_approx(deviation, 0.5, SKETCH_ACCURACY).alias("mad"),
-        F.avg(deviation).alias("mean_ad"),
+    quartiles = priced.groupBy(*keys).agg(
+        F.percentile_approx("price", [0.25, 0.5, 0.75], SKETCH_ACCURACY).alias("_q"),
+        F.count(F.lit(1)).alias("group_prices"),
     )
-    scored = with_median.join(spreads, keys)
-    score = (
-        F.when(F.col("mad") > 0, deviation / (F.lit(MAD_SCALE) * F.col("mad")))
-        .when(F.col("mean_ad") > 0, deviation / (F.lit(MEAN_AD_SCALE) * F.col("mean_ad")))
-        .otherwise(F.lit(0.0))
+    scored = priced.join(quartiles, keys)
+    median = F.col("_q")[1]
+    spread = F.greatest((F.col("_q")[2] - F.col("_q")[0]) / F.lit(IQR_SCALE), F.abs(median) * F.lit(MIN_SPREAD_SHARE))
+    score = F.when(spread > 0, F.abs(F.col("price") - median) / spread).otherwise(
+        F.when(F.col("price") == median, F.lit(0.0))
     )
     return scored.select(
         "source_file",
         "line_no",
         *keys,
         "price",
-        "median_price",
-        "mad",
+        median.alias("median_price"),
+        spread.alias("spread"),
+        "group_prices",
         score.alias("score"),
-        (score > F.lit(FLAG_SCORE)).alias("flagged"),
+        F.coalesce(score > F.lit(FLAG_SCORE), F.lit(True)).alias("flagged"),
     )
 
 
