@@ -60,17 +60,30 @@ def chained_index(
         .agg(F.avg("_log_rel").alias("_log_link"), F.count(F.lit(1)).alias("matched_items"))
     )
     months = F.sequence(F.lit(start), F.lit(end), F.expr("interval 1 month"))
-    grid = pairs.select("region", "desc").distinct().select("region", "desc", F.explode(months).alias("quote_date"))
-    filled = grid.join(links, ["region", "desc", "quote_date"], "left")
-    running = Window.partitionBy("region", "desc").orderBy("quote_date").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+    grid = (
+        pairs.select("region", "desc")
+        .distinct()
+        .select(
+            "region",
+            "desc",
+            F.explode(months).alias("quote_date"),
+            F.lit(0.0).alias("_log_link"),
+            F.lit(0).cast("long").alias("matched_items"),
+        )
     )
-    log_link = F.when(F.col("quote_date") == F.lit(start), F.lit(0.0)).otherwise(
-        F.coalesce("_log_link", F.lit(0.0))
+    # Every month of every series, with its link where one exists: a union summed per month,
+    # clustered by series so the running window below needs no further shuffle.
+    combined = grid.unionByName(links.select("region", "desc", "quote_date", "_log_link", "matched_items"))
+    filled = (
+        combined.repartition("region", "desc")
+        .groupBy("region", "desc", "quote_date")
+        .agg(F.sum("_log_link").alias("_log_link"), F.sum("matched_items").alias("matched_items"))
     )
-    matched = F.when(F.col("quote_date") == F.lit(start), F.lit(0)).otherwise(
-        F.coalesce("matched_items", F.lit(0))
+    running = Window.partitionBy("region", "desc").orderBy("quote_date").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
     )
+    log_link = F.when(F.col("quote_date") == F.lit(start), F.lit(0.0)).otherwise(F.col("_log_link"))
+    matched = F.when(F.col("quote_date") == F.lit(start), F.lit(0)).otherwise(F.col("matched_items"))
     return filled.select(
         "quote_date",
         "region",
