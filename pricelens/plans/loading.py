@@ -98,11 +98,14 @@ def loaded_batch_ids(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.schema(LEDGER_SCHEMA).parquet(ledger)
 
 
-def pending_batches(spark: SparkSession, quotes: DataFrame, table: str) -> list[int]:
-    """Batch ids not yet recorded, in loaded_at order (ids only, one per batch)."""
+def pending_batches(spark: SparkSession, quotes: DataFrame, table: str, limit: int | None = None) -> list[int]:
+    """Ids of batches not yet recorded, oldest first; at most ``limit`` of them when given."""
     batches = quotes.groupBy("batch_id").agg(F.max("loaded_at").alias("loaded_at"))
     todo = batches.join(loaded_batch_ids(spark, table).select("batch_id"), "batch_id", "left_anti")
-    return [r[0] for r in todo.orderBy("loaded_at", "batch_id").select("batch_id").collect()]
+    ordered = todo.orderBy("loaded_at", "batch_id").select("batch_id")
+    if limit is not None:
+        ordered = ordered.limit(limit)
+    return [r[0] for r in ordered.collect()]
 
 
 def batch_rows(quotes: DataFrame, batch_ids: Sequence[int]) -> DataFrame:
@@ -148,14 +151,14 @@ def load_batches(
 ) -> int:
     """Land every batch not yet in the ledger, oldest first; returns the number of commits made.
 
-    ``max_commits`` stops early (as an interrupted run would); a later call resumes.
+    Each commit fetches only the ids of its own batches. ``max_commits`` stops early
+    (as an interrupted run would); a later call resumes.
     """
-    todo = pending_batches(spark, quotes, table)
     commits = 0
-    for start in range(0, len(todo), batches_per_commit):
-        if max_commits is not None and commits >= max_commits:
+    while max_commits is None or commits < max_commits:
+        chunk = pending_batches(spark, quotes, table, batches_per_commit)
+        if not chunk:
             break
-        chunk = todo[start : start + batches_per_commit]
         write_batches(quotes, table, chunk)
         record_batches(spark, quotes, table, chunk)
         commits += 1
@@ -273,12 +276,11 @@ def apply_batches_to_means(
     Progress is the ledger kept beside the current table; a batch is recorded only
     after both tables are written, and re-applying a batch changes nothing.
     """
-    todo = pending_batches(spark, quotes, current_table)
     commits = 0
-    for start in range(0, len(todo), batches_per_commit):
-        if max_commits is not None and commits >= max_commits:
+    while max_commits is None or commits < max_commits:
+        chunk = pending_batches(spark, quotes, current_table, batches_per_commit)
+        if not chunk:
             break
-        chunk = todo[start : start + batches_per_commit]
         months = merge_corrections(spark, batch_rows(quotes, chunk), current_table)
         upsert_item_means(spark, current_table, means_table, months)
         record_batches(spark, quotes, current_table, chunk)
