@@ -128,10 +128,10 @@ def read_category_prices(spark: SparkSession, path: str) -> DataFrame:
 
 
 def export_by_category(spark: SparkSession, prices: DataFrame, path: str) -> DataFrame:
-    """Write one headed UTF-8 CSV export per category in one job, then summarise the exports.
+    """Write one headed UTF-8 CSV file per category in one job, then summarise the exports.
 
-    The exports are folders keyed by a copy of the category, so every file keeps
-    all four display columns. The summary is read back from the written files.
+    The exports are folders keyed by a copy of the category (one file each), so the
+    file keeps all four display columns. The summary is read back from the written files.
     """
     display = prices.select(
         F.col("quote_date").alias(EXPORT_HEADERS[0]),
@@ -140,7 +140,11 @@ def export_by_category(spark: SparkSession, prices: DataFrame, path: str) -> Dat
         F.col("price").alias(EXPORT_HEADERS[3]),
         F.col("desc").alias("category_key"),
     )
-    write_csv(display, path, order_by=["category_key", EXPORT_HEADERS[0], EXPORT_HEADERS[1]], partition_by=["category_key"])
+    # A category holds one row per month and region, so one task can write each export whole.
+    clustered = display.repartition("category_key").sortWithinPartitions(
+        "category_key", EXPORT_HEADERS[0], EXPORT_HEADERS[1]
+    )
+    write_csv(clustered, path, partition_by=["category_key"])
     schema = T.StructType(
         [
             T.StructField(EXPORT_HEADERS[0], T.DateType()),

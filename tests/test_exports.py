@@ -43,5 +43,7 @@ def test_exports_one_file_set_per_category(spark, scratch):
     folders = [f for f in glob.glob(os.path.join(scratch.replace("file:", ""), "category_key=*"))]
     assert len(folders) >= 3
     for folder in folders:
-        with open(sorted(glob.glob(os.path.join(folder, "*.csv")))[0], encoding="utf-8") as fh:
+        files = glob.glob(os.path.join(folder, "*.csv"))
+        assert len(files) == 1
+        with open(files[0], encoding="utf-8") as fh:
             assert fh.readline().rstrip("\n") == "Quote Date,Region,Category,Price"
