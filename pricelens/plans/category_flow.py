@@ -118,8 +118,13 @@ def category_view(prices: DataFrame, category: str | None = None) -> DataFrame:
 
 
 def write_category_prices(prices: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with the prices as headed CSV ordered by quote_date, region, desc."""
-    write_csv(prices.select(*CATEGORY_KEYS, "price"), path, order_by=CATEGORY_KEYS)
+    """Overwrite ``path`` with the prices as one headed CSV file ordered by quote_date, region, desc.
+
+    Category prices hold one row per month, region and category, bounded by the
+    calendar and the classification rather than by the number of quotes, so a single
+    file stays small at any scale.
+    """
+    write_csv(prices.select(*CATEGORY_KEYS, "price"), path, order_by=CATEGORY_KEYS, single_file=True)
 
 
 def read_category_prices(spark: SparkSession, path: str) -> DataFrame:
