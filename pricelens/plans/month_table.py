@@ -84,11 +84,6 @@ def read_month_table(spark: SparkSession, path: str, schema: T.StructType) -> Da
     return spark.read.schema(full).parquet(path)
 
 
-def touched_months(rows: DataFrame) -> list[str | None]:
-    """Distinct month keys of an update (bounded by the calendar, so safe to collect)."""
-    return [r[0] for r in rows.select(MONTH_KEY).distinct().collect()]
-
-
 def month_filter(months: list[str | None] | None) -> F.Column:
     """Rows of the given month keys; ``None`` stands for every month."""
     if months is None:
