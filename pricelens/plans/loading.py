@@ -187,9 +187,19 @@ BUCKETED_SCHEMA = T.StructType(list(CURRENT_SCHEMA.fields) + [T.StructField(ITEM
 
 
 def _bucket_count(update: DataFrame) -> int:
-    """Item buckets for a new table: about ROWS_PER_BUCKET rows per month and bucket."""
-    stats = update.agg(F.count(F.lit(1)).alias("rows"), F.countDistinct(mt.MONTH_KEY).alias("months")).first()
-    per_month = (stats["rows"] or 0) / max(1, stats["months"] or 0)
+    """Item buckets for a new table: about ROWS_PER_BUCKET rows per month and bucket.
+
+    Months are taken as the calendar span of the update (one pass, no distinct count).
+    """
+    month = F.to_date(F.col(mt.MONTH_KEY), "yyyyMM")
+    stats = update.agg(
+        F.count(F.lit(1)).alias("rows"), F.min(month).alias("lo"), F.max(month).alias("hi")
+    ).first()
+    months = 1
+    if stats["lo"] is not None:
+        lo, hi = stats["lo"], stats["hi"]
+        months = (hi.year - lo.year) * 12 + hi.month - lo.month + 1
+    per_month = (stats["rows"] or 0) / months
     return int(min(MAX_BUCKETS, max(1, -(-per_month // ROWS_PER_BUCKET))))
 
 
