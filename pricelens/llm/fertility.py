@@ -23,15 +23,17 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pricelens.llm.corpus import table, vocabulary_file
 from pricelens.llm.text_arrays import Splitter, among, count_by_text, repeated, text_slices, windows
 from pricelens.session import ship_package
 
-MEASURES = (
-    "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-    "base_failed boolean, kept boolean, chars_per_token double, byte_share double, token_entropy double, script string"
-)
+MEASURES = {
+    "n_words": "long", "word_chars": "long", "n_symbols": "long", "n_dup_lines": "long", "n_repeat_words": "long",
+    "base_failed": "boolean", "kept": "boolean", "chars_per_token": "double", "byte_share": "double", "token_entropy": "double", "script": "string",
+}
 WINDOW = 5
 SYMBOLS = b"#*$%&|<>"
 SCRIPTS = ("latin", "greek_cyrillic", "other")
@@ -118,7 +120,7 @@ def repeat_words(words: np.ndarray, texts: np.ndarray, n_texts: int) -> np.ndarr
 
 
 def measure(batches: Iterator[pa.RecordBatch], model: bytes, bands: dict[str, Band]) -> Iterator[pa.RecordBatch]:
-    """Measures and verdicts of (doc_id, text) batches."""
+    """Measures and verdicts of batches of texts, the first column, followed by the batches' other columns."""
     import sentencepiece
 
     encoder = sentencepiece.SentencePieceProcessor(model_proto=model)
@@ -134,7 +136,7 @@ def measure(batches: Iterator[pa.RecordBatch], model: bytes, bands: dict[str, Ba
     limit = {k: np.array([getattr(b, k) for b in limits]) for k in ("byte_share", "entropy", "entropy_from")}
     low, high = np.array([b.chars_per_token for b in limits]).T
     for batch in batches:
-        for rows, data, offsets in text_slices(batch.column(1)):
+        for rows, data, offsets in text_slices(batch.column(0)):
             n = len(offsets) - 1
             starts, ends, texts = word_split.spans(data, offsets)
             words = word_split.hashes(data, starts)
@@ -161,19 +163,29 @@ def measure(batches: Iterator[pa.RecordBatch], model: bytes, bands: dict[str, Ba
             script = kinds.argmax(0)
             inside = (fit >= low[script]) & (fit <= high[script]) & (byte_share <= limit["byte_share"][script])
             inside &= (entropy >= limit["entropy"][script]) | (n_tokens < limit["entropy_from"][script])
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column(0)[rows], *map(pa.array, (n_words, word_chars, count_by_text(symbol[data], offsets), dup_lines, repeats)),
-                    *map(pa.array, (failed, ~failed & inside, fit, byte_share, entropy)), pa.array(np.array(SCRIPTS)[script].tolist()),
-                ],
-                names=[field.split()[0] for field in MEASURES.split(", ")],
+            found = (
+                n_words, word_chars, count_by_text(symbol[data], offsets), dup_lines, repeats,
+                failed, ~failed & inside, fit, byte_share, entropy, np.array(SCRIPTS)[script].tolist(),
             )
+            yield pa.RecordBatch.from_arrays([*map(pa.array, found), *batch[rows].columns[1:]], names=[*MEASURES, *batch.schema.names[1:]])
 
 
 def fertility_measures(docs: DataFrame, model: bytes, bands: dict[str, Band] = BANDS) -> DataFrame:
-    """One row per document: word statistics, vocabulary fit and whether the rules keep it."""
-    ship_package(docs.sparkSession)
-    return docs.select("doc_id", "text").mapInArrow(lambda batches: measure(batches, model, bands), MEASURES)
+    """One row per document: its id, word statistics, vocabulary fit and whether the rules keep it."""
+    return measured(docs.select("text", "doc_id"), model, bands)
+
+
+def kept_documents(docs: DataFrame, model: bytes, bands: dict[str, Band] = BANDS) -> DataFrame:
+    """The documents that the rules keep, as they were."""
+    own = [F.col(f"`{name}`").alias(f"own_{k}") for k, name in enumerate(docs.columns)]
+    kept = measured(docs.select(F.col("text"), *own), model, bands).where("kept")
+    return kept.select(*(F.col(f"own_{k}").alias(name) for k, name in enumerate(docs.columns)))
+
+
+def measured(texts: DataFrame, model: bytes, bands: dict[str, Band]) -> DataFrame:
+    ship_package(texts.sparkSession)
+    schema = StructType([*StructType.fromDDL(", ".join(map(" ".join, MEASURES.items()))), *texts.schema[1:]])
+    return texts.mapInArrow(lambda batches: measure(batches, model, bands), schema)
 
 
 def run_fertility_rules(spark: SparkSession, folder: str) -> DataFrame:
