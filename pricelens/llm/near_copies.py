@@ -9,8 +9,9 @@ There the count vectors are packed into a tree: leaves of documents of like size
 with the largest count in every group. Two sets can't share more shingles than the sum
 over the groups of the smaller counts, so leaves, and then documents, whose bound is too
 low for a link are passed over. Of the pairs left, a spanning forest is verified on the
-whole texts; where a pair fails, the next round tries the pairs around it that remain.
-So a group of many near copies costs few comparisons, and no link between groups is lost.
+whole texts. Where one of its pairs fails, a second round tries every pair around it that
+could still join two groups. So a group of many near copies costs few comparisons, and no
+link between groups is lost.
 
 A landmark in very many documents is compared in cells of bounded size. Words are split
 at white space, A-Z in lower case; a text with fewer words is one shingle; a text without
@@ -148,12 +149,12 @@ def spanning(a: np.ndarray, b: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return np.concatenate(chosen) if chosen else left
 
 
-def forest(batches: Iterator[pa.RecordBatch], rule: Likeness) -> Iterator[pa.RecordBatch]:
-    """(a, b) pairs to verify, from the members of cells; ``refuted`` holds each member's failed partners."""
+def pairs_to_verify(batches: Iterator[pa.RecordBatch], rule: Likeness, every: bool) -> Iterator[pa.RecordBatch]:
+    """(a, b) pairs of the members of cells: a spanning forest, or ``every`` pair between two components."""
     for rows, bounds in whole_groups(batches, ["mark", "low", "high"]):
         ids, sizes, groups = (rows[c].to_numpy() for c in ("doc_id", "n_shingles", "component"))
         side, low, high = (rows[c].to_numpy() for c in ("slice", "low", "high"))
-        refuted, counts = rows["refuted"].to_pylist(), rows["counts"].combine_chunks()
+        counts = rows["counts"].combine_chunks()
         for begin, end in zip(bounds, [*bounds[1:], len(ids)]):
             if end - begin < 2 or (groups[begin:end] == groups[begin]).all():
                 continue
@@ -161,13 +162,12 @@ def forest(batches: Iterator[pa.RecordBatch], rule: Likeness) -> Iterator[pa.Rec
             vectors = np.frombuffer(b"".join(counts.take(pa.array(order)).to_pylist()), np.uint8).reshape(-1, GROUPS)
             a, b = near_pairs(sizes[order], vectors, rule)
             a, b = order[a], order[b]
-            fresh = (side[a] != side[b]) | (low[a] == high[a])
-            fresh[fresh] = [ids[y] not in refuted[x] for x, y in zip(a[fresh], b[fresh])] if any(refuted[begin:end]) else True
-            a, b = a[fresh], b[fresh]
+            own = ((side[a] != side[b]) | (low[a] == high[a])) & (groups[a] != groups[b])
+            a, b = a[own], b[own]
             a, b = np.where(ids[a] < ids[b], a, b), np.where(ids[a] < ids[b], b, a)
             first = np.lexsort((ids[b], ids[a]))
             a, b = a[first], b[first]
-            pick = spanning(a - begin, b - begin, groups[begin:end])
+            pick = np.arange(len(a)) if every else spanning(a - begin, b - begin, groups[begin:end])
             if len(pick):
                 yield pa.RecordBatch.from_arrays([pa.array(ids[a[pick]]), pa.array(ids[b[pick]])], names=["a", "b"])
 
@@ -208,43 +208,34 @@ def link_copies(docs: DataFrame, rule: Likeness = Likeness()) -> DataFrame:
     members = marks.join(common, "mark").select("mark", "doc_id", slices.alias("slices"), F.pmod(F.xxhash64("doc_id"), slices).cast("int").alias("slice"))
     members = saved(members, "near_copies")
 
-    tried = None
-    names = docs.sparkSession.createDataFrame([], "node long, component long")
-    while True:
-        around = members
-        refuted = F.array().cast("array<long>")
-        if tried is not None:
-            failed = tried.where(~F.col("linked"))
-            if failed.isEmpty():
-                break
-            # only what hangs together with a failed pair can still hold an untried link
-            together = connected_components(tried)
-            doubtful = together.join(failed.select(F.col("a").alias("node")), "node").select("component").distinct()
-            lists = failed.select("a", "b").union(failed.select("b", "a")).groupBy("a").agg(F.collect_set("b").alias("refuted"))
-            open_ = together.join(doubtful, "component").select(F.col("node").alias("doc_id"))
-            around = members.join(open_, "doc_id").join(lists.withColumnRenamed("a", "doc_id"), "doc_id", "left")
-            refuted = F.coalesce("refuted", refuted)
-            names = connected_components(tried.where("linked"))
-        other = F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("other")
+    def verified(around: DataFrame, names: DataFrame | None) -> DataFrame:
+        """(a, b, linked) of the pairs to verify; ``names`` are the components known so far."""
         cells = (
-            around.withColumn("refuted", refuted).select("mark", "doc_id", "slice", "refuted", other)
-            .withColumns({"low": F.least("slice", "other"), "high": F.greatest("slice", "other")})
+            around.select("mark", "doc_id", "slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("other"))
+            .select("mark", "doc_id", "slice", F.least("slice", "other").alias("low"), F.greatest("slice", "other").alias("high"))
             .join(distinct.select("doc_id", "n_shingles", "counts"), "doc_id")
-            .join(names.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-            .repartition("mark", "low", "high").sortWithinPartitions("mark", "low", "high")
         )
-        pairs = cells.mapInArrow(lambda batches: forest(batches, rule), "a long, b long").distinct()
-        texts = docs.select(F.col("doc_id"), "text")
-        both = (
-            pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
-            .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
-        )
-        results = saved(both.select("a", "b", "text_a", "text_b").mapInArrow(lambda batches: verify(batches, rule), "a long, b long, linked boolean"), "near_copies")
-        if results.isEmpty():
-            break
-        tried = results if tried is None else tried.union(results)
-    if tried is not None:
-        names = connected_components(tried.where("linked"))
+        if names is not None:
+            cells = cells.join(names.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        every = names is not None
+        component = F.col("doc_id") if names is None else F.coalesce("component", "doc_id")
+        cells = cells.withColumn("component", component).repartition("mark", "low", "high").sortWithinPartitions("mark", "low", "high")
+        pairs = cells.mapInArrow(lambda batches: pairs_to_verify(batches, rule, every), "a long, b long").distinct()
+        one, two = (docs.select(F.col("doc_id").alias(side), F.col("text").alias(f"text_{side}")) for side in "ab")
+        texts = pairs.join(one, "a").join(two, "b").select("a", "b", "text_a", "text_b")
+        return saved(texts.mapInArrow(lambda batches: verify(batches, rule), "a long, b long, linked boolean"), "near_copies")
+
+    tried = verified(members, None)
+    links, failed = tried.where("linked"), tried.where("not linked")
+    names = connected_components(links)
+    if not failed.isEmpty():
+        # only what hangs together with a failed pair can still hold an untried link
+        together = connected_components(tried)
+        doubtful = together.join(failed.select(F.col("a").alias("node")), "node").select("component").distinct()
+        around = members.join(together.join(doubtful, "component").select(F.col("node").alias("doc_id")), "doc_id")
+        more = verified(around, names).where("linked")
+        if not more.isEmpty():
+            names = connected_components(links.union(more))
     first = classes.join(names.withColumnRenamed("node", "first"), "first", "left").select("print", "n_shingles", F.coalesce("component", "first").alias("component_id"))
     return known.join(first, ["print", "n_shingles"], "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
