@@ -11,10 +11,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A month is exactly six digits, yyyyMM, with MM from 01 to 12.
-MONTH_PATTERN = r"^[0-9]{4}(0[1-9]|1[0-2])$"
+MONTH_PATTERN = r"^[0-9]{4}(0[1-9]|1[0-2])\z"
 
 # A usable price is an optional minus, digits, and optionally a point with 1-4 digits.
-PRICE_PATTERN = r"^-?[0-9]+(\.[0-9]{1,4})?$"
+PRICE_PATTERN = r"^-?[0-9]+(\.[0-9]{1,4})?\z"
 
 # Price texts that mean "no price was recorded" (compared case-insensitively after trimming).
 MISSING_PRICE_TOKENS = ("", "na", "n/a", "nan", "null")

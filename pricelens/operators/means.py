@@ -22,18 +22,10 @@ def exact_mean(price: Column | str) -> Column:
     return F.try_divide(F.sum(p), F.count(p)).cast("double")
 
 
-# Fixed-point scale for averaging doubles in an order-independent way.
-FIXED_POINT = 100_000_000
-
-
-def fixed_point_mean(value: Column | str) -> Column:
-    """Mean of doubles summed as integers of 1e-8, so it does not depend on summation order.
-
-    Each value moves by at most 5e-9; values must stay below 9e10 in magnitude.
-    """
+def steady_mean(value: Column | str) -> Column:
+    """Mean of doubles summed as decimals with 10 places, so it does not depend on summation order."""
     v = F.col(value) if isinstance(value, str) else value
-    scaled = F.floor(v * F.lit(FIXED_POINT) + F.lit(0.5)).cast("decimal(38,0)")
-    return (F.try_divide(F.sum(scaled), F.count(scaled)).cast("double") / F.lit(float(FIXED_POINT)))
+    return exact_mean(v.cast("decimal(38,10)"))
 
 
 def penny_mean(price: Column | str) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from pricelens.operators.changes import with_previous_price
 from pricelens.operators.classification import classify_all_matches, label_categories
-from pricelens.operators.means import fixed_point_mean, item_means_lenient
+from pricelens.operators.means import item_means_lenient, steady_mean
 from pricelens.session import run_folder
 from pricelens.sources.csv_sink import read_csv, write_csv
 from pricelens.sources.tables import read_quotes, read_table
@@ -38,7 +38,7 @@ EXPORT_HEADERS = ("Quote Date", "Region", "Category", "Price")
 def category_prices_from_means(item_means: DataFrame, item_classes: DataFrame, category_codes: DataFrame) -> DataFrame:
     """Plain mean of item means per (quote_date, region, desc), independent of summation order."""
     labelled = label_categories(item_means, item_classes, category_codes)
-    return labelled.groupBy(*CATEGORY_KEYS).agg(fixed_point_mean("price").alias("price"))
+    return labelled.groupBy(*CATEGORY_KEYS).agg(steady_mean("price").alias("price"))
 
 
 def category_prices(

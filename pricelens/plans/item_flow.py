@@ -47,11 +47,9 @@ ITEM_CHANGES_TABLE = "item_changes"
 
 
 def write_item_changes(changes: DataFrame, path: str, table: str = ITEM_CHANGES_TABLE) -> DataFrame:
-    """Write the item changes as Parquet at ``path``; the written table is named ``table`` in the session."""
-    changes.write.mode("overwrite").parquet(path)
-    written = changes.sparkSession.read.parquet(path)
-    written.createOrReplaceTempView(table)
-    return written
+    """Write the item changes at ``path`` as the catalog table ``table`` and read them back."""
+    changes.write.mode("overwrite").option("path", path).saveAsTable(table)
+    return changes.sparkSession.read.parquet(path)
 
 
 # Jobs runnable from a session and a data folder.

@@ -167,7 +167,7 @@ def load_batches(
 
 def read_landed(spark: SparkSession, table: str) -> DataFrame:
     """The landed quotes table, columns in their declared order."""
-    return spark.read.parquet(table).select(*LANDED_COLUMNS)
+    return spark.read.parquet(table).withColumn("batch_id", F.col("batch_id").cast("long")).select(*LANDED_COLUMNS)
 
 
 # Current quotes (corrections merged).

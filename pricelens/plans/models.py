@@ -185,21 +185,18 @@ def price_anomalies(quotes: DataFrame) -> DataFrame:
 
 # Category forecasts.
 
-# Most recent observed months used to fit each series' trend, and the fewest that make a trend.
-TREND_MONTHS = 12
+# The fewest observed months that make a trend.
 MIN_TREND_POINTS = 3
 
 
-def category_forecast(prices: DataFrame, months: int = TREND_MONTHS) -> DataFrame:
-    """Next-month price per (region, desc): least-squares trend over the latest ``months`` prices.
+def category_forecast(prices: DataFrame) -> DataFrame:
+    """Next-month price per (region, desc): least-squares trend over all observed prices.
 
     Series with fewer than three observed prices carry their last price forward.
     """
     observed = prices.where(F.col("price").isNotNull())
-    w = Window.partitionBy("region", "desc").orderBy(F.col("quote_date").desc())
-    recent = observed.withColumn("_age", F.row_number().over(w)).where(F.col("_age") <= months)
     x = month_index("quote_date").cast("double")
-    fit = recent.groupBy("region", "desc").agg(
+    fit = observed.groupBy("region", "desc").agg(
         F.count(F.lit(1)).alias("points"),
         F.sum(x).alias("sx"),
         F.sum(F.col("price")).alias("sy"),

@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,9 +81,12 @@ def write_layout(spark: SparkSession, path: str, layout: dict) -> None:
 
 
 def read_month_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a month table with its data schema plus the string ``month_key``."""
+    """Read a month table with its data schema plus the string ``month_key``.
+
+    Rows without any value mark months that were replaced by nothing; they are left out.
+    """
     full = T.StructType(list(schema.fields) + [T.StructField(MONTH_KEY, T.StringType())])
-    return spark.read.schema(full).parquet(path)
+    return spark.read.schema(full).parquet(path).where(reduce(or_, (F.col(c).isNotNull() for c in schema.names)))
 
 
 def month_filter(months: list[str | None] | None) -> F.Column:
@@ -135,6 +140,11 @@ def replace_months(spark: SparkSession, path: str, rows: DataFrame, months: list
     """Overwrite the given month folders of ``path`` with ``rows`` (which carry ``month_key``).
 
     Callers pass months whose rows they recomputed from the full inputs, and
-    ``rows`` must not read ``path`` itself.
+    ``rows`` must not read ``path`` itself. A row without values goes to every given
+    month, so that the folder of a month that has no rows any more is overwritten too.
     """
-    _write_months(rows.where(month_filter(months)), path)
+    rows = rows.where(month_filter(months))
+    if months:
+        marks = spark.createDataFrame([(m,) for m in months], f"{MONTH_KEY} string")
+        rows = rows.unionByName(marks, allowMissingColumns=True)
+    _write_months(rows, path)

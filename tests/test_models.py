@@ -77,7 +77,7 @@ def test_forecast_matches_least_squares(spark):
     values = [1.0 + 0.1 * i + (0.05 if i % 2 else -0.05) for i in range(len(months))]
     rows = [(m, "London", "Food", v) for m, v in zip(months, values)] + [(dt.date(2022, 4, 1), "London", "Food", None)]
     got = category_forecast(spark.createDataFrame(rows, CATEGORY_PRICES_SCHEMA)).collect()[0]
-    x = np.array([m.year * 12 + m.month for m in months[-12:]], dtype=float)
-    slope, intercept = np.polyfit(x, np.array(values[-12:]), 1)
+    x = np.array([m.year * 12 + m.month for m in months], dtype=float)
+    slope, intercept = np.polyfit(x, np.array(values), 1)
     assert got.forecast_month == dt.date(2022, 4, 1)
     assert got.forecast_price == pytest.approx(intercept + slope * (2022 * 12 + 4), rel=1e-9)
