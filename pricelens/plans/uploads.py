@@ -1,14 +1,17 @@
-"""Jobs over the stored upload files: layouts, raw scans and typed ingest."""
+"""Jobs over the stored upload files: layouts, raw scans, typed ingest, and both price flows from the files on."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pricelens.plans.category_flow import category_prices, read_category_prices, write_category_prices
+from pricelens.plans.item_flow import item_price_changes
 from pricelens.session import run_folder
 from pricelens.sources.tables import read_table
 from pricelens.sources.upload_files import (
     file_layouts,
     ingest_quote_files,
+    quote_lines,
     scan_directory,
     scan_month_range,
     upload_folders,
@@ -35,3 +38,17 @@ def run_scan_directory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_ingest_quote_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_quote_files(spark, read_table(spark, data_dir, "quote_files"), run_folder(spark, "ingest"))
+
+
+def run_category_prices_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category prices of the stored upload files, handed off as ordered CSV and read back."""
+    quotes = quote_lines(read_table(spark, data_dir, "quote_files"))
+    path = run_folder(spark, "category_prices_from_files")
+    prices = category_prices(quotes, read_table(spark, data_dir, "item_classes"), read_table(spark, data_dir, "category_codes"))
+    write_category_prices(prices, path)
+    return read_category_prices(spark, path)
+
+
+def run_item_price_changes_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    quotes = quote_lines(read_table(spark, data_dir, "quote_files"))
+    return item_price_changes(quotes, read_table(spark, data_dir, "product_labels"))

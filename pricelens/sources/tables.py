@@ -77,6 +77,8 @@ REGION_BOUNDARIES_SCHEMA = T.StructType(
     ]
 )
 
+BOUNDARY_FILES_SCHEMA = T.StructType([T.StructField("file_path", _S), T.StructField("content", T.BinaryType())])
+
 SCHEMAS = {
     "price_quotes": QUOTE_SCHEMA,
     "quote_files": QUOTE_FILES_SCHEMA,
@@ -85,6 +87,7 @@ SCHEMAS = {
     "item_classes": ITEM_CLASSES_SCHEMA,
     "category_codes": CATEGORY_CODES_SCHEMA,
     "region_boundaries": REGION_BOUNDARIES_SCHEMA,
+    "boundary_files": BOUNDARY_FILES_SCHEMA,
 }
 
 
