@@ -5,8 +5,8 @@ A line's tokens are its five-word shingles. A line goes if an earlier one (of a
 0.75 or more. The join is exact. Tokens are put in order of rarity, the corpus's frequent
 ones last. Two lines that are similar enough share a token among the first quarter of
 both, so only these are joined. A pair is passed over if the lengths, or the places of the
-shared token, leave too few tokens to share. The rest is verified on the lines themselves,
-each line against its earliest candidates first, until one matches or none is left.
+shared token, or the parities of all tokens leave too few tokens to share. The rest is verified on the lines themselves,
+each line against its earliest candidates first, and against all others if none matches.
 
 Lines with fewer than five words say too little to be called copies and always stay, as do
 empty ones. A null text has no lines and stays null. A repeated document loses its lines.
@@ -32,7 +32,7 @@ from pricelens.session import ship_package
 class LineRule:
     """``frequent``: how many of the corpus's most frequent tokens are known by count; the others count as rare.
 
-    ``tries``: candidates of a line that are verified in one round.
+    ``tries``: candidates of a line that are verified before the others.
     """
 
     percent: int = 75
@@ -59,29 +59,37 @@ def line_tokens(column: pa.Array, size: int) -> Iterator[tuple]:
         yield rows, text[enough], number[enough], place[owner[keep]], token[keep]
 
 
-def frequent_tokens(batches: Iterator[pa.RecordBatch], rule: LineRule) -> Iterator[pa.RecordBatch]:
-    """(token, times) of the tokens that occur in several lines of a slice."""
-    for batch in batches:
-        for _, _, _, _, tokens in line_tokens(batch.column(0), rule.size):
-            value, times = np.unique(tokens, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(value[times > 3].view(np.int64)), pa.array(times[times > 3])], names=["token", "times"])
-
-
 def prints_of(owner: np.ndarray, tokens: np.ndarray, n: int) -> np.ndarray:
     """A fingerprint of each line's token set."""
-    total = np.zeros(n, np.uint64)
-    np.add.at(total, owner, mixed(tokens ^ np.uint64(0xA5A5A5A5)))
-    return total.view(np.int64)
+    return np.add.reduceat(mixed(tokens ^ np.uint64(0xA5A5A5A5)), np.searchsorted(owner, np.arange(n))) if n else np.zeros(0, np.uint64)
+
+
+def bits_of(owner: np.ndarray, tokens: np.ndarray, n: int) -> np.ndarray:
+    """64 parities of each line's tokens; two lines differ in at least as many tokens as parities."""
+    marks = np.uint64(1) << (tokens & np.uint64(63))
+    return np.bitwise_xor.reduceat(marks, np.searchsorted(owner, np.arange(n))) if n else np.zeros(0, np.uint64)
+
+
+LINES = "doc_id long, line int, print long, bits long, size int"
 
 
 def list_lines(batches: Iterator[pa.RecordBatch], rule: LineRule) -> Iterator[pa.RecordBatch]:
-    """(doc_id, line, print) of every line that can be a copy."""
+    """LINES rows of every line that can be a copy.
+
+    Rows without a line give a token that occurs in several lines of a slice (``print``) and how often (``size``).
+    """
+    names = ["doc_id", "line", "print", "bits", "size"]
     for batch in batches:
         ids = batch.column(0).to_numpy()
         for rows, text, number, owner, tokens in line_tokens(batch.column(1), rule.size):
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids[rows][text]), pa.array(number), pa.array(prints_of(owner, tokens, len(text)))], names=["doc_id", "line", "print"]
-            )
+            n = len(text)
+            prints, bits = (of(owner, tokens, n).view(np.int64) for of in (prints_of, bits_of))
+            columns = ids[rows][text], number.astype(np.int32), prints, bits, np.bincount(owner, minlength=n).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=names)
+            value, times = np.unique(tokens, return_counts=True)
+            value, times = value[times > 3].view(np.int64), times[times > 3].astype(np.int32)
+            none = [pa.nulls(len(value), kind) for kind in (pa.int64(), pa.int32(), pa.int64())]
+            yield pa.RecordBatch.from_arrays([none[0], none[1], pa.array(value), none[2], pa.array(times)], names=names)
 
 
 def prefixes(batches: Iterator[pa.RecordBatch], frequent: np.ndarray, rule: LineRule) -> Iterator[pa.RecordBatch]:
@@ -90,7 +98,7 @@ def prefixes(batches: Iterator[pa.RecordBatch], frequent: np.ndarray, rule: Line
     order = np.argsort(frequent)
     for batch in batches:
         for _, text, _, owner, tokens in line_tokens(batch.column(0), rule.size):
-            prints = prints_of(owner, tokens, len(text)).view(np.uint64)
+            prints = prints_of(owner, tokens, len(text))
             first = np.zeros(len(text), bool)
             first[np.unique(prints, return_index=True)[1]] = True
             first &= ~among(prints, known)
@@ -156,37 +164,41 @@ def repeated_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataFrame:
     """(doc_id, line) of every line that repeats an earlier one; lines are numbered from 0."""
     ship_package(docs.sparkSession)
     docs = docs.select("doc_id", "text")
-    counted = docs.select("text").mapInArrow(lambda b: frequent_tokens(b, rule), "token long, times long").groupBy("token").agg(F.sum("times").alias("times"))
+    listed = saved(docs.mapInArrow(lambda b: list_lines(b, rule), LINES), "lines")
+    counted = listed.where("line is null").groupBy(F.col("print").alias("token")).agg(F.sum("size").alias("times"))
     top = counted.orderBy(F.desc("times"), "token").limit(rule.frequent).toArrow()
     frequent = top["token"].to_numpy().view(np.uint64) if top.num_rows else np.zeros(0, np.uint64)
-    lines = saved(docs.mapInArrow(lambda b: list_lines(b, rule), "doc_id long, line long, print long").withColumn("line", F.col("line").cast("int")), "lines")
-    firsts = lines.groupBy("print").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("times"))
+    lines = listed.where("line is not null")
+    firsts = lines.groupBy("print").agg(
+        F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("times"), F.min("bits").alias("bits"), F.min("size").alias("size")
+    )
     rare = docs.select("text").mapInArrow(lambda b: prefixes(b, frequent, rule), "token long, print long, size int, place int")
     grouped = rare.repartition("token").sortWithinPartitions("token", "print")
     near = grouped.mapInArrow(lambda b: candidates(b, rule), "a long, b long").distinct()
-    one, two = (firsts.select(F.col("print").alias(side), F.col("first").alias(f"line_{side}")) for side in "ab")
-    later, sooner = F.greatest("line_a", "line_b"), F.least("line_a", "line_b")
-    pairs = near.join(one, "a").join(two, "b").select(
+    one, two = (firsts.select(F.col("print").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in ("first", "bits", "size"))) for side in "ab")
+    both = F.col("size_a") + F.col("size_b")
+    most = both - F.bit_count(F.col("bits_a").bitwiseXOR(F.col("bits_b")))  # twice the tokens that can be shared
+    later, sooner = F.greatest("first_a", "first_b"), F.least("first_a", "first_b")
+    pairs = near.join(one, "a").join(two, "b").where(100 * most >= rule.percent * (2 * both - most)).select(
         later.doc_id.alias("doc_id"), later.line.alias("line"), sooner.doc_id.alias("by_doc"), sooner.line.alias("by_line")
     )
-    pairs = saved(pairs, "lines")
+    order = Window.partitionBy("doc_id", "line").orderBy("by_doc", "by_line")
+    pairs = saved(pairs.withColumn("early", F.row_number().over(order) <= rule.tries), "lines")
 
     asked = pairs.select("doc_id", "line").union(pairs.select("by_doc", "by_line")).groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
     sets = docs.join(asked, "doc_id").select("doc_id", "text", "lines").mapInArrow(lambda b: tokens_of_lines(b, rule), "doc_id long, line int, tokens array<long>")
     sets = saved(sets, "lines")
     earlier = sets.select(F.col("doc_id").alias("by_doc"), F.col("line").alias("by_line"), F.col("tokens").alias("by_tokens"))
-    order = Window.partitionBy("doc_id", "line").orderBy("by_doc", "by_line")
-    open_ = pairs.withColumn("turn", F.floor((F.row_number().over(order) - 1) / rule.tries))
     shared, both = F.size(F.array_intersect("tokens", "by_tokens")), F.size("tokens") + F.size("by_tokens")
-    matched, turn = None, 0
-    while not (now := open_.where(F.col("turn") == turn)).isEmpty():
-        if matched is not None:
-            now = now.join(matched, ["doc_id", "line"], "left_anti")
-        hits = now.join(sets, ["doc_id", "line"]).join(earlier, ["by_doc", "by_line"]).where(100 * shared >= rule.percent * (both - shared))
-        hits = saved(hits.select("doc_id", "line").distinct(), "lines")
-        matched, turn = (hits if matched is None else matched.union(hits)), turn + 1
+
+    def matched(some: DataFrame) -> DataFrame:
+        hits = some.join(sets, ["doc_id", "line"]).join(earlier, ["by_doc", "by_line"]).where(100 * shared >= rule.percent * (both - shared))
+        return saved(hits.select("doc_id", "line").distinct(), "lines")
+
+    found = matched(pairs.where("early"))
+    found = found.union(matched(pairs.where("not early").join(found, ["doc_id", "line"], "left_anti")))
     copies = lines.join(firsts.where("times > 1"), "print").where(F.struct("doc_id", "line") != F.col("first")).select("doc_id", "line")
-    return copies if matched is None else copies.union(matched).distinct()
+    return copies.union(found).distinct()
 
 
 def without_repeated_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataFrame:
