@@ -5,8 +5,9 @@ A line's tokens are its five-word shingles. A line goes if an earlier one (of a
 0.75 or more. The join is exact. Tokens are put in order of rarity, the corpus's frequent
 ones last. Two lines that are similar enough share a token among the first quarter of
 both, so only these are joined. A pair is passed over if the lengths, or the places of the
-shared token, or the parities of all tokens leave too few tokens to share. The rest is verified on the lines themselves,
-each line against its earliest candidates first, and against all others if none matches.
+shared token, or the parities of all tokens leave too few tokens to share. The rest is verified
+on the lines themselves: each line against a few candidates for each token first, and against
+all others if none of these matches. So a group of near copies gives few pairs a line.
 
 Lines with fewer than five words say too little to be called copies and always stay, as do
 empty ones. A null text has no lines and stays null. A repeated document loses its lines.
@@ -19,7 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.llm.corpus import saved, table
@@ -32,7 +33,7 @@ from pricelens.session import ship_package
 class LineRule:
     """``frequent``: how many of the corpus's most frequent tokens are known by count; the others count as rare.
 
-    ``tries``: candidates of a line that are verified before the others.
+    ``tries``: candidates of a line for each token that are verified before the others.
     """
 
     percent: int = 75
@@ -70,40 +71,61 @@ def bits_of(owner: np.ndarray, tokens: np.ndarray, n: int) -> np.ndarray:
     return np.bitwise_xor.reduceat(marks, np.searchsorted(owner, np.arange(n))) if n else np.zeros(0, np.uint64)
 
 
-LINES = "doc_id long, line int, print long, bits long, size int"
+LINES = "doc_id long, line int, print long, times int"
+PREFIXES = "token long, print long, bits long, doc_id long, line int, size int, place int"
+NEAR = "doc_id long, line int, by_doc long, by_line int, token long, bits long, size int, more boolean"
+
+
+def named(schema: str, *columns: np.ndarray | pa.Array) -> pa.RecordBatch:
+    """The columns as a batch with the names of ``schema``."""
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=[field.split()[0] for field in schema.split(", ")])
 
 
 def list_lines(batches: Iterator[pa.RecordBatch], rule: LineRule) -> Iterator[pa.RecordBatch]:
     """LINES rows of every line that can be a copy.
 
-    Rows without a line give a token that occurs in several lines of a slice (``print``) and how often (``size``).
+    Rows without a line give a token that occurs in several lines of a slice (``print``) and how often (``times``).
     """
-    names = ["doc_id", "line", "print", "bits", "size"]
     for batch in batches:
         ids = batch.column(0).to_numpy()
         for rows, text, number, owner, tokens in line_tokens(batch.column(1), rule.size):
             n = len(text)
-            prints, bits = (of(owner, tokens, n).view(np.int64) for of in (prints_of, bits_of))
-            columns = ids[rows][text], number.astype(np.int32), prints, bits, np.bincount(owner, minlength=n).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=names)
+            yield named(LINES, ids[rows][text], number.astype(np.int32), prints_of(owner, tokens, n).view(np.int64), pa.nulls(n, pa.int32()))
             value, times = np.unique(tokens, return_counts=True)
             value, times = value[times > 3].view(np.int64), times[times > 3].astype(np.int32)
-            none = [pa.nulls(len(value), kind) for kind in (pa.int64(), pa.int32(), pa.int64())]
-            yield pa.RecordBatch.from_arrays([none[0], none[1], pa.array(value), none[2], pa.array(times)], names=names)
+            yield named(LINES, pa.nulls(len(value), pa.int64()), pa.nulls(len(value), pa.int32()), value, times)
+
+
+class Earliest:
+    """The first document in which a task has seen each line."""
+
+    def __init__(self):
+        self.prints, self.docs = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+
+    def add(self, prints: np.ndarray, docs: np.ndarray) -> np.ndarray:
+        """Adds lines and marks those that come before every equal one so far."""
+        first = np.lexsort((docs, prints))
+        first = first[np.append(True, np.diff(prints[first]) != 0)[: len(first)]]
+        if len(self.prints):
+            at = np.minimum(np.searchsorted(self.prints, prints[first]), len(self.prints) - 1)
+            first = first[(self.prints[at] != prints[first]) | (docs[first] < self.docs[at])]
+        self.prints, at = np.unique(np.concatenate([prints[first], self.prints]), return_index=True)
+        self.docs = np.concatenate([docs[first], self.docs])[at]
+        marks = np.zeros(len(prints), bool)
+        marks[first] = True
+        return marks
 
 
 def prefixes(batches: Iterator[pa.RecordBatch], frequent: np.ndarray, rule: LineRule) -> Iterator[pa.RecordBatch]:
-    """(token, print, size, place) of the rarest tokens of each line; a task lists equal lines once."""
-    known = np.zeros(0, np.uint64)
+    """PREFIXES rows of the rarest tokens of each line; a task lists equal lines once, or again if it meets an earlier one."""
+    seen = Earliest()
     order = np.argsort(frequent)
     for batch in batches:
-        for _, text, _, owner, tokens in line_tokens(batch.column(0), rule.size):
-            prints = prints_of(owner, tokens, len(text))
-            first = np.zeros(len(text), bool)
-            first[np.unique(prints, return_index=True)[1]] = True
-            first &= ~among(prints, known)
-            known = np.sort(np.concatenate([known, prints[first]]))
-            mine = first[owner]
+        ids = batch.column(0).to_numpy()
+        for rows, text, number, owner, tokens in line_tokens(batch.column(1), rule.size):
+            n, docs = len(text), ids[rows][text]
+            prints, bits = prints_of(owner, tokens, n), bits_of(owner, tokens, n)
+            mine = seen.add(prints, docs)[owner]
             owner, tokens = owner[mine], tokens[mine]
             common = np.zeros(len(tokens), np.int64)
             if len(frequent):
@@ -111,37 +133,59 @@ def prefixes(batches: Iterator[pa.RecordBatch], frequent: np.ndarray, rule: Line
                 common[hit] = len(frequent) - order[np.searchsorted(frequent[order], tokens[hit])]
             ranked = np.lexsort((tokens, common, owner))
             owner, tokens = owner[ranked], tokens[ranked]
-            size = np.bincount(owner, minlength=len(text))
+            size = np.bincount(owner, minlength=n)
             place = np.arange(len(owner)) - (np.cumsum(size) - size)[owner]
             size = size[owner]
             near = place <= size - -(-rule.percent * size // 100)
-            columns = tokens[near].view(np.int64), prints[owner[near]].view(np.int64), size[near].astype(np.int32), place[near].astype(np.int32)
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["token", "print", "size", "place"])
+            of = owner[near]
+            yield named(
+                PREFIXES, tokens[near].view(np.int64), prints[of].view(np.int64), bits[of].view(np.int64), docs[of],
+                number[of].astype(np.int32), size[near].astype(np.int32), place[near].astype(np.int32),
+            )
 
 
 def candidates(batches: Iterator[pa.RecordBatch], rule: LineRule) -> Iterator[pa.RecordBatch]:
-    """(a, b) prints of lines that share a token and pass the length and place filters."""
-    for rows, bounds in whole_groups(batches, ["token"]):
-        group = np.zeros(rows.num_rows, np.int64)
-        group[bounds[bounds < len(group)]] = 1
-        group, prints = np.cumsum(group), rows["print"].to_numpy()
-        new = np.append(True, (np.diff(prints) != 0) | (np.diff(group) != 0))
-        group, prints = group[new], prints[new]
-        size, place = (rows[c].to_numpy()[new].astype(np.int64) for c in ("size", "place"))
-        begins = np.flatnonzero(np.append(True, np.diff(group) != 0))
-        ends = np.append(begins[1:], len(group))
-        found = []
-        for begin, end in zip(begins[ends - begins > 1], ends[ends - begins > 1]):
-            for low in range(begin, end, 512):
-                own, other = np.arange(low, min(low + 512, end)), np.arange(begin, min(low + 512, end))
-                a, b = size[own, None], size[other]
-                most = np.minimum(a - place[own, None], b - place[other]) + np.minimum(place[own, None], place[other])
-                fits = (100 * np.minimum(a, b) >= rule.percent * np.maximum(a, b)) & (100 * most >= rule.percent * (a + b - most))
-                x, y = np.nonzero(fits & (other < own[:, None]))
-                found.append((own[x], other[y]))
+    """NEAR rows: each line with the nearest earlier ones that share a token and pass the filters.
+
+    A line with ``rule.tries`` of them looks no further. If it has others left to look at, it is marked
+    ``more``, and all lines with that token are listed, each once, for a later look.
+    """
+    for rows, _ in whole_groups(batches, ["token"]):
+        token = rows["token"].to_numpy()
+        same = token[1:] == token[:-1]
+        rows = rows.filter(pa.array(np.append(same, False) | np.append(False, same)))
+        token, prints, bits, docs, line, size, place = (rows[c].to_numpy() for c in rows.column_names)
+        order = np.lexsort((line, docs, prints, token))
+        order = order[np.append(True, (np.diff(prints[order]) != 0) | (np.diff(token[order]) != 0))[: len(order)]]
+        order = order[np.lexsort((line[order], docs[order], token[order]))]
+        token, bits, docs, line, size, place = (c[order] for c in (token, bits, docs, line, size.astype(np.int64), place.astype(np.int64)))
+        n = len(token)
+        group = np.cumsum(np.append(True, np.diff(token) != 0)[:n]) - 1
+        before = np.arange(n) - np.searchsorted(group, group)
+        tried, more, found = np.zeros(n, np.int64), np.zeros(n, bool), []
+        own, step = np.flatnonzero(before), 0
+        while len(own):
+            step += 1
+            other = own - step
+            a, b = size[own], size[other]
+            most = np.minimum(a - place[own], b - place[other]) + np.minimum(place[own], place[other])
+            most = np.minimum(most, (a + b - np.bitwise_count((bits[own] ^ bits[other]).view(np.uint64))) // 2)
+            fits = 100 * most >= rule.percent * (a + b - most)
+            if fits.any():
+                found.append((own[fits], other[fits]))
+                tried[own[fits]] += 1
+            own = own[before[own] > step]
+            enough = tried[own] >= rule.tries
+            more[own[enough]] = True
+            own = own[~enough]
         if found:
-            a, b = (np.concatenate(side) for side in zip(*found))
-            yield pa.RecordBatch.from_arrays([pa.array(prints[a]), pa.array(prints[b])], names=["a", "b"])
+            x, y = (np.concatenate(side) for side in zip(*found))
+            none = [pa.nulls(len(x), kind) for kind in (pa.int64(), pa.int64(), pa.int32(), pa.bool_())]
+            yield named(NEAR, docs[x], line[x], docs[y], line[y], *none)
+        if more.any():
+            listed = np.isin(group, group[more])
+            none = [pa.nulls(int(listed.sum()), kind) for kind in (pa.int64(), pa.int32())]
+            yield named(NEAR, docs[listed], line[listed], *none, token[listed], bits[listed], size[listed].astype(np.int32), more[listed])
 
 
 def tokens_of_lines(batches: Iterator[pa.RecordBatch], rule: LineRule) -> Iterator[pa.RecordBatch]:
@@ -165,27 +209,15 @@ def repeated_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataFrame:
     ship_package(docs.sparkSession)
     docs = docs.select("doc_id", "text")
     listed = saved(docs.mapInArrow(lambda b: list_lines(b, rule), LINES), "lines")
-    counted = listed.where("line is null").groupBy(F.col("print").alias("token")).agg(F.sum("size").alias("times"))
+    counted = listed.where("line is null").groupBy(F.col("print").alias("token")).agg(F.sum("times").alias("times"))
     top = counted.orderBy(F.desc("times"), "token").limit(rule.frequent).toArrow()
     frequent = top["token"].to_numpy().view(np.uint64) if top.num_rows else np.zeros(0, np.uint64)
-    lines = listed.where("line is not null")
-    firsts = lines.groupBy("print").agg(
-        F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("times"), F.min("bits").alias("bits"), F.min("size").alias("size")
-    )
-    rare = docs.select("text").mapInArrow(lambda b: prefixes(b, frequent, rule), "token long, print long, size int, place int")
-    grouped = rare.repartition("token").sortWithinPartitions("token", "print")
-    near = grouped.mapInArrow(lambda b: candidates(b, rule), "a long, b long").distinct()
-    one, two = (firsts.select(F.col("print").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in ("first", "bits", "size"))) for side in "ab")
-    both = F.col("size_a") + F.col("size_b")
-    most = both - F.bit_count(F.col("bits_a").bitwiseXOR(F.col("bits_b")))  # twice the tokens that can be shared
-    later, sooner = F.greatest("first_a", "first_b"), F.least("first_a", "first_b")
-    pairs = near.join(one, "a").join(two, "b").where(100 * most >= rule.percent * (2 * both - most)).select(
-        later.doc_id.alias("doc_id"), later.line.alias("line"), sooner.doc_id.alias("by_doc"), sooner.line.alias("by_line")
-    )
-    order = Window.partitionBy("doc_id", "line").orderBy("by_doc", "by_line")
-    pairs = saved(pairs.withColumn("early", F.row_number().over(order) <= rule.tries), "lines")
+    rare = docs.mapInArrow(lambda b: prefixes(b, frequent, rule), PREFIXES)
+    near = saved(rare.repartition("token").sortWithinPartitions("token").mapInArrow(lambda b: candidates(b, rule), NEAR), "lines")
 
-    asked = pairs.select("doc_id", "line").union(pairs.select("by_doc", "by_line")).groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
+    pairs = near.where("by_doc is not null").select("doc_id", "line", "by_doc", "by_line").distinct()
+    places = near.select("doc_id", "line").union(pairs.select("by_doc", "by_line"))
+    asked = places.groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
     sets = docs.join(asked, "doc_id").select("doc_id", "text", "lines").mapInArrow(lambda b: tokens_of_lines(b, rule), "doc_id long, line int, tokens array<long>")
     sets = saved(sets, "lines")
     earlier = sets.select(F.col("doc_id").alias("by_doc"), F.col("line").alias("by_line"), F.col("tokens").alias("by_tokens"))
@@ -195,9 +227,20 @@ def repeated_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataFrame:
         hits = some.join(sets, ["doc_id", "line"]).join(earlier, ["by_doc", "by_line"]).where(100 * shared >= rule.percent * (both - shared))
         return saved(hits.select("doc_id", "line").distinct(), "lines")
 
-    found = matched(pairs.where("early"))
-    found = found.union(matched(pairs.where("not early").join(found, ["doc_id", "line"], "left_anti")))
-    copies = lines.join(firsts.where("times > 1"), "print").where(F.struct("doc_id", "line") != F.col("first")).select("doc_id", "line")
+    found = matched(pairs)
+    left = near.where("more").join(found, ["doc_id", "line"], "left_anti").drop("by_doc", "by_line", "more")
+    others = near.where("token is not null").select(
+        "token", F.col("doc_id").alias("by_doc"), F.col("line").alias("by_line"), F.col("bits").alias("by_bits"), F.col("size").alias("by_size")
+    )
+    sizes = F.col("size") + F.col("by_size")
+    most = sizes - F.bit_count(F.col("bits").bitwiseXOR(F.col("by_bits")))  # twice the tokens that can be shared
+    sooner = F.struct("by_doc", "by_line") < F.struct(F.col("doc_id").alias("by_doc"), F.col("line").alias("by_line"))
+    rest = left.join(others, "token").where(sooner & (100 * most >= rule.percent * (2 * sizes - most)))
+    found = found.union(matched(rest.select("doc_id", "line", "by_doc", "by_line").distinct()))
+
+    lines = listed.where("line is not null").drop("times")
+    firsts = lines.groupBy("print").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("times")).where("times > 1")
+    copies = lines.join(firsts, "print").where(F.struct("doc_id", "line") != F.col("first")).select("doc_id", "line")
     return copies.union(found).distinct()
 
 
