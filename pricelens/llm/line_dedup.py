@@ -131,8 +131,8 @@ def prefixes(batches: Iterator[pa.RecordBatch], frequent: np.ndarray, rule: Line
             if len(frequent):
                 hit = among(tokens, frequent[order])
                 common[hit] = len(frequent) - order[np.searchsorted(frequent[order], tokens[hit])]
-            ranked = np.lexsort((tokens, common, owner))
-            owner, tokens = owner[ranked], tokens[ranked]
+            # a line's tokens come in order of their hashes, which decides between equally rare ones
+            tokens = tokens[np.argsort(owner * (len(frequent) + 1) + common, kind="stable")]
             size = np.bincount(owner, minlength=n)
             place = np.arange(len(owner)) - (np.cumsum(size) - size)[owner]
             size = size[owner]

@@ -113,6 +113,20 @@ def windows(words: np.ndarray, texts: np.ndarray, size: int) -> tuple[np.ndarray
     return mixed(value), at
 
 
+def ordered(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Indices that sort by group, then by value; equal rows come in any order.
+
+    One sort by the group and the upper 40 bits of the value is enough unless two values differ below them only.
+    """
+    if len(groups) and groups.max() < 1 << 24:
+        key = groups.astype(np.uint64) << np.uint64(40) | values >> np.uint64(24)
+        order = np.argsort(key)
+        key, kept = key[order], values[order]
+        if not ((key[1:] == key[:-1]) & (kept[1:] != kept[:-1])).any():
+            return order
+    return np.lexsort((values, groups))
+
+
 def shingles(words: np.ndarray, texts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingles of each text as (text index, hash), ordered by text and hash.
 
@@ -130,7 +144,7 @@ def shingles(words: np.ndarray, texts: np.ndarray, size: int) -> tuple[np.ndarra
             has = counts > k
             short[has] = short[has] * STEP + words[begins[has] + k]
         value, owner = np.concatenate([value, mixed(short)]), np.concatenate([owner, texts[begins]])
-    order = np.lexsort((value, owner))
+    order = ordered(owner, value)
     value, owner = value[order], owner[order]
     new = np.ones(len(value), bool)
     new[1:] = (value[1:] != value[:-1]) | (owner[1:] != owner[:-1])
