@@ -73,7 +73,8 @@ def bits_of(owner: np.ndarray, tokens: np.ndarray, n: int) -> np.ndarray:
 
 LINES = "doc_id long, line int, print long, times int"
 PREFIXES = "token long, print long, bits long, doc_id long, line int, size int, place int"
-NEAR = "doc_id long, line int, by_doc long, by_line int, token long, bits long, size int, more boolean"
+NEAR = "doc_id long, line int, by_doc long, by_line int, token long, size int, more boolean"
+SETS = "doc_id long, line int, tokens array<long>, marks array<long>"
 
 
 def named(schema: str, *columns: np.ndarray | pa.Array) -> pa.RecordBatch:
@@ -180,16 +181,16 @@ def candidates(batches: Iterator[pa.RecordBatch], rule: LineRule) -> Iterator[pa
             own = own[~enough]
         if found:
             x, y = (np.concatenate(side) for side in zip(*found))
-            none = [pa.nulls(len(x), kind) for kind in (pa.int64(), pa.int64(), pa.int32(), pa.bool_())]
+            none = [pa.nulls(len(x), kind) for kind in (pa.int64(), pa.int32(), pa.bool_())]
             yield named(NEAR, docs[x], line[x], docs[y], line[y], *none)
         if more.any():
             listed = np.isin(group, group[more])
             none = [pa.nulls(int(listed.sum()), kind) for kind in (pa.int64(), pa.int32())]
-            yield named(NEAR, docs[listed], line[listed], *none, token[listed], bits[listed], size[listed].astype(np.int32), more[listed])
+            yield named(NEAR, docs[listed], line[listed], *none, token[listed], size[listed].astype(np.int32), more[listed])
 
 
 def tokens_of_lines(batches: Iterator[pa.RecordBatch], rule: LineRule) -> Iterator[pa.RecordBatch]:
-    """(doc_id, line, tokens) of the lines that (doc_id, text, lines) batches ask for."""
+    """SETS rows of the lines that (doc_id, text, lines) batches ask for; ``marks`` are 256 parities of the tokens."""
     for batch in batches:
         ids, asked = batch.column(0).to_numpy(), batch.column(2)
         for rows, text, number, owner, tokens in line_tokens(batch.column(1), rule.size):
@@ -199,9 +200,12 @@ def tokens_of_lines(batches: Iterator[pa.RecordBatch], rule: LineRule) -> Iterat
             pick = among(key(text, number), wanted)
             cut = np.searchsorted(owner, np.arange(len(text) + 1))
             values = [tokens[cut[k] : cut[k + 1]].view(np.int64) for k in np.flatnonzero(pick)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids[rows][text[pick]]), pa.array(number[pick].astype(np.int32)), pa.array(values, pa.list_(pa.int64()))], names=["doc_id", "line", "tokens"]
-            )
+            marks = np.zeros((len(text), 4), np.uint64)
+            mine = pick[owner]
+            own = tokens[mine]
+            np.bitwise_xor.at(marks, (owner[mine], (own >> np.uint64(6) & np.uint64(3)).astype(np.int64)), np.uint64(1) << (own & np.uint64(63)))
+            marks = pa.array(list(marks[pick].view(np.int64)), pa.list_(pa.int64()))
+            yield named(SETS, ids[rows][text[pick]], number[pick].astype(np.int32), pa.array(values, pa.list_(pa.int64())), marks)
 
 
 def repeated_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataFrame:
@@ -218,8 +222,10 @@ def repeated_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataFrame:
     pairs = near.where("by_doc is not null").select("doc_id", "line", "by_doc", "by_line").distinct()
     places = near.select("doc_id", "line").union(pairs.select("by_doc", "by_line"))
     asked = places.groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
-    sets = docs.join(asked, "doc_id").select("doc_id", "text", "lines").mapInArrow(lambda b: tokens_of_lines(b, rule), "doc_id long, line int, tokens array<long>")
+    sets = docs.join(asked, "doc_id").select("doc_id", "text", "lines").mapInArrow(lambda b: tokens_of_lines(b, rule), SETS)
     sets = saved(sets, "lines")
+    marks = sets.select("doc_id", "line", *(F.col("marks")[k].alias(f"marks_{k}") for k in range(4)))
+    sets = sets.drop("marks")
     earlier = sets.select(F.col("doc_id").alias("by_doc"), F.col("line").alias("by_line"), F.col("tokens").alias("by_tokens"))
     shared, both = F.size(F.array_intersect("tokens", "by_tokens")), F.size("tokens") + F.size("by_tokens")
 
@@ -228,15 +234,16 @@ def repeated_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataFrame:
         return saved(hits.select("doc_id", "line").distinct(), "lines")
 
     found = matched(pairs)
-    left = near.where("more").join(found, ["doc_id", "line"], "left_anti").drop("by_doc", "by_line", "more")
-    others = near.where("token is not null").select(
-        "token", F.col("doc_id").alias("by_doc"), F.col("line").alias("by_line"), F.col("bits").alias("by_bits"), F.col("size").alias("by_size")
-    )
+    left = near.where("more").join(found, ["doc_id", "line"], "left_anti").select("token", "doc_id", "line", "size").join(marks, ["doc_id", "line"])
+    left = saved(left, "lines")
+    others = near.where("token is not null").join(left.select("token").distinct(), "token", "left_semi").join(marks, ["doc_id", "line"])
+    others = others.select("token", *(F.col(c).alias(f"by_{c}") for c in ("doc_id", "line", "size", *marks.columns[2:])))
     sizes = F.col("size") + F.col("by_size")
-    most = sizes - F.bit_count(F.col("bits").bitwiseXOR(F.col("by_bits")))  # twice the tokens that can be shared
-    sooner = F.struct("by_doc", "by_line") < F.struct(F.col("doc_id").alias("by_doc"), F.col("line").alias("by_line"))
-    rest = left.join(others, "token").where(sooner & (100 * most >= rule.percent * (2 * sizes - most)))
-    found = found.union(matched(rest.select("doc_id", "line", "by_doc", "by_line").distinct()))
+    most = sizes - sum(F.bit_count(F.col(f"marks_{k}").bitwiseXOR(F.col(f"by_marks_{k}"))) for k in range(4))  # twice the tokens that can be shared
+    sooner = F.expr("by_doc_id < doc_id or by_doc_id = doc_id and by_line < line")
+    rest = left.join(others, "token").where(sooner & (100 * most >= rule.percent * (2 * sizes - most))).withColumnRenamed("by_doc_id", "by_doc")
+    rest = rest.select("doc_id", "line", "by_doc", "by_line").distinct()
+    found = found.union(matched(rest))
 
     lines = listed.where("line is not null").drop("times")
     firsts = lines.groupBy("print").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("times")).where("times > 1")
