@@ -1,6 +1,6 @@
 """Removes lines that repeat an earlier line of the corpus, exactly or nearly.
 
-A line's tokens are its five-word shingles. A line goes if an earlier one (of a smaller
+A line's tokens are its five-word shingles; a line with fewer words is one token. A line goes if an earlier one (of a smaller
 ``doc_id``, or higher up in the document) shares tokens with it to a Jaccard similarity of
 0.75 or more. The join is exact. Tokens are put in order of rarity, the corpus's frequent
 ones last. Two lines that are similar enough share a token among the first quarter of
@@ -9,8 +9,9 @@ shared token, or the parities of all tokens leave too few tokens to share. The r
 on the lines themselves: each line against a few candidates for each token first, and against
 all others if none of these matches. So a group of near copies gives few pairs a line.
 
-Lines with fewer than five words say too little to be called copies and always stay, as do
-empty ones. A null text has no lines and stays null. A repeated document loses its lines.
+So lines of one token, such as titles or sentences written without spaces, go if they repeat
+exactly, but for white space and the case of A-Z. Lines without words stay. A null text has no
+lines and stays null. A repeated document loses all its words.
 """
 
 from __future__ import annotations
@@ -42,8 +43,8 @@ class LineRule:
     tries: int = 4
 
 
-def line_tokens(column: pa.Array, size: int) -> Iterator[tuple]:
-    """For slices of texts: rows, text index and number of each line of at least ``size`` words; line index and hash of each token."""
+def line_tokens(column: pa.Array, size: int, least: int = 1) -> Iterator[tuple]:
+    """For slices of texts: rows, text index and number of each line of at least ``least`` tokens; line index and hash of each token."""
     words, lines = Splitter(fold_case=True), Splitter(b"\n")
     for rows, data, offsets in text_slices(column):
         newline = np.flatnonzero(data == 10) + 1
@@ -54,7 +55,7 @@ def line_tokens(column: pa.Array, size: int) -> Iterator[tuple]:
         starts, _, _ = words.spans(data, np.append(begins, len(data)))
         of = np.searchsorted(begins, starts, side="right") - 1
         owner, token = shingles(words.hashes(data, starts), of, size)
-        enough = np.bincount(of, minlength=len(begins)) >= size
+        enough = np.bincount(owner, minlength=len(begins)) >= least
         keep = enough[owner]
         place = np.cumsum(enough) - 1
         yield rows, text[enough], number[enough], place[owner[keep]], token[keep]
@@ -83,16 +84,16 @@ def named(schema: str, *columns: np.ndarray | pa.Array) -> pa.RecordBatch:
 
 
 def list_lines(batches: Iterator[pa.RecordBatch], rule: LineRule) -> Iterator[pa.RecordBatch]:
-    """LINES rows of every line that can be a copy.
+    """LINES rows of every line with words.
 
-    Rows without a line give a token that occurs in several lines of a slice (``print``) and how often (``times``).
+    Rows without a line give a token that occurs in several longer lines of a slice (``print``) and how often (``times``).
     """
     for batch in batches:
         ids = batch.column(0).to_numpy()
         for rows, text, number, owner, tokens in line_tokens(batch.column(1), rule.size):
             n = len(text)
             yield named(LINES, ids[rows][text], number.astype(np.int32), prints_of(owner, tokens, n).view(np.int64), pa.nulls(n, pa.int32()))
-            value, times = np.unique(tokens, return_counts=True)
+            value, times = np.unique(tokens[np.bincount(owner, minlength=n)[owner] > 1], return_counts=True)
             value, times = value[times > 3].view(np.int64), times[times > 3].astype(np.int32)
             yield named(LINES, pa.nulls(len(value), pa.int64()), pa.nulls(len(value), pa.int32()), value, times)
 
@@ -118,12 +119,15 @@ class Earliest:
 
 
 def prefixes(batches: Iterator[pa.RecordBatch], frequent: np.ndarray, rule: LineRule) -> Iterator[pa.RecordBatch]:
-    """PREFIXES rows of the rarest tokens of each line; a task lists equal lines once, or again if it meets an earlier one."""
+    """PREFIXES rows of the rarest tokens of each line; a task lists equal lines once, or again if it meets an earlier one.
+
+    Lines of one token are left out: only equal lines are similar enough to them, and these are found by their fingerprints.
+    """
     seen = Earliest()
     order = np.argsort(frequent)
     for batch in batches:
         ids = batch.column(0).to_numpy()
-        for rows, text, number, owner, tokens in line_tokens(batch.column(1), rule.size):
+        for rows, text, number, owner, tokens in line_tokens(batch.column(1), rule.size, 2):
             n, docs = len(text), ids[rows][text]
             prints, bits = prints_of(owner, tokens, n), bits_of(owner, tokens, n)
             mine = seen.add(prints, docs)[owner]
@@ -193,7 +197,7 @@ def tokens_of_lines(batches: Iterator[pa.RecordBatch], rule: LineRule) -> Iterat
     """SETS rows of the lines that (doc_id, text, lines) batches ask for; ``marks`` are 256 parities of the tokens."""
     for batch in batches:
         ids, asked = batch.column(0).to_numpy(), batch.column(2)
-        for rows, text, number, owner, tokens in line_tokens(batch.column(1), rule.size):
+        for rows, text, number, owner, tokens in line_tokens(batch.column(1), rule.size, 2):
             lists = asked[rows]
             key = lambda t, n: t.astype(np.uint64) << np.uint64(32) | n.astype(np.uint64)
             wanted = np.sort(key(np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy()), lists.flatten().to_numpy()))

@@ -44,17 +44,18 @@ def test_near_copies(spark):
 
 
 def test_repeated_lines(spark):
+    texts = documents() | {60: "A Title\n日本語の行です\nfive words are one token\n\n}", 61: "a  title\nA\n\n日本語の行です\nFive words are one token\n}\n}"}
     seen, want = [], set()
-    for i, text in sorted(documents().items()):
+    for i, text in sorted(texts.items()):
         for n, line in enumerate((text or "").split("\n")):
-            if len(line.split()) >= 5:
-                own = shingle_set(line)
+            if own := shingle_set(line):
                 if any(alike(own, other) for other in seen):
                     want.add((i, n))
                 seen.append(own)
-    assert {tuple(r) for r in repeated_lines(frame(spark)).collect()} == want
-    left = {r.doc_id: r.text for r in without_repeated_lines(frame(spark)).collect()}
-    for i, text in documents().items():
+    assert {(61, 0), (61, 3), (61, 4), (61, 5), (61, 6)} <= want
+    assert {tuple(r) for r in repeated_lines(frame(spark, texts)).collect()} == want
+    left = {r.doc_id: r.text for r in without_repeated_lines(frame(spark, texts)).collect()}
+    for i, text in texts.items():
         assert left[i] == (None if text is None else "\n".join(x for n, x in enumerate(text.split("\n")) if (i, n) not in want))
     assert repeated_lines(frame(spark, {})).count() == 0
 
