@@ -1,13 +1,15 @@
 r"""Finds personal data, and the terms that would give it away once it is taken out.
 
 Addresses, phone and card numbers are found by their form. Each found value is a protected
-entity. How strongly a term reveals one is estimated from the corpus: with n(t, e) the
-contexts of entity e that hold term t, n(t) the documents with the term and N all documents,
+entity. How strongly a term reveals one is estimated from the corpus. What lies around entity
+e counts by its differing contexts, all else by differing texts: with n(e) the contexts of e,
+n(t, e) those that hold term t, n(t) these and the texts that hold t elsewhere only, and N the
+contexts of e and the texts without e,
 
-    disclosure = 1 + log(n(t, e) / max(n(t), n(t, e))) / log(N / n(e))
+    disclosure = 1 + log(n(t, e) / n(t)) / log(N / n(e))
 
 is 1 for a term that occurs with the entity only and falls to 0 for one that occurs with it
-by chance. Equal contexts count once, so copies of a text are no evidence. In documents
+by chance. Copies of a text or of a context change none of these counts. In documents
 that mention the entity, terms from the lower threshold on are generalised, and those from
 the upper one on are removed.
 
@@ -97,23 +99,31 @@ def marked(spans: dict[str, Column]) -> Column:
 
 def disclosing_terms(docs: DataFrame, found: DataFrame, rule: Disclosure) -> DataFrame:
     """(doc_id, terms) of the documents that mention an entity: each term with its disclosure."""
-    near = F.lower(F.substring(F.col("text"), F.greatest(F.col("span.start") + 1 - rule.reach, F.lit(1)), F.col("span.end") - F.col("span.start") + 2 * rule.reach))
+    # one character more on either side tells whether a word is cut there; such words are left out
+    begin, size = F.col("span.start") + 1 - rule.reach, F.col("span.end") - F.col("span.start") + 2 * rule.reach + 2
+    near = F.substring(F.concat(F.lit(" "), "text", F.lit(" ")), F.greatest(begin, F.lit(1)), size + F.least(begin - 1, F.lit(0)))
+    near = F.lower(F.regexp_replace(near, r"^\p{L}++|(?<!\p{L})\p{L}++$", ""))
     mentions = (
         docs.join(found.where(F.size("spans") > 0), "doc_id").select("doc_id", "text", F.explode("spans").alias("span"))
         .select("doc_id", F.lower("span.value").alias("entity"), F.regexp_replace(near, r"[^\s\p{L}]++\S*+", " ").alias("context"))
     )
-    contexts = mentions.select("entity", "context").distinct()
-    entities = contexts.groupBy("entity").agg(F.count("*").alias("n_entity")).where(F.col("n_entity") >= rule.support)
+    mentions = saved(mentions, "disclosure")
+    firsts = saved(docs.groupBy(F.md5("text").alias("print")).agg(F.min("doc_id").alias("doc_id")).select("doc_id"), "disclosure")
+    differing = mentions.join(firsts, "doc_id", "left_semi")
+    entities = differing.groupBy("entity").agg(F.count_distinct("context").alias("n_entity"), F.count_distinct("doc_id").alias("texts_entity"))
+    entities = saved(entities.where(F.col("n_entity") >= rule.support), "disclosure")
+    terms = F.explode(F.array_distinct(F.regexp_extract_all("context", F.lit(TERM), F.lit(0))))
     pairs = (
-        contexts.join(entities, "entity")
-        .select("entity", "n_entity", F.explode(F.array_distinct(F.regexp_extract_all("context", F.lit(TERM), F.lit(0)))).alias("term"))
-        .groupBy("entity", "n_entity", "term").agg(F.count("*").alias("n_both")).where(F.col("n_both") >= rule.support)
+        differing.join(entities, "entity").select("entity", "doc_id", F.xxhash64("context").alias("context"), terms.alias("term"))
+        .groupBy("entity", "term").agg(F.count_distinct("context").alias("n_both"), F.count_distinct("doc_id").alias("texts_both"))
+        .where(F.col("n_both") >= rule.support).join(entities, "entity")
     )
     pairs = saved(pairs, "disclosure")
-    words = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"))
-    spread = words.join(pairs.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.count("*").alias("n_term"))
-    chance = F.log(F.greatest(F.lit(docs.count()) / F.col("n_entity"), F.lit(2.0)))
-    told = 1 + F.log(F.col("n_both") / F.greatest("n_term", "n_both")) / chance
+    words = docs.join(firsts, "doc_id", "left_semi").select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"))
+    spread = words.groupBy("term").agg(F.count("*").alias("texts_term"))
+    n_term = F.col("texts_term") - F.col("texts_both") + F.col("n_both")
+    n_all = F.lit(firsts.count()) - F.col("texts_entity") + F.col("n_entity")
+    told = 1 + F.log(F.col("n_both") / n_term) / F.log(F.greatest(n_all / F.col("n_entity"), F.lit(2.0)))
     strong = pairs.join(spread, "term").select("entity", "term", told.alias("told")).where(F.col("told") >= rule.generalise)
     return (
         mentions.select("doc_id", "entity").distinct().join(strong, "entity")

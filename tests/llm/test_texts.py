@@ -91,6 +91,17 @@ def test_personal_data(spark):
     assert got[6] == "removed:6:15,email:27:36" and got[20] == ""
 
 
+def test_copies_hide_no_disclosing_term(spark):
+    # made-up addresses and names; one text is copied whole, one context into differing texts
+    texts = [f"{w} Zanthorpe wrote from zed@x.org about {w}s" for w in ("alpha", "beta", "gamma")]
+    far = " and so on" * 12
+    texts += texts[:1] * 60 + [f"{'q' * k} {far} so Quillon wrote from qui@y.org about it {far}" for k in range(60)]
+    texts += [f"{w} Quillon wrote from qui@y.org about {w}s" for w in ("alpha", "beta")] + ["plain words wrote from about things"] * 30
+    found = privacy.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    told = {r.doc_id: {texts[r.doc_id][s.start : s.end] for s in r.spans if s.kind == privacy.KINDS.index("removed")} for r in found.collect()}
+    assert all("Zanthorpe" in told[k] for k in range(63)) and all("Quillon" in told[k] for k in range(63, 125)) and not told[125]
+
+
 def test_neighbours_reach_nine_tenths(spark):
     vectors = np.random.default_rng(3).standard_normal((3000, 16)) + 2 * np.random.default_rng(4).standard_normal((8, 16))[np.arange(3000) % 8]
     rows = [(k, v.tolist()) for k, v in enumerate(vectors)] + [(5000, None), (5020, [0.0] * 16), (5040, [float("nan")] * 16)]
