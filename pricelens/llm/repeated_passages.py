@@ -11,7 +11,9 @@ To start with fewer suffixes than bytes, each window is filed under its anchor:
 2. The second digit is all that lies around an anchor within reach of its windows. Where
    that repeats an earlier occurrence, all the windows do.
 3. What is left are anchors with differing surroundings, at the edges of passages. The last
-   digits of their windows are compared one by one.
+   digits of their windows are compared one by one. An anchor with few surroundings is
+   compared in one piece. Where a passage stands in very many documents, each window is a row
+   of its own, and the first place of each is found by partial minima.
 
 A window is removed if an equal one starts earlier: in a document with a smaller ``doc_id``,
 or before it in the same one. Windows lie inside one text, of whole UTF-8 bytes; a null text
@@ -159,22 +161,36 @@ def cut_surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                 )
 
 
+def window_keys(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    """Hashes of the windows around each of the (mark, doc_id, at, signs) rows, by where they begin; 0 where none is filed under the anchor."""
+    near = np.frombuffer(b"".join(rows["signs"].to_pylist()), "<u2").reshape(-1, REACH + DEPTH)
+    hashes = run_hashes(near, 64)
+    last = REACH + 1
+    windows = joined(hashes[64][:, :last], hashes[32][:, 64 : 64 + last], hashes[4][:, 96 : 96 + last])
+    windows ^= mixed(rows["mark"].to_numpy().view(np.uint64))[:, None]
+    inside = sliding(near.T, DEPTH, np.minimum).T > 0
+    # a window that holds its anchor several times is filed under the first one
+    same = hashes[ANCHOR][:, :REACH] == hashes[ANCHOR][:, REACH : REACH + 1]
+    inside &= np.arange(last) >= np.where(same.any(1), REACH - same[:, ::-1].argmax(1), 0)[:, None]
+    return np.where(inside, windows, np.uint64(0))
+
+
+def list_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(window, doc_id, begin) of every window around the anchors."""
+    for batch in batches:
+        if len(batch):
+            keys = window_keys(batch)
+            row, place = np.nonzero(keys)
+            begin = batch["at"].to_numpy()[row] - REACH + place
+            columns = (keys[row, place].view(np.int64), batch["doc_id"].to_numpy()[row], begin.astype(np.int32))
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["window", "doc_id", "begin"])
+
+
 def compare_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(doc_id, begin, end) of what the repeated windows around each anchor cover; all of them overlap there."""
     for rows, _ in whole_groups(batches, ["mark"]):
-        mark, ids, at = (rows[c].to_numpy() for c in ("mark", "doc_id", "at"))
-        keys = np.empty((len(mark), REACH + 1), np.uint64)
-        for part in range(0, len(mark), 10_000):
-            near = np.frombuffer(b"".join(rows["signs"][part : part + 10_000].to_pylist()), "<u2").reshape(-1, REACH + DEPTH)
-            hashes = run_hashes(near, 64)
-            last = REACH + 1
-            windows = joined(hashes[64][:, :last], hashes[32][:, 64 : 64 + last], hashes[4][:, 96 : 96 + last])
-            windows ^= mixed(mark[part : part + 10_000].view(np.uint64))[:, None]
-            inside = sliding(near.T, DEPTH, np.minimum).T > 0
-            # a window that holds its anchor several times is filed under the first one
-            same = hashes[ANCHOR][:, :REACH] == hashes[ANCHOR][:, REACH : REACH + 1]
-            inside &= np.arange(last) >= np.where(same.any(1), REACH - same[:, ::-1].argmax(1), 0)[:, None]
-            keys[part : part + 10_000] = np.where(inside, windows, np.uint64(0))
+        ids, at = rows["doc_id"].to_numpy(), rows["at"].to_numpy()
+        keys = np.concatenate([window_keys(rows[part : part + 10_000]) for part in range(0, len(at), 10_000)])
         repeats = keys.ravel() != 0
         repeats[np.unique(keys, return_index=True)[1]] = False
         repeats = repeats.reshape(keys.shape)
@@ -184,17 +200,35 @@ def compare_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.RecordBatch.from_arrays([pa.array(c[some].astype(t)) for c, t in ((ids, np.int64), (begin, np.int32), (end, np.int32))], names=["doc_id", "begin", "end"])
 
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
-    """(doc_id, begin, end) of repeated bytes, the end exclusive; spans of a document can overlap and reach over its end."""
+def later_windows(near: DataFrame) -> DataFrame:
+    """(doc_id, begin, end) of the windows around (mark, doc_id, at, signs) rows that repeat earlier ones; no anchor's rows need to meet."""
+    windows = saved(near.mapInArrow(list_windows, "window long, doc_id long, begin int"), "passages")
+    place = F.struct("doc_id", "begin")
+    firsts = windows.groupBy("window").agg(F.min(place).alias("first"), F.count("*").alias("times")).where("times > 1").drop("times")
+    later = windows.join(saved(firsts, "passages"), "window").where(place != F.col("first"))
+    return later.select("doc_id", "begin", (F.col("begin") + DEPTH).alias("end"))
+
+
+def repeated_spans(docs: DataFrame, together: int = 4096) -> DataFrame:
+    """(doc_id, begin, end) of repeated bytes, the end exclusive; spans of a document can overlap and reach over its end.
+
+    ``together``: up to how many differing surroundings of an anchor are compared in one piece.
+    """
     ship_package(docs.sparkSession)
     anchors = docs.mapInArrow(find_anchors, "mark long, around long, doc_id long, at int")
     sorted_ = anchors.repartition("mark").sortWithinPartitions("mark", "around", "doc_id", "at")
     found = saved(sorted_.mapInArrow(repeated_anchors, "mark long, doc_id long, at int, whole boolean"), "passages")
-    edges = found.where("not whole").groupBy("doc_id").agg(F.collect_list(F.struct("at", "mark")).alias("anchors"))
-    near = docs.join(edges, "doc_id").select("doc_id", "text", "anchors").mapInArrow(cut_surroundings, "mark long, doc_id long, at int, signs binary")
-    near = near.repartition("mark").sortWithinPartitions("mark", "doc_id", "at")
+    edges = found.where("not whole").select("mark", "doc_id", "at")
+    crowded = saved(edges.groupBy("mark").agg(F.count("*").alias("times")).where(F.col("times") > together).select("mark"), "passages")
+
+    def surroundings(some: DataFrame) -> DataFrame:
+        lists = some.groupBy("doc_id").agg(F.collect_list(F.struct("at", "mark")).alias("anchors"))
+        return docs.join(lists, "doc_id").select("doc_id", "text", "anchors").mapInArrow(cut_surroundings, "mark long, doc_id long, at int, signs binary")
+
+    near = surroundings(edges.join(crowded, "mark", "left_anti")).repartition("mark").sortWithinPartitions("mark", "doc_id", "at")
     whole = found.where("whole").select("doc_id", (F.col("at") - REACH).alias("begin"), (F.col("at") + DEPTH).alias("end"))
-    return whole.union(near.mapInArrow(compare_windows, "doc_id long, begin int, end int"))
+    spans = whole.union(near.mapInArrow(compare_windows, "doc_id long, begin int, end int"))
+    return spans if crowded.isEmpty() else spans.union(later_windows(surroundings(edges.join(crowded, "mark", "left_semi"))))
 
 
 def cut_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -221,10 +255,10 @@ def cut_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def remove_repeated_passages(docs: DataFrame) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, together: int = 4096) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept_sha256, kept): what is left of every document."""
     docs = docs.select("doc_id", "text")
-    spans = repeated_spans(docs).groupBy("doc_id").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
+    spans = repeated_spans(docs, together).groupBy("doc_id").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
     rows = docs.join(spans, "doc_id", "left").select("doc_id", "text", "spans")
     return rows.mapInArrow(cut_spans, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
 

@@ -61,7 +61,8 @@ def test_repeated_lines(spark):
 
 
 def test_repeated_passages(spark):
-    texts = documents() | {50: "ab" * 200, 51: "q" + "ab" * 90, 52: (documents()[5] or "")[30:160] + "!"}
+    texts = documents() | {70 + k: f"{k} " * 40 + documents()[5][:300] + f" {k}" * 40 for k in range(8)}
+    texts |= {50: "ab" * 200, 51: "q" + "ab" * 90, 52: (documents()[5] or "")[30:160] + "!"}
     seen, want = set(), {}
     for i, text in sorted(texts.items()):
         data = (text or "").encode()
@@ -72,6 +73,7 @@ def test_repeated_passages(spark):
             seen.add(data[k : k + 100])
         kept = bytes(b for b, g in zip(data, gone) if not g)
         want[i] = (len(data), sum(gone), len(re.findall(b"\1+", gone)), hashlib.sha256(kept).hexdigest(), kept)
-    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256, bytes(r.kept)) for r in remove_repeated_passages(frame(spark, texts)).collect()}
-    assert got == want
+    for together in (4096, 2):  # with 2, most anchors have too many surroundings for one piece
+        rows = remove_repeated_passages(frame(spark, texts), together).collect()
+        assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256, bytes(r.kept)) for r in rows} == want
     assert remove_repeated_passages(frame(spark, {})).count() == 0
