@@ -4,6 +4,7 @@ The neighbour graph of a bounded sample is cut into equal parts with few edges b
 them. A small classifier learns in which parts the neighbours of a vector lie. Every
 vector is stored in its likeliest part; a query searches the few parts that the classifier
 finds most probable and ranks their vectors by exact inner products in double precision.
+Where these parts hold too few vectors, it searches the next likeliest ones as well.
 
 Parts are searched in cells of bounded size, so a part that holds a third of all vectors
 becomes many tasks. Vectors that are null, zero, of another length than most, or hold null
@@ -159,7 +160,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, search: Search = Se
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = router.likeliest(matrix(batch["embedding"]), search.probes) if len(batch) else np.zeros((0, 0))
+            parts = router.likeliest(matrix(batch["embedding"]), search.parts) if len(batch) else np.zeros((0, 0))
             yield batch.append_column("parts", pa.array(parts.tolist(), pa.list_(pa.int32())))
 
     routed = fine.select("vec_id", "embedding", is_query.alias("asks")).mapInArrow(
@@ -167,8 +168,12 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, search: Search = Se
     )
     routed = saved(routed, "neighbours")
     stored = routed.withColumn("part", F.col("parts")[0])
-    queries = routed.where("asks").withColumn("part", F.explode("parts"))
     held = {r.part: r["count"] for r in stored.groupBy("part").count().collect()}
+    sizes = F.array(*(F.lit(held.get(p, 0)) for p in range(search.parts)))
+    # a query is stored in its likeliest part itself
+    others_before = lambda k: F.aggregate(F.slice("parts", F.lit(1), k), F.lit(-1).cast("long"), lambda n, part: n + F.get(sizes, part))
+    searched = F.filter("parts", lambda part, k: (k < search.probes) | (others_before(k) < search.neighbours))
+    queries = routed.where("asks").withColumn("part", F.explode(searched))
     asked = {r.part: r["count"] for r in queries.groupBy("part").count().collect()}
     pieces = lambda counts: F.element_at(F.array(*(F.lit(-(-counts.get(p, 1) // search.cell)) for p in range(search.parts))), F.col("part") + 1)
     own = F.pmod(F.xxhash64("vec_id"), F.col("own")).cast("int")

@@ -114,3 +114,11 @@ def test_neighbours_reach_nine_tenths(spark):
         hits += len(set(np.argsort(-score)[:20]) & set(near.vec_id))
         assert np.allclose(near.sort_values("rank").score, -np.sort(-score[near.vec_id]))
     assert hits >= 0.9 * len(found)
+
+
+def test_small_tables_give_all_neighbours(spark):
+    vectors = np.random.default_rng(6).standard_normal((15, 8)).tolist()
+    table = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
+    for search in (Search(), Search(probes=1)):
+        found = {(r.query_id, r.vec_id) for r in nearest_neighbours(table, F.lit(True), search).collect()}
+        assert found == {(a, b) for a in range(15) for b in range(15) if a != b}
