@@ -7,8 +7,7 @@
   repeated.
 * ``merge_corrections`` keeps the current quotes table (latest batch per shop,
   item and month) by merging only the months new batches touch.
-* ``upsert_item_means`` and ``refresh_category_months`` recompute derived
-  tables for the touched months only.
+* ``refresh_category_months`` recomputes category prices for the touched months only.
 """
 
 from __future__ import annotations
@@ -23,6 +22,7 @@ from pricelens.functions import month_of, price_of, region_lenient, region_stric
 from pricelens.operators.corrections import FILE_LINE, current_quotes, dedupe_quotes, loaded_as_of
 from pricelens.operators.means import ITEM_KEYS, exact_mean
 from pricelens.plans import month_table as mt
+from pricelens.plans import running_means
 from pricelens.plans.category_flow import CATEGORY_PRICES_SCHEMA, category_prices
 from pricelens.plans.item_flow import item_price_changes
 from pricelens.session import run_folder
@@ -98,14 +98,11 @@ def loaded_batch_ids(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.schema(LEDGER_SCHEMA).parquet(ledger)
 
 
-def pending_batches(spark: SparkSession, quotes: DataFrame, table: str, limit: int | None = None) -> list[int]:
-    """Ids of batches not yet recorded, oldest first; at most ``limit`` of them when given."""
+def pending_batches(spark: SparkSession, quotes: DataFrame, table: str) -> list[tuple]:
+    """(batch_id, loaded_at) of the batches not yet recorded, oldest first."""
     batches = quotes.groupBy("batch_id").agg(F.max("loaded_at").alias("loaded_at"))
     todo = batches.join(loaded_batch_ids(spark, table).select("batch_id"), "batch_id", "left_anti")
-    ordered = todo.orderBy("loaded_at", "batch_id").select("batch_id")
-    if limit is not None:
-        ordered = ordered.limit(limit)
-    return [r[0] for r in ordered.collect()]
+    return [tuple(r) for r in todo.orderBy("loaded_at", "batch_id").collect()]
 
 
 def batch_rows(quotes: DataFrame, batch_ids: Sequence[int]) -> DataFrame:
@@ -131,14 +128,9 @@ def write_batches(quotes: DataFrame, table: str, batch_ids: Sequence[int]) -> No
     )
 
 
-def record_batches(spark: SparkSession, quotes: DataFrame, table: str, batch_ids: Sequence[int]) -> None:
-    """Append the batches to the table's ledger of loaded batches."""
-    entries = (
-        batch_rows(quotes, batch_ids)
-        .groupBy("batch_id")
-        .agg(F.max("loaded_at").alias("loaded_at"))
-        .withColumn("recorded_at", F.current_timestamp())
-    )
+def record_batches(spark: SparkSession, table: str, batches: Sequence[tuple]) -> None:
+    """Append (batch_id, loaded_at) of written batches to the table's ledger."""
+    entries = spark.createDataFrame(batches, "batch_id long, loaded_at timestamp").withColumn("recorded_at", F.current_timestamp())
     entries.coalesce(1).write.mode("append").parquet(f"{table}/{LEDGER}")
 
 
@@ -146,23 +138,20 @@ def load_batches(
     spark: SparkSession,
     quotes: DataFrame,
     table: str,
-    batches_per_commit: int = 64,
+    batches_per_commit: int = 1024,
     max_commits: int | None = None,
 ) -> int:
     """Land every batch not yet in the ledger, oldest first; returns the number of commits made.
 
-    Each commit fetches only the ids of its own batches. ``max_commits`` stops early
-    (as an interrupted run would); a later call resumes.
+    Pending batches are listed once. ``max_commits`` stops early (as an interrupted run
+    would); a later call resumes.
     """
-    commits = 0
-    while max_commits is None or commits < max_commits:
-        chunk = pending_batches(spark, quotes, table, batches_per_commit)
-        if not chunk:
-            break
-        write_batches(quotes, table, chunk)
-        record_batches(spark, quotes, table, chunk)
-        commits += 1
-    return commits
+    pending = pending_batches(spark, quotes, table)
+    chunks = [pending[k : k + batches_per_commit] for k in range(0, len(pending), batches_per_commit)][:max_commits]
+    for chunk in chunks:
+        write_batches(quotes, table, [batch for batch, _ in chunk])
+        record_batches(spark, table, chunk)
+    return len(chunks)
 
 
 def read_landed(spark: SparkSession, table: str) -> DataFrame:
@@ -234,29 +223,6 @@ def read_current(spark: SparkSession, table: str, months: list[str | None] | Non
     return stored.select(*CURRENT_COLUMNS)
 
 
-# Item means kept current per touched month.
-
-ITEM_MEANS_SCHEMA = T.StructType(
-    [
-        T.StructField("quote_date", T.DateType()),
-        T.StructField("item_id", T.StringType()),
-        T.StructField("region", T.StringType()),
-        T.StructField("price", T.DoubleType()),
-        T.StructField("quotes", T.LongType()),
-        T.StructField("last_loaded_at", T.TimestampType()),
-    ]
-)
-
-
-def upsert_item_means(
-    spark: SparkSession, current_table: str, means_table: str, months: list[str | None] | None
-) -> None:
-    """Recompute item means of the touched months from the current quotes and replace them."""
-    current = read_current(spark, current_table, months)
-    means = means_from_current(current)
-    mt.replace_months(spark, means_table, means.withColumn(mt.MONTH_KEY, mt.month_key("quote_date")), months)
-
-
 def means_from_current(current: DataFrame) -> DataFrame:
     """Lenient item means with the number of prices and the latest load time per key."""
     parsed = current.select(
@@ -273,35 +239,6 @@ def means_from_current(current: DataFrame) -> DataFrame:
     )
 
 
-def apply_batches_to_means(
-    spark: SparkSession,
-    quotes: DataFrame,
-    current_table: str,
-    means_table: str,
-    batches_per_commit: int = 64,
-    max_commits: int | None = None,
-) -> int:
-    """Apply pending batches, oldest first: merge corrections, then refresh the touched months.
-
-    Progress is the ledger kept beside the current table; a batch is recorded only
-    after both tables are written, and re-applying a batch changes nothing.
-    """
-    commits = 0
-    while max_commits is None or commits < max_commits:
-        chunk = pending_batches(spark, quotes, current_table, batches_per_commit)
-        if not chunk:
-            break
-        months = merge_corrections(spark, batch_rows(quotes, chunk), current_table)
-        upsert_item_means(spark, current_table, means_table, months)
-        record_batches(spark, quotes, current_table, chunk)
-        commits += 1
-    return commits
-
-
-def read_item_means(spark: SparkSession, means_table: str) -> DataFrame:
-    return mt.read_month_table(spark, means_table, ITEM_MEANS_SCHEMA).drop(mt.MONTH_KEY)
-
-
 # Category prices refreshed for touched months.
 
 
@@ -381,9 +318,10 @@ def run_load_quote_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_upsert_item_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Item means over current quotes, every landed batch applied to their running sums."""
     folder = run_folder(spark, "item_means")
-    apply_batches_to_means(spark, read_quotes(spark, data_dir), f"{folder}/current", f"{folder}/means")
-    return read_item_means(spark, f"{folder}/means")
+    running_means.apply_pending(read_quotes(spark, data_dir), folder)
+    return running_means.current_means(spark, folder)
 
 
 # Watermark used by the registered refresh: rows landed after it are treated as new.

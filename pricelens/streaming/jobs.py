@@ -2,17 +2,15 @@
 
 Quote rows (or stored upload files) arrive as files in a landing folder and
 are read with Structured Streaming. Each micro-batch is applied with
-``foreachBatch`` as an idempotent merge into month-partitioned tables:
+``foreachBatch``:
 
-* a *lines* table keeps one copy of every landed file line (set semantics),
-  so a batch delivered twice, or replayed after a restart, adds nothing;
-* derived tables (item means, category prices, item changes) are recomputed
-  for the months a micro-batch touches, from the lines table, and only those
-  month folders are rewritten.
-
-The lines table is partitioned by (month, batch): a file line belongs to one
-batch, so a micro-batch reads and rewrites only the folders of its own
-batches, never a whole month of earlier lines.
+* a *lines* table keeps one copy of every landed file line, in one folder per
+  batch, so a batch delivered twice, or replayed after a restart, adds nothing,
+  and only the folders of its own batches are read to find that out;
+* item means and category prices are running sums: the new lines' sums are
+  appended, and no earlier line is read or rewritten;
+* item price changes keep the months of every series as Spark's keyed state, so
+  a late month changes its own row and the next one.
 
 The stream's checkpoint records which files each micro-batch held, and a
 replayed micro-batch re-applies the same idempotent merges, so the written
@@ -22,22 +20,28 @@ order in which batches arrive.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import io
+from collections.abc import Callable, Iterator
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from pricelens.functions import month_of
-from pricelens.operators.changes import with_previous_price
-from pricelens.operators.classification import item_codes, item_products
+from pricelens.operators.classification import item_codes, item_products, label_categories
 from pricelens.operators.corrections import FILE_LINE
 from pricelens.operators.joins import broadcast_if_small
-from pricelens.operators.means import item_means_lenient, item_means_strict
+from pricelens.operators.means import ITEM_KEYS, parse_lenient, parse_strict
 from pricelens.plans import loading
 from pricelens.plans import month_table as mt
-from pricelens.plans.category_flow import CATEGORY_PRICES_SCHEMA, category_prices
+from pricelens.plans.category_flow import CATEGORY_KEYS
 from pricelens.plans.quality import RULES, late_rows, rule_flags
+from pricelens.plans.running_means import ITEM_SUMS
+from pricelens.plans.running_sums import RunningSums, read_numbers
+from pricelens.session import ship_package
 from pricelens.sources.tables import QUOTE_FILES_SCHEMA, QUOTE_SCHEMA
 from pricelens.sources.upload_files import TYPED_COLUMNS, folder_month, parse_quote_files
 
@@ -60,6 +64,7 @@ def run_until_caught_up(stream: DataFrame, checkpoint: str, handler: Handler) ->
     """Process everything available now in micro-batches, then stop; resumes from ``checkpoint``."""
     query = (
         stream.writeStream.foreachBatch(handler)
+        .outputMode("update")
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -67,24 +72,28 @@ def run_until_caught_up(stream: DataFrame, checkpoint: str, handler: Handler) ->
     query.awaitTermination()
 
 
-# The lines table: one copy of each landed file line, partitioned by quote month and batch.
-
-LINES_SCHEMA = QUOTE_SCHEMA
-
+def new_lines(batch: DataFrame, folder: str, number: int) -> DataFrame:
+    """The file lines of micro-batch ``number`` that no earlier one held, kept below ``folder``."""
+    spark = batch.sparkSession
+    own = [r[0] for r in batch.select("batch_id").distinct().collect()]
 
-def _one_copy_per_line(rows: DataFrame) -> DataFrame:
-    return rows.dropDuplicates(list(FILE_LINE))
+    def stored(last: int | None = None) -> DataFrame:
+        paths = [path for b in own if mt.table_exists(spark, path := f"{folder}/batch_id={b}")]
+        if not paths:
+            return spark.createDataFrame([], LINES_SCHEMA)
+        lines = spark.read.schema(LINES_SCHEMA).option("basePath", folder).parquet(*paths)
+        return lines.where(F.col("number") < number if last is None else F.col("number") == last)
 
-
-def merge_lines(spark: SparkSession, rows: DataFrame, table: str) -> list[str | None] | None:
-    """Add new file lines to the lines table; returns the touched month keys (None: all)."""
-    update = rows.withColumn(mt.MONTH_KEY, F.date_format(month_of("quote_date"), "yyyyMM"))
-    return mt.merge_months(spark, table, update, _one_copy_per_line, LINES_SCHEMA, sub_partition="batch_id")
+    fresh = batch.dropDuplicates(list(FILE_LINE)).join(stored().select(*FILE_LINE), list(FILE_LINE), "left_anti")
+    parts = ("batch_id", "number")
+    (
+        fresh.withColumn("number", F.lit(number)).hint("rebalance", *parts)
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(folder)
+    )
+    return stored(number).drop("number")
 
 
-def read_lines(spark: SparkSession, table: str, months: list[str | None] | None = None) -> DataFrame:
-    """Stored lines of the given months (all months for None)."""
-    return mt.read_month_table(spark, table, LINES_SCHEMA).where(mt.month_filter(months)).drop(mt.MONTH_KEY)
+LINES_SCHEMA = T.StructType([*QUOTE_SCHEMA, T.StructField("number", T.LongType())])
 
 
 def _keyed(df: DataFrame) -> DataFrame:
@@ -107,151 +116,157 @@ def stream_apply_corrections(spark: SparkSession, stream: DataFrame, folder: str
 
 # Item means and category prices.
 
-ITEM_MEANS_SCHEMA = T.StructType(
-    [
-        T.StructField("quote_date", T.DateType()),
-        T.StructField("item_id", T.StringType()),
-        T.StructField("region", T.StringType()),
-        T.StructField("price", T.DoubleType()),
-    ]
-)
+
+def item_sums(folder: str) -> RunningSums:
+    return RunningSums(folder, "quote_date date, item_id string, region string", ITEM_SUMS)
+
+
+def price_sums(parsed: DataFrame) -> DataFrame:
+    """Parsed quotes as rows of running sums: their price, whether there is one, and one quote."""
+    has_price = F.when(F.col("price").isNotNull(), 1).otherwise(0)
+    return parsed.select(*ITEM_KEYS, F.coalesce("price", F.lit(0)).alias("total"), has_price.alias("prices"), F.lit(1).alias("quotes"))
+
+
+def item_mean() -> F.Column:
+    return F.try_divide("total", "prices").cast("double")
 
 
 def stream_item_means(spark: SparkSession, stream: DataFrame, folder: str) -> DataFrame:
-    """Lenient item means over distinct file lines, rewritten for the months each batch touches."""
-    lines, means = f"{folder}/lines", f"{folder}/means"
+    """Lenient item means over distinct file lines; each micro-batch adds to the sums of its own keys."""
+    items = item_sums(f"{folder}/items")
 
-    def apply(batch: DataFrame, epoch: int) -> None:
-        months = merge_lines(spark, batch, lines)
-        fresh = item_means_lenient(read_lines(spark, lines, months))
-        mt.replace_months(spark, means, _keyed(fresh), months)
+    def apply(batch: DataFrame, number: int) -> None:
+        items.add(price_sums(parse_lenient(new_lines(batch, f"{folder}/lines", number))), number)
 
     run_until_caught_up(stream, f"{folder}/_checkpoint", apply)
-    return mt.read_month_table(spark, means, ITEM_MEANS_SCHEMA).drop(mt.MONTH_KEY)
+    return items.totals(spark).select(*ITEM_KEYS, item_mean().alias("price"))
 
 
 def stream_category_prices(
     spark: SparkSession, stream: DataFrame, item_classes: DataFrame, category_codes: DataFrame, folder: str
 ) -> DataFrame:
-    """Category prices over distinct file lines, rewritten for the months each batch touches."""
-    lines, output = f"{folder}/lines", f"{folder}/category_prices"
+    """Category prices over distinct file lines.
 
-    def apply(batch: DataFrame, epoch: int) -> None:
-        months = merge_lines(spark, batch, lines)
-        fresh = category_prices(read_lines(spark, lines, months), item_classes, category_codes)
-        mt.replace_months(spark, output, _keyed(fresh), months)
+    A micro-batch looks up the items it touches, takes their earlier means back from the sums of
+    their categories and adds the new ones.
+    """
+    items = item_sums(f"{folder}/items")
+    categories = RunningSums(f"{folder}/categories", "quote_date date, region string, desc string", "total decimal(38,10), prices long, items long")
+
+    def apply(batch: DataFrame, number: int) -> None:
+        items.add(price_sums(parse_lenient(new_lines(batch, f"{folder}/lines", number))), number)
+        touched = read_numbers(spark, f"{items.folder}/changes", items.schema, number - 1, number + 1).select(*ITEM_KEYS)
+        means = [
+            items.totals(spark, before, touched).select(*ITEM_KEYS, item_mean().alias("price"), F.lit(sign).alias("sign"))
+            for before, sign in ((number, -1), (number + 1, 1))
+        ]
+        labelled = label_categories(means[0].unionByName(means[1]), item_classes, category_codes)
+        value = F.coalesce(F.col("price").cast("decimal(38,10)"), F.lit(0))
+        changes = labelled.select(
+            *CATEGORY_KEYS,
+            F.when(F.col("sign") > 0, value).otherwise(-value).alias("total"),
+            F.when(F.col("price").isNotNull(), F.col("sign")).otherwise(0).alias("prices"),
+            F.col("sign").alias("items"),
+        )
+        categories.add(changes, number)
 
     run_until_caught_up(stream, f"{folder}/_checkpoint", apply)
-    return mt.read_month_table(spark, output, CATEGORY_PRICES_SCHEMA).drop(mt.MONTH_KEY)
+    return categories.totals(spark).select(*CATEGORY_KEYS, item_mean().alias("price"))
 
 
 # Item price changes.
 
-STRICT_MEANS_SCHEMA = T.StructType(
-    [
-        T.StructField("quote_date", T.DateType()),
-        T.StructField("item_id", T.StringType()),
-        T.StructField("region", T.StringType()),
-        T.StructField("price", T.DecimalType(38, 2)),
-    ]
-)
+SERIES_MEANS = "region string, item_id string, day int, price decimal(38,2), number long"
+SERIES_CHANGES = "region string, item_id string, day int, price decimal(38,2), prev_price decimal(38,2)"
+# Stands for a missing month, which comes before all others.
+NO_DAY = -(1 << 31)
 
-ITEM_CHANGES_SCHEMA = T.StructType(
-    [
-        T.StructField("quote_date", T.DateType()),
-        T.StructField("item_id", T.StringType()),
-        T.StructField("product", T.StringType()),
-        T.StructField("region", T.StringType()),
-        T.StructField("price", T.DoubleType()),
-        T.StructField("prev_price", T.DoubleType()),
-        T.StructField("price_diff", T.DoubleType()),
-    ]
-)
 
-_NO_MONTH = "none"
+def changed_rows(key: tuple[int], frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Rows of a group of series that new means change: their own months and the ones that follow these.
+
+    The state holds the price of every month of the series.
+    """
+    row = ["region", "item_id", "day"]
+    new = pd.concat(frames).sort_values("number").drop_duplicates(row, keep="last")[[*row, "price"]].assign(new=True)
+    if state.exists:
+        known = pa.ipc.open_stream(state.get[0]).read_pandas().assign(new=False)
+        new = pd.concat([known, new]).drop_duplicates(row, keep="last")
+    months = new.sort_values(row, ignore_index=True)
+    sink = io.BytesIO()
+    kept = pa.Table.from_pandas(months[[*row, "price"]], pa.schema([*zip(row, (pa.string(), pa.string(), pa.int32())), ("price", pa.decimal128(38, 2))]), preserve_index=False)
+    with pa.ipc.new_stream(sink, kept.schema) as out:
+        out.write_table(kept)
+    state.update((sink.getvalue(),))
+    earlier = months.groupby(["region", "item_id"], dropna=False)
+    changed = months["new"] | (earlier["new"].shift(fill_value=False))
+    yield months.assign(prev_price=earlier["price"].shift())[changed].drop(columns="new")
 
 
 def stream_item_price_changes(
-    spark: SparkSession, stream: DataFrame, product_labels: DataFrame, folder: str
+    spark: SparkSession, stream: DataFrame, product_labels: DataFrame, folder: str, buckets: int = 64
 ) -> DataFrame:
-    """Item changes kept current: a late month rewrites its own row and the next row of its series."""
-    lines, means, changes = f"{folder}/lines", f"{folder}/means", f"{folder}/changes"
-    products = broadcast_if_small(item_products(product_labels))
-
-    def apply(batch: DataFrame, epoch: int) -> None:
-        months = merge_lines(spark, batch, lines)
-        fresh = item_means_strict(read_lines(spark, lines, months), keep_decimal=True)
-        mt.replace_months(spark, means, _keyed(fresh), months)
-        stored = mt.read_month_table(spark, means, STRICT_MEANS_SCHEMA)
-        key = F.coalesce(F.col(mt.MONTH_KEY), F.lit(_NO_MONTH))
-        w = Window.partitionBy("region", "item_id").orderBy(F.col("quote_date").asc_nulls_first())
-        lagged = with_previous_price(stored.join(products, "item_id", "left"), ["region", "item_id"]).withColumn(
-            "_prev_key", F.lag(key).over(w)
-        )
-        if months is None:
-            affected = None
-        else:
-            touched = [_NO_MONTH if m is None else m for m in months]
-            successors = [
-                r[0]
-                for r in lagged.where(F.col("_prev_key").isin(*touched)).select(mt.MONTH_KEY).distinct().collect()
-            ]
-            affected = sorted(set(months) | set(successors), key=lambda m: (m is None, m or ""))
-        out = lagged.select(
-            "quote_date",
-            "item_id",
-            "product",
-            "region",
-            F.col("price").cast("double").alias("price"),
-            F.col("prev_price").cast("double").alias("prev_price"),
-            F.col("price_diff").cast("double").alias("price_diff"),
-            mt.MONTH_KEY,
-        )
-        mt.replace_months(spark, changes, out, affected)
+    """Item price changes over distinct file lines, in two streams.
 
-    run_until_caught_up(stream, f"{folder}/_checkpoint", apply)
-    return mt.read_month_table(spark, changes, ITEM_CHANGES_SCHEMA).drop(mt.MONTH_KEY)
+    The first one adds new lines to the sums of their item means and writes the means that changed.
+    The second one takes these up and keeps the months of every series as state, in ``buckets`` groups.
+    A row written later replaces the earlier one.
+    """
+    items = item_sums(f"{folder}/items")
+    means, changes = f"{folder}/means", f"{folder}/changes"
+    ship_package(spark)
+
+    def add_lines(batch: DataFrame, number: int) -> None:
+        items.add(price_sums(parse_strict(new_lines(batch, f"{folder}/lines", number))), number)
+        touched = read_numbers(spark, f"{items.folder}/changes", items.schema, number - 1, number + 1).select(*ITEM_KEYS)
+        sums = items.totals(spark, number + 1, touched)
+        price = F.round(F.try_divide("total", "prices"), 2).cast("decimal(38,2)")
+        day = F.coalesce(F.unix_date("quote_date"), F.lit(NO_DAY))
+        sums.select("region", "item_id", day.alias("day"), price.alias("price"), F.lit(number).cast("long").alias("number")).write.mode("overwrite").parquet(f"{means}/batch={number}")
+
+    def keep_changes(batch: DataFrame, number: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{changes}/number={number}")
+
+    run_until_caught_up(stream, f"{folder}/_checkpoint", add_lines)
+    arrived = spark.readStream.schema(SERIES_MEANS).parquet(f"{means}/batch=*")
+    grouped = arrived.withColumn("bucket", F.pmod(F.xxhash64("region", "item_id"), F.lit(buckets))).groupBy("bucket")
+    rows = grouped.applyInPandasWithState(changed_rows, SERIES_CHANGES, "months binary", "update", GroupStateTimeout.NoTimeout)
+    run_until_caught_up(rows, f"{folder}/_series_checkpoint", keep_changes)
+
+    written = spark.read.schema(f"{SERIES_CHANGES}, number long").option("basePath", changes).parquet(changes)
+    latest = written.groupBy("region", "item_id", "day").agg(F.max_by(F.struct("price", "prev_price"), "number").alias("row"))
+    labelled = latest.join(broadcast_if_small(item_products(product_labels)), "item_id", "left")
+    return labelled.select(
+        F.when(F.col("day") != NO_DAY, F.date_from_unix_date("day")).alias("quote_date"),
+        "item_id",
+        "product",
+        "region",
+        F.col("row.price").cast("double").alias("price"),
+        F.col("row.prev_price").cast("double").alias("prev_price"),
+        (F.col("row.price") - F.col("row.prev_price")).cast("double").alias("price_diff"),
+    )
 
 
 # Validation counts.
 
 
 def stream_quote_validation(spark: SparkSession, stream: DataFrame, item_classes: DataFrame, folder: str) -> DataFrame:
-    """Running rule counts: each micro-batch writes its own row-rule totals under its epoch.
+    """Running rule counts: each micro-batch writes its own totals under its number.
 
-    Rewriting an epoch's folder on replay keeps counts exactly-once; repeated rows
-    are all rows seen minus the distinct file lines in the lines table.
+    A repeated micro-batch replaces its totals, so none counts twice. Repeated rows are a
+    micro-batch's rows less its new file lines.
     """
-    lines, epochs, counts = f"{folder}/lines", f"{folder}/epochs", f"{folder}/counts"
     mapped = item_codes(item_classes)
-    row_rules = RULES[:-1]
+    counts = ", ".join(f"{r} long" for r in RULES)
 
-    def apply(batch: DataFrame, epoch: int) -> None:
-        merge_lines(spark, batch, lines)
-        flags = rule_flags(batch, mapped)
-        totals = flags.agg(F.count(F.lit(1)).alias("rows"), *[F.sum(r).alias(r) for r in row_rules])
-        (
-            totals.withColumn("epoch", F.lit(epoch))
-            .coalesce(1)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("epoch")
-            .parquet(epochs)
-        )
-        all_epochs = spark.read.parquet(epochs)
-        summed = all_epochs.agg(
-            *[F.coalesce(F.sum(r), F.lit(0)).alias(r) for r in row_rules],
-            F.coalesce(F.sum("rows"), F.lit(0)).alias("_rows"),
-        )
-        distinct_lines = read_lines(spark, lines).count()
-        report = summed.withColumn("repeated_row", F.col("_rows") - F.lit(distinct_lines)).drop("_rows")
-        stack = ", ".join(f"'{r}', `{r}`" for r in RULES)
-        report.select(F.expr(f"stack({len(RULES)}, {stack}) as (rule, rows)")).select(
-            "rule", F.col("rows").cast("long")
-        ).coalesce(1).write.mode("overwrite").parquet(counts)
+    def apply(batch: DataFrame, number: int) -> None:
+        fresh = new_lines(batch, f"{folder}/lines", number).count()
+        totals = rule_flags(batch, mapped).agg(*[F.sum(r).cast("long").alias(r) for r in RULES[:-1]], (F.count("*") - fresh).alias(RULES[-1]))
+        totals.write.mode("overwrite").parquet(f"{folder}/counts/number={number}")
 
     run_until_caught_up(stream, f"{folder}/_checkpoint", apply)
-    return spark.read.parquet(counts)
+    summed = spark.read.schema(counts).parquet(f"{folder}/counts").agg(*[F.coalesce(F.sum(r), F.lit(0)).alias(r) for r in RULES])
+    return summed.select(F.inline(F.array(*[F.struct(F.lit(r).alias("rule"), F.col(r).alias("rows")) for r in RULES])))
 
 
 # Late arrivals.

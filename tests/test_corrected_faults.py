@@ -6,12 +6,12 @@ import datetime as dt
 import struct
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pricelens.functions import month_of
 from pricelens.functions.wkb import summarise
 from pricelens.operators.means import steady_mean
 from pricelens.plans import month_table as mt
-from pricelens.plans.loading import ITEM_MEANS_SCHEMA
 from pricelens.sources.boundary_files import decode_dbf
 from pricelens.sources.upload_files import split_fields
 
@@ -27,12 +27,12 @@ def test_month_with_a_line_feed_is_no_month(spark):
 
 
 def test_month_replaced_by_nothing_is_empty(spark, scratch):
-    day, now = dt.date(2020, 1, 1), dt.datetime(2020, 2, 1)
-    means = spark.createDataFrame([(day, "1", "London", 2.0, 1, now)], ITEM_MEANS_SCHEMA).withColumn(mt.MONTH_KEY, F.lit("202001"))
+    day, schema = dt.date(2020, 1, 1), T.StructType.fromDDL("quote_date date, item_id string, price double")
+    means = spark.createDataFrame([(day, "1", 2.0)], schema).withColumn(mt.MONTH_KEY, F.lit("202001"))
     mt.replace_months(spark, scratch, means, None)
-    assert mt.read_month_table(spark, scratch, ITEM_MEANS_SCHEMA).count() == 1
+    assert mt.read_month_table(spark, scratch, schema).count() == 1
     mt.replace_months(spark, scratch, means.where("false"), ["202001"])
-    assert mt.read_month_table(spark, scratch, ITEM_MEANS_SCHEMA).count() == 0
+    assert mt.read_month_table(spark, scratch, schema).count() == 0
 
 
 def test_field_with_very_many_doubled_quotes(spark):
@@ -42,6 +42,11 @@ def test_field_with_very_many_doubled_quotes(spark):
     assert got == [["a", '"' * 100_000, "", "c"], ["", "x", ""], ["p, q", "r"]]
 
 
+def test_quoted_field_with_other_line_ends_loses_its_quotes(spark):
+    lines = spark.createDataFrame([('"a\u2028b","c\rd","e\x85"',)], "line string")
+    assert lines.select(split_fields(F.col("line"))).first()[0] == ["a\u2028b", "c\rd", "e\x85"]
+
+
 def test_damaged_point_count_is_invalid_without_reading_on():
     claimed = struct.pack("<BIII", 1, 3, 1, 4_000_000_000) + bytes(16)
     assert summarise(claimed).geom_type == "invalid"

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from pricelens.operators.corrections import current_quotes, dedupe_quotes
-from pricelens.plans import loading
+from pricelens.plans import loading, running_means, running_sums
 from pricelens.plans.category_flow import category_prices
 from pricelens.sources.tables import read_quotes, read_table
 from tests.conftest import data_dir
@@ -46,7 +48,7 @@ def test_landing_resumes_without_loss_or_repeats(spark, quotes, scratch):
     assert first == 2
     # A stop after a write but before its ledger entry: the batch is written again on resume.
     pending = loading.pending_batches(spark, quotes, table)
-    loading.write_batches(quotes, table, pending[:3])
+    loading.write_batches(quotes, table, [batch for batch, _ in pending[:3]])
     loading.load_batches(spark, quotes, table, batches_per_commit=10)
     assert loading.pending_batches(spark, quotes, table) == []
     landed = loading.read_landed(spark, table)
@@ -54,13 +56,48 @@ def test_landing_resumes_without_loss_or_repeats(spark, quotes, scratch):
     assert landed.select("source_file", "line_no").distinct().count() == landed.count()
 
 
-def test_item_means_upsert_resumes(spark, quotes, scratch):
-    current, means = f"{scratch}/current", f"{scratch}/means"
-    loading.apply_batches_to_means(spark, quotes, current, means, batches_per_commit=8, max_commits=3)
-    loading.apply_batches_to_means(spark, quotes, current, means, batches_per_commit=8)
-    got = rows(loading.read_item_means(spark, means))
+def test_running_means_resume_and_ignore_repeats(spark, quotes, scratch, monkeypatch):
+    monkeypatch.setattr(running_sums, "FOLD_AFTER", 3)
     want = rows(loading.means_from_current(current_quotes(quotes)))
-    assert got == want
+    assert running_means.apply_pending(quotes, scratch, batches_at_once=20, most=2) == 2
+    # a run that stopped between the sums and the record of its batches
+    monkeypatch.setattr(running_sums.RunningSums, "add", stop_after(running_sums.RunningSums.add, 1))
+    with pytest.raises(InterruptedError):
+        running_means.apply_pending(quotes, scratch, batches_at_once=20)
+    monkeypatch.undo()
+    assert running_means.apply_pending(quotes, scratch, batches_at_once=20) > 2
+    assert rows(running_means.current_means(spark, scratch)) == want
+    assert running_means.apply_pending(quotes, scratch) == 0
+    assert rows(running_means.current_means(spark, scratch)) == want
+
+
+def stop_after(method, calls):
+    made = []
+
+    def limited(*args):
+        if len(made) == calls:
+            raise InterruptedError
+        made.append(method(*args))
+
+    return limited
+
+
+def test_quotes_move_between_keys(spark, scratch):
+    """Made-up quotes: a later batch moves a shop's price to another region, one without a region removes it."""
+    columns = "quote_date string, item_id string, shop_code string, region string, price string, loaded_at timestamp, batch_id long, source_file string, line_no long"
+    at = [dt.datetime(2020, 1, k + 1) for k in range(4)]
+    lines = [("1", "a", "2", "1.00", 0), ("1", "b", "2", "3.00", 0), ("1", "a", "3", "5.00", 1), ("1", "b", None, "7.00", 2), ("1", None, "2", "9.00", 2), ("1", "a", "3", "x", 3)]
+    quotes = spark.createDataFrame([("202001", i, s, r, p, at[b], b, f"f{b}", n) for n, (i, s, r, p, b) in enumerate(lines)], columns)
+    seen = []
+    for _ in range(4):
+        running_means.apply_pending(quotes, scratch, batches_at_once=1, most=1)
+        seen.append({(r.region, r.price, r.quotes, r.last_loaded_at.day) for r in running_means.current_means(spark, scratch).collect()})
+    assert seen == [
+        {("London", 2.0, 2, 1)},
+        {("London", 3.0, 1, 1), ("South East", 5.0, 1, 2)},
+        {("London", 9.0, 1, 3), ("South East", 5.0, 1, 2)},
+        {("London", 9.0, 1, 3), ("South East", None, 0, 4)},
+    ]
 
 
 @pytest.mark.parametrize("watermark", ["2020-06-01 00:00:00", "2023-01-01 00:00:00"])

@@ -89,3 +89,17 @@ def test_ingest_stream_equals_batch_ingest(spark, scratch):
     got = jobs.stream_ingest_quote_files(spark, jobs.quote_files_stream(spark, landing), f"{scratch}/stream")
     want = ingest_quote_files(spark, files, f"{scratch}/batch")
     assert rows(got) == rows(want)
+
+
+def test_late_month_corrects_the_next_change(spark, scratch):
+    """Made-up quotes: February lands after January and March, in a later run."""
+    def land(lines):
+        given = [(f"2020{m}", "a", "2", price, f"f{m}", n, int(m)) for n, (m, price) in enumerate(lines)]
+        rows = spark.createDataFrame(given, "quote_date string, item_id string, region string, price string, source_file string, line_no long, batch_id long")
+        rows.coalesce(1).write.mode("append").parquet(f"{scratch}/landing")
+        labels = spark.createDataFrame([("a", "Apples")], "item_id string, desc string")
+        table = jobs.stream_item_price_changes(spark, jobs.quote_stream(spark, f"{scratch}/landing"), labels, f"{scratch}/job", buckets=2)
+        return [(r.quote_date and r.quote_date.month, r.price, r.prev_price, r.price_diff) for r in table.orderBy("quote_date").collect()]
+
+    assert land([("01", "1.00"), ("03", "4.00"), ("13", "9.00")]) == [(None, 9.0, None, None), (1, 1.0, 9.0, -8.0), (3, 4.0, 1.0, 3.0)]
+    assert land([("02", "2.50")]) == [(None, 9.0, None, None), (1, 1.0, 9.0, -8.0), (2, 2.5, 1.0, 1.5), (3, 4.0, 2.5, 1.5)]
