@@ -19,11 +19,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricelens.functions import month_of, price_of, region_lenient
-from pricelens.operators.classification import code_descs
 from pricelens.operators.corrections import dedupe_quotes
 from pricelens.operators.joins import broadcast_if_small
 from pricelens.operators.series import month_index
 from pricelens.plans.category_flow import category_prices_at
+from pricelens.plans.class_proposals import class_proposals
 from pricelens.sources.tables import read_quotes, read_table
 
 # Hashed vocabulary size of the description features.
@@ -66,71 +66,19 @@ def predict_codes(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return scored.withColumn("confidence", F.array_max(vector_to_array(F.col("probability"))))
 
 
-def unclassified_items(quotes: DataFrame, item_classes: DataFrame) -> DataFrame:
-    """Quoted items with no framework code, each with its most frequent normalised description."""
-    classified = item_classes.where(F.col("coicop4_id").isNotNull()).select("item_id").distinct()
-    rows = quotes.where(F.col("item_id").isNotNull() & F.col("item_desc").isNotNull())
-    rows = rows.join(broadcast_if_small(classified), "item_id", "left_anti")
-    counts = rows.groupBy("item_id", _normalised_desc().alias("text")).agg(F.count(F.lit(1)).alias("n"))
-    best = counts.groupBy("item_id").agg(
-        F.max(F.struct("n", F.col("text"))).alias("_best"), F.sum("n").alias("quotes")
-    )
-    return best.select("item_id", F.col("_best.text").alias("text"), "quotes")
-
-
-def respelled_id(c: str = "item_id") -> F.Column:
-    """An item id with blanks trimmed and a trailing ``.0`` removed, as keys are often re-keyed."""
-    return F.regexp_replace(F.trim(F.col(c)), r"\.0$", "")
-
-
-def _least_code(rows: DataFrame, key: str) -> DataFrame:
-    """Per ``key``, the most frequent code (ties to the least code in code-point order)."""
-    votes = rows.groupBy(key, "coicop4_id").agg(F.count(F.lit(1)).alias("_votes"))
-    ranked = votes.withColumn(
-        "_rank",
-        F.row_number().over(Window.partitionBy(key).orderBy(F.col("_votes").desc(), F.col("coicop4_id").asc())),
-    )
-    return ranked.where(F.col("_rank") == 1).select(key, "coicop4_id")
-
+def item_class_proposals(quotes: DataFrame, item_classes: DataFrame) -> DataFrame:
+    """(item_id, proposed_code, basis) of every quoted item that has no code of its own.
 
-def item_class_proposals(quotes: DataFrame, item_classes: DataFrame, category_codes: DataFrame) -> DataFrame:
-    """Proposed code, its category, confidence and method for each unclassified quoted item.
-
-    Methods, in order: ``id_match`` (the id respelled matches a classified item),
-    ``desc_match`` (the normalised description equals a classified item's), and
-    ``model`` (naive Bayes over description terms).
+    The code comes from a respelled id (basis ``item_id``), else from a shared description
+    (``item_desc``), else from the model, given the item's most frequent description (``model``).
     """
-    framework = item_classes.where(F.col("coicop4_id").isNotNull() & F.col("item_id").isNotNull())
-    items = unclassified_items(quotes, item_classes)
-    by_id = broadcast_if_small(
-        _least_code(framework.select(respelled_id().alias("_rid"), "coicop4_id"), "_rid").withColumnRenamed(
-            "coicop4_id", "_id_code"
-        )
-    )
-    by_desc = broadcast_if_small(
-        _least_code(
-            framework.where(F.col("item_desc").isNotNull()).select(_normalised_desc().alias("text"), "coicop4_id"),
-            "text",
-        ).withColumnRenamed("coicop4_id", "_desc_code")
-    )
+    expected = class_proposals(quotes, item_classes)
+    counts = quotes.where("item_id is not null").groupBy("item_id", _normalised_desc().alias("text")).agg(F.count_if(F.col("item_desc").isNotNull()).alias("n"))
+    texts = counts.groupBy("item_id").agg(F.coalesce(F.max_by("text", F.struct("n", "text")), F.lit("")).alias("text"))
     model = fit_item_class_model(class_training_rows(item_classes))
-    scored = predict_codes(model, items.withColumn("_rid", respelled_id()))
-    joined = scored.join(by_id, "_rid", "left").join(by_desc, "text", "left")
-    method = (
-        F.when(F.col("_id_code").isNotNull(), F.lit("id_match"))
-        .when(F.col("_desc_code").isNotNull(), F.lit("desc_match"))
-        .otherwise(F.lit("model"))
-    )
-    code = F.coalesce("_id_code", "_desc_code", "predicted_code")
-    confidence = F.when(method == "model", F.col("confidence")).otherwise(F.lit(1.0))
-    proposals = joined.select(
-        "item_id", F.col("text").alias("item_desc"), "quotes", code.alias("coicop4_id"), confidence.alias("confidence"),
-        method.alias("method"),
-    )
-    names = broadcast_if_small(code_descs(category_codes))
-    return proposals.join(names, "coicop4_id", "left").select(
-        "item_id", "item_desc", "quotes", "coicop4_id", "desc", "confidence", "method"
-    )
+    learned = predict_codes(model, texts.join(expected, "item_id"))
+    basis = F.when(F.size("expected_codes") > 0, F.col("basis")).otherwise("model")
+    return learned.select("item_id", F.coalesce(F.get("expected_codes", F.lit(0)), "predicted_code").alias("proposed_code"), basis.alias("basis"))
 
 
 # Price anomalies.
@@ -230,9 +178,9 @@ def category_forecast(prices: DataFrame) -> DataFrame:
 
 
 def run_item_class_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    return item_class_proposals(
-        read_quotes(spark, data_dir), read_table(spark, data_dir, "item_classes"), read_table(spark, data_dir, "category_codes")
-    )
+    """A code for every quoted item that the framework has none for."""
+    proposals = item_class_proposals(read_quotes(spark, data_dir), read_table(spark, data_dir, "item_classes"))
+    return proposals.select("item_id", "proposed_code")
 
 
 def run_price_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from pricelens.plans.category_flow import CATEGORY_PRICES_SCHEMA
+from pricelens.plans.class_proposals import class_proposals
 from pyspark.sql import functions as F
 
 from pricelens.plans.models import (
@@ -18,14 +19,13 @@ from pricelens.plans.models import (
     predict_codes,
     price_anomalies,
 )
-from pricelens.sources.tables import QUOTE_SCHEMA, read_table
+from pricelens.sources.tables import QUOTE_SCHEMA, read_quotes, read_table
 from tests.conftest import data_dir
 
 
 def test_held_out_items_quoted_under_respelled_ids_get_their_codes(spark):
     d = data_dir("sf0.01")
     classes = read_table(spark, d, "item_classes")
-    codes = read_table(spark, d, "category_codes")
     classified = classes.where("coicop4_id is not null").select("item_id").distinct()
     held = classified.sample(fraction=0.2, seed=11).collect()
     held_ids = [r.item_id for r in held]
@@ -42,17 +42,28 @@ def test_held_out_items_quoted_under_respelled_ids_get_their_codes(spark):
     rows = [("202001",) + row[1:] for row in rows]
     quotes = spark.createDataFrame(rows, QUOTE_SCHEMA)
     framework_with_respelled = framework.unionByName(classes.where(F.col("item_id").isin(*held_ids)))
-    proposals = item_class_proposals(quotes, framework_with_respelled, codes).collect()
-    assert proposals and all(p.method == "id_match" for p in proposals)
-    hits = sum(p.coicop4_id in truth[p.item_id[:-2]] for p in proposals)
+    proposals = item_class_proposals(quotes, framework_with_respelled).collect()
+    assert proposals and all(p.basis == "item_id" for p in proposals)
+    hits = sum(p.proposed_code in truth[p.item_id[:-2]] for p in proposals)
     assert hits == len(proposals)
     # Without the held-out rows in the framework, exact descriptions still find most codes.
-    by_desc = item_class_proposals(quotes, framework, codes).collect()
-    matched = [p for p in by_desc if p.method == "desc_match"]
-    assert all(p.coicop4_id is not None for p in by_desc)
+    by_desc = item_class_proposals(quotes, framework).collect()
+    matched = [p for p in by_desc if p.basis == "item_desc"]
+    assert all(p.proposed_code is not None for p in by_desc)
     assert len(matched) <= len(by_desc)
 
 
+def test_every_unclassed_item_gets_an_expected_code(spark):
+    d = data_dir("odd")
+    quotes, classes = read_quotes(spark, d), read_table(spark, d, "item_classes")
+    proposed = {r.item_id: r.proposed_code for r in item_class_proposals(quotes, classes).collect()}
+    expected = {r.item_id: r.expected_codes for r in class_proposals(quotes, classes).collect()}
+    known = {r[0] for r in classes.select("coicop4_id").distinct().collect()} - {None}
+    quoted = {r[0] for r in quotes.select("item_id").distinct().collect()} - {None}
+    assert set(proposed) == quoted - {r.item_id for r in classes.where("coicop4_id is not null").collect()}
+    assert all(code in (expected[item] or known) for item, code in proposed.items())
+
+
 def test_naive_bayes_fits_its_training_rows(spark):
     rows = class_training_rows(read_table(spark, data_dir("sf0.01"), "item_classes"))
     model = fit_item_class_model(rows)
