@@ -6,7 +6,8 @@ reference is recorded with the number of tokens that it expands to.
 
 Strings that a tokenizer could take for control tokens are broken up inside roles and
 texts by a backslash after their first character, and backslashes are doubled, so that
-:func:`turns_of` restores every text exactly.
+:func:`turns_of` restores every text exactly. Neighbouring text parts are joined first, as a
+control string could lie across them.
 
 The result keeps the segments of each conversation with a flag: the loss covers what an
 assistant says, and neither markers nor placeholders. Turns are in order of ``turn``, ties
@@ -38,6 +39,22 @@ def restored(text: Column) -> Column:
     return F.regexp_replace(text, r"(?s)\\(.)", "$1")
 
 
+def in_one_piece(parts: Column) -> Column:
+    """Parts with neighbouring texts joined, so that escaping sees strings that span two of them."""
+
+    def add(sofar: Column, part: Column) -> Column:
+        text = part.withField("text", F.coalesce(part.text, F.lit("")))
+        last = F.get(sofar, F.size(sofar) - 1)
+        joined = text.withField("text", F.concat(last.text, text.text))
+        return (
+            F.when(F.coalesce(part.kind.isin(list(TOKENS_PER_UNIT)), F.lit(False)), F.concat(sofar, F.array(part)))
+            .when((F.size(sofar) > 0) & ~F.coalesce(last.kind.isin(list(TOKENS_PER_UNIT)), F.lit(False)), F.concat(F.slice(sofar, F.lit(1), F.greatest(F.size(sofar) - 1, F.lit(0))), F.array(joined)))
+            .otherwise(F.concat(sofar, F.array(text)))
+        )
+
+    return F.when(F.size(parts) < 2, parts).otherwise(F.aggregate(parts, F.array().cast(f"array<{PART}>"), add))
+
+
 def text_part(text: Column) -> Column:
     """The parts of a turn that is plain text."""
     return F.array(F.struct(F.lit("text").alias("kind"), text.alias("text"), F.lit(None).cast("string").alias("ref"), F.lit(None).cast("double").alias("units")))
@@ -71,7 +88,7 @@ def format_conversations(turns: DataFrame) -> DataFrame:
         "conv_id",
         F.struct(
             "turn", F.coalesce("role", F.lit("")).alias("role"),
-            F.concat(opening, F.transform(parts, visit), closing).alias("segments"),
+            F.concat(opening, F.transform(in_one_piece(parts), visit), closing).alias("segments"),
             F.transform(F.filter(parts, lambda p: F.coalesce(p.kind.isin(kinds), F.lit(False))), attachment).alias("attachments"),
         ).alias("said"),
     )

@@ -28,13 +28,21 @@ from pricelens.llm.corpus import saved, table
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+BLOCKS_PER_SHARD = 16
+
+
 @dataclass(frozen=True)
 class Mixture:
-    """Weights go to the sources in order of their names, over and over."""
+    """Weights go to the sources in order of their names, over and over.
+
+    There are ``shards`` output shards at least, and one for every ``shard_words`` words in a large corpus;
+    each source has BLOCKS_PER_SHARD times as many blocks at least.
+    """
 
     weights: tuple[float, ...] = (5.0, 2.0, 1.0)
     most_passes: int = 3
     shards: int = 64
+    shard_words: int = 250_000_000
     blocks: int = 1024
     seed: int = 17
 
@@ -83,7 +91,10 @@ def drawn(seed: int, *what: str | Column) -> Column:
 def mix_sources(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
     """For each document of (doc_id, source, size): its source's size and target, and ``shards``, one for each time it is taken."""
     spark, seed = docs.sparkSession, mixture.seed
-    sized = saved(docs.select("doc_id", "source", "size", F.pmod(drawn(seed, "doc_id"), F.lit(mixture.blocks)).alias("block")), "mixing")
+    sized = saved(docs.select("doc_id", "source", "size"), "mixing")
+    shards = max(mixture.shards, -(-(sized.agg(F.sum("size")).head()[0] or 0) // mixture.shard_words))
+    blocks = mixture.blocks if shards == mixture.shards else max(mixture.blocks, BLOCKS_PER_SHARD * shards)
+    sized = sized.withColumn("block", F.pmod(drawn(seed, "doc_id"), F.lit(blocks)))
     targets = source_targets(sized, mixture)
     order = Window.partitionBy("source").orderBy(drawn(seed, "block"), "block")
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
@@ -98,7 +109,7 @@ def mix_sources(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
     taken = blocks.select("source", "block", F.explode(F.sequence(F.lit(0), passes.cast("int"))).alias("pass"))
     taken = taken.where(F.col("pass").between(1, mixture.most_passes))
     counts = taken.groupBy("source").count().orderBy(F.col("source").asc_nulls_last()).collect()
-    ends = shard_quotas([c["count"] for c in counts], mixture.shards, seed).cumsum(0)
+    ends = shard_quotas([c["count"] for c in counts], shards, seed).cumsum(0)
     quotas = spark.createDataFrame([(c.source, ends[:, k].tolist()) for k, c in enumerate(counts)], "source string, ends array<long>")
     dealt = Window.partitionBy("source").orderBy(drawn(seed, "block", "pass"), "block", "pass")
     shards = (
@@ -129,9 +140,11 @@ def sized_documents(docs: DataFrame) -> DataFrame:
 def mixed_documents(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
     """The mix itself: each document as often as it is taken, shard by shard, shuffled within each."""
     plan = mix_sources(sized_documents(docs), mixture).select(F.col("doc_id").alias("_doc"), F.posexplode("shards").alias("_time", "_shard"))
+    plan = saved(plan, "mixing")
+    shards = (plan.agg(F.max("_shard")).head()[0] or 0) + 1
     return (
         docs.join(plan, F.col("doc_id") == F.col("_doc"))
-        .repartition(mixture.shards, "_shard")
+        .repartitionById(shards, "_shard")
         .sortWithinPartitions("_shard", drawn(mixture.seed, "_doc", "_time"))
         .drop("_doc", "_time", "_shard")
     )

@@ -129,21 +129,47 @@ def usable(vectors: DataFrame) -> DataFrame:
     return fine.where(F.size("embedding") == (length or 0))
 
 
+def products(one: np.ndarray, two: np.ndarray) -> np.ndarray:
+    """The inner product of each pair of rows, always summed in the same order, so that equal vectors tie."""
+    total = np.zeros(len(one))
+    for k in range(one.shape[1]):
+        total += one[:, k] * two[:, k]
+    return total
+
+
 def search_cell(key: tuple, queries: pa.Table, stored: pa.Table, most: int) -> pa.Table:
-    """The ``most`` nearest stored vectors of each query within one cell."""
+    """The ``most`` nearest stored vectors of each query within one cell.
+
+    Equal vectors are compared once; of each, the smallest ids count.
+    """
     out = {"query_id": [], "vec_id": [], "score": []}
     if queries.num_rows and stored.num_rows:
         stored = stored.sort_by("vec_id")
-        ids, vectors = stored["vec_id"].to_numpy(), matrix(stored["embedding"].combine_chunks())
+        ids = stored["vec_id"].to_numpy()
+        vectors, same = np.unique(matrix(stored["embedding"].combine_chunks()), axis=0, return_inverse=True)
+        by_vector = np.argsort(same, kind="stable")
+        copies = np.bincount(same)
+        first = np.cumsum(copies) - copies
+        # the query itself can be among the copies
+        used = np.minimum(copies, most + 1)
         asked, sought = queries["vec_id"].to_numpy(), matrix(queries["embedding"].combine_chunks())
         for at in range(0, len(asked), 256):
-            own = asked[at : at + 256, None]
-            score = sought[at : at + 256] @ vectors.T
-            best = np.argsort(np.where(ids == own, np.inf, -score), axis=1, kind="stable")[:, :most]
-            other = ids[best] != own
-            out["query_id"].append(np.broadcast_to(own, best.shape)[other])
-            out["vec_id"].append(ids[best][other])
-            out["score"].append(np.take_along_axis(score, best, 1)[other])
+            some = sought[at : at + 256]
+            # a few more than needed, as the last bits of these scores depend on the place in the matrix
+            best = np.argsort(-(some @ vectors.T), axis=1, kind="stable")[:, : most + 8]
+            times = used[best].ravel()
+            vector, row = np.repeat(best.ravel(), times), np.repeat(np.repeat(np.arange(len(some)), best.shape[1]), times)
+            copy = np.arange(len(vector)) - np.repeat(np.cumsum(times) - times, times)
+            found = ids[by_vector[first[vector] + copy]]
+            other = found != asked[at + row]
+            found, vector, row = found[other], vector[other], row[other]
+            score = products(some[row], vectors[vector])
+            order = np.lexsort((found, -score, row))
+            place = np.arange(len(order)) - np.searchsorted(row[order], row[order])
+            order = order[place < most]
+            out["query_id"].append(asked[at + row[order]])
+            out["vec_id"].append(found[order])
+            out["score"].append(score[order])
     types = {"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}
     return pa.table({k: pa.array(np.concatenate(v) if v else [], types[k]) for k, v in out.items()})
 
