@@ -16,7 +16,6 @@ Of rows that share both text and doc_id one counts as the first. Labels are opti
 from __future__ import annotations
 
 import io
-from collections import Counter
 from collections.abc import Iterator
 from itertools import permutations
 
