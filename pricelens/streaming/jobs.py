@@ -30,7 +30,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from pricelens.functions import month_of
 from pricelens.operators.classification import item_codes, item_products, label_categories
 from pricelens.operators.corrections import FILE_LINE
 from pricelens.operators.joins import broadcast_if_small
@@ -43,7 +42,7 @@ from pricelens.plans.running_means import ITEM_SUMS
 from pricelens.plans.running_sums import RunningSums, read_numbers
 from pricelens.session import ship_package
 from pricelens.sources.tables import QUOTE_FILES_SCHEMA, QUOTE_SCHEMA
-from pricelens.sources.upload_files import TYPED_COLUMNS, folder_month, parse_quote_files
+from pricelens.sources.upload_files import parsed_lines
 
 Handler = Callable[[DataFrame, int], None]
 
@@ -96,10 +95,6 @@ def new_lines(batch: DataFrame, folder: str, number: int) -> DataFrame:
 LINES_SCHEMA = T.StructType([*QUOTE_SCHEMA, T.StructField("number", T.LongType())])
 
 
-def _keyed(df: DataFrame) -> DataFrame:
-    return df.withColumn(mt.MONTH_KEY, mt.month_key("quote_date"))
-
-
 # Corrections.
 
 
@@ -284,14 +279,12 @@ LATE_SCHEMA = T.StructType(
 
 def stream_late_arrivals(spark: SparkSession, stream: DataFrame, folder: str) -> DataFrame:
     """Each distinct file line landing on or after the second month after its quote month, once."""
-    table = f"{folder}/late"
 
-    def apply(batch: DataFrame, epoch: int) -> None:
-        late = _keyed(late_rows(batch))
-        mt.merge_months(spark, table, late, lambda df: df.dropDuplicates(list(FILE_LINE)), LATE_SCHEMA)
+    def apply(batch: DataFrame, number: int) -> None:
+        late_rows(new_lines(batch, f"{folder}/lines", number)).write.mode("overwrite").parquet(f"{folder}/late/number={number}")
 
     run_until_caught_up(stream, f"{folder}/_checkpoint", apply)
-    return mt.read_month_table(spark, table, LATE_SCHEMA).drop(mt.MONTH_KEY)
+    return read_numbers(spark, f"{folder}/late", LATE_SCHEMA)
 
 
 # Ingest of stored upload files.
@@ -310,26 +303,20 @@ TYPED_SCHEMA = T.StructType(
     ]
 )
 
-REJECTED_SCHEMA = T.StructType(
-    [
-        T.StructField("file_path", T.StringType()),
-        T.StructField("line_no", T.LongType()),
-        T.StructField("reason", T.StringType()),
-        T.StructField("text", T.StringType()),
-    ]
-)
+FILE_PATHS = T.StructType([T.StructField("file_path", T.StringType())])
 
 
 def stream_ingest_quote_files(spark: SparkSession, stream: DataFrame, folder: str) -> DataFrame:
-    """Typed quotes from stored upload files as they land; a file seen twice adds no rows."""
-    typed_table, rejected_table = f"{folder}/quotes", f"{folder}/rejected"
-    by_line = ["file_path", "line_no"]
+    """Typed quotes from stored upload files as they land; a file seen before adds no rows.
 
-    def apply(batch: DataFrame, epoch: int) -> None:
-        typed, rejected = parse_quote_files(batch)
-        for rows, table, schema in ((typed, typed_table, TYPED_SCHEMA), (rejected, rejected_table, REJECTED_SCHEMA)):
-            keyed = rows.withColumn(mt.MONTH_KEY, F.when(folder_month(F.col("file_path")) != "", folder_month(F.col("file_path"))))
-            mt.merge_months(spark, table, keyed, lambda df: df.dropDuplicates(by_line), schema)
+    Each micro-batch writes the lines of its new files, with the reason where one can't be parsed.
+    """
+    files, lines = f"{folder}/files", f"{folder}/lines"
+
+    def apply(batch: DataFrame, number: int) -> None:
+        fresh = batch.join(read_numbers(spark, files, FILE_PATHS, before=number), "file_path", "left_anti")
+        parsed_lines(fresh).write.mode("overwrite").parquet(f"{lines}/number={number}")
+        fresh.select("file_path").distinct().write.mode("overwrite").parquet(f"{files}/number={number}")
 
     run_until_caught_up(stream, f"{folder}/_checkpoint", apply)
-    return mt.read_month_table(spark, typed_table, TYPED_SCHEMA).select(*TYPED_COLUMNS)
+    return read_numbers(spark, lines, TYPED_SCHEMA)
