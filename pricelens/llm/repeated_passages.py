@@ -11,9 +11,10 @@ To start with fewer suffixes than bytes, each window is filed under its anchor:
 2. The second digit is all that lies around an anchor within reach of its windows. Where
    that repeats an earlier occurrence, all the windows do.
 3. What is left are anchors with differing surroundings, at the edges of passages. The last
-   digits of their windows are compared one by one. An anchor with few surroundings is
-   compared in one piece. Where a passage stands in very many documents, each window is a row
-   of its own, and the first place of each is found by partial minima.
+   digits of their windows are compared one by one. Windows are dealt to tasks by all their
+   bytes, unless an anchor has so few surroundings that these take less room. A window that
+   repeats within a piece of the input is settled there, so one that stands in very many
+   documents sends a row for each piece, not for each document.
 
 A window is removed if an equal one starts earlier: in a document with a smaller ``doc_id``,
 or before it in the same one. Windows lie inside one text, of whole UTF-8 bytes; a null text
@@ -27,11 +28,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.llm.corpus import saved, table
-from pricelens.llm.near_copies import whole_groups
 from pricelens.llm.text_arrays import MIX, mixed, text_slices
 from pricelens.session import ship_package
 
@@ -141,8 +142,8 @@ def empty(rows: pa.Table) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array([], t) for t in (pa.int64(), pa.int64(), pa.int32(), pa.bool_())], names=["mark", "doc_id", "at", "whole"])
 
 
-def cut_surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(mark, doc_id, at, signs) of the anchors that (doc_id, text, anchors) batches ask for."""
+def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """Marks, documents, places, signs around and ``crowded`` of the anchors that (doc_id, text, anchors) batches ask for, some at a time."""
     width = REACH + DEPTH
     for batch in batches:
         ids, asked = batch.column(0).to_numpy(), batch.column(2)
@@ -150,85 +151,125 @@ def cut_surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             signs, begins = padded(data, offsets)
             lists = asked[rows]
             anchors, text = lists.flatten(), np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
-            at = anchors.field("at").to_numpy()
+            mark, at, crowded = (anchors.field(c).to_numpy(zero_copy_only=False) for c in ("mark", "at", "crowded"))
             for part in range(0, len(at), 20_000):
                 some = slice(part, part + 20_000)
                 places = (begins[text[some]] + at[some] - REACH)[:, None] + np.arange(width)
-                near = np.ascontiguousarray(signs[places].astype("<u2"))
-                near = pa.FixedSizeBinaryArray.from_buffers(pa.binary(2 * width), len(near), [None, pa.py_buffer(near)]).cast(pa.binary())
-                yield pa.RecordBatch.from_arrays(
-                    [anchors.field("mark")[some], pa.array(ids[rows][text[some]]), anchors.field("at")[some], near], names=["mark", "doc_id", "at", "signs"]
-                )
+                yield mark[some], ids[rows][text[some]], at[some], signs[places], crowded[some]
 
 
-def window_keys(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-    """Hashes of the windows around each of the (mark, doc_id, at, signs) rows, by where they begin; 0 where none is filed under the anchor."""
-    near = np.frombuffer(b"".join(rows["signs"].to_pylist()), "<u2").reshape(-1, REACH + DEPTH)
+def window_keys(mark: np.ndarray, near: np.ndarray) -> np.ndarray:
+    """Hashes of the windows in the signs around each anchor, by where they begin; 0 where none is filed under the anchor."""
     hashes = run_hashes(near, 64)
     last = REACH + 1
     windows = joined(hashes[64][:, :last], hashes[32][:, 64 : 64 + last], hashes[4][:, 96 : 96 + last])
-    windows ^= mixed(rows["mark"].to_numpy().view(np.uint64))[:, None]
-    inside = sliding(near.T, DEPTH, np.minimum).T > 0
+    windows ^= mixed(mark.view(np.uint64))[:, None]
+    filed = sliding(near.T, DEPTH, np.minimum).T > 0
+    filed &= sliding(hashes[ANCHOR].T, last, np.minimum).T == hashes[ANCHOR][:, REACH : REACH + 1]
     # a window that holds its anchor several times is filed under the first one
     same = hashes[ANCHOR][:, :REACH] == hashes[ANCHOR][:, REACH : REACH + 1]
-    inside &= np.arange(last) >= np.where(same.any(1), REACH - same[:, ::-1].argmax(1), 0)[:, None]
-    return np.where(inside, windows, np.uint64(0))
+    filed &= np.arange(last) >= np.where(same.any(1), REACH - same[:, ::-1].argmax(1), 0)[:, None]
+    return np.where(filed, windows, np.uint64(0))
 
 
-def list_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(window, doc_id, begin) of every window around the anchors."""
+def later_spans(mark: np.ndarray, ids: np.ndarray, at: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, ...]:
+    """What the windows that repeat earlier ones of these rows cover around each anchor, where all of them overlap; and the other windows."""
+    row, place = np.nonzero(keys)
+    key, begin = keys[row, place], at[row] - REACH + place
+    order = np.lexsort((begin, ids[row], key))
+    new = np.append(True, np.diff(key[order]) != 0)[: len(order)]
+    repeats = np.zeros(keys.shape, bool)
+    repeats[row[order[~new]], place[order[~new]]] = True
+    some, first = repeats.any(1), order[new]
+    spans = ids[some], (at - REACH + repeats.argmax(1))[some], (at - repeats[:, ::-1].argmax(1) + DEPTH)[some]
+    return *spans, key[first], ids[row[first]], begin[first]
+
+
+def digits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """DIGITS rows of the anchors that (doc_id, text, anchors) batches ask for.
+
+    An anchor with few surroundings is one row with its ``signs``. Of a crowded one, each window is a row under its own hash.
+    Windows that repeat an earlier one of the same piece are known to go: they give their span (with an ``end``) and no rows.
+    """
+    for mark, ids, at, near, crowded in surroundings(batches):
+        few = ~crowded
+        signs = np.ascontiguousarray(near[few].astype("<u2"))
+        signs = pa.FixedSizeBinaryArray.from_buffers(pa.binary(2 * near.shape[1]), len(signs), [None, pa.py_buffer(signs)]).cast(pa.binary())
+        yield digit_rows(mark[few], ids[few], at[few], signs=signs)
+        if crowded.any():
+            mark, ids, at = mark[crowded], ids[crowded], at[crowded]
+            doc, begin, end, key, key_doc, key_begin = later_spans(mark, ids, at, window_keys(mark, near[crowded]))
+            yield digit_rows(mixed(doc.view(np.uint64)).view(np.int64), doc, begin, end=end)
+            yield digit_rows(key.view(np.int64), key_doc, key_begin)
+
+
+DIGITS = "digit long, doc_id long, at int, end int, signs binary"
+
+
+def digit_rows(digit: np.ndarray, ids: np.ndarray, at: np.ndarray, end: np.ndarray | None = None, signs: pa.Array | None = None) -> pa.RecordBatch:
+    n = len(digit)
+    last = pa.nulls(n, pa.int32()) if end is None else pa.array(end.astype(np.int32))
+    columns = [pa.array(digit), pa.array(ids), pa.array(at.astype(np.int32)), last, pa.nulls(n, pa.binary()) if signs is None else signs]
+    return pa.RecordBatch.from_arrays(columns, names=["digit", "doc_id", "at", "end", "signs"])
+
+
+SPANS = "doc_id long, begin int, end int"
+
+
+def span_rows(ids: np.ndarray, begin: np.ndarray, end: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(ids), pa.array(begin.astype(np.int32)), pa.array(end.astype(np.int32))], names=["doc_id", "begin", "end"])
+
+
+def compare_digits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """SPANS of what repeats, from DIGITS rows sorted by digit and place.
+
+    Single windows are read as a stream that remembers the last one; only an anchor with few surroundings is held as a whole.
+    """
+
+    def compared(rows: pa.Table) -> pa.RecordBatch:
+        mark, ids, at = (rows[c].to_numpy() for c in ("digit", "doc_id", "at"))
+        near = np.frombuffer(b"".join(rows["signs"].to_pylist()), "<u2").reshape(-1, REACH + DEPTH)
+        return span_rows(*later_spans(mark, ids, at, window_keys(mark, near))[:3])
+
+    held, last = None, None
     for batch in batches:
-        if len(batch):
-            keys = window_keys(batch)
-            row, place = np.nonzero(keys)
-            begin = batch["at"].to_numpy()[row] - REACH + place
-            columns = (keys[row, place].view(np.int64), batch["doc_id"].to_numpy()[row], begin.astype(np.int32))
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["window", "doc_id", "begin"])
-
-
-def compare_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(doc_id, begin, end) of what the repeated windows around each anchor cover; all of them overlap there."""
-    for rows, _ in whole_groups(batches, ["mark"]):
-        ids, at = rows["doc_id"].to_numpy(), rows["at"].to_numpy()
-        keys = np.concatenate([window_keys(rows[part : part + 10_000]) for part in range(0, len(at), 10_000)])
-        repeats = keys.ravel() != 0
-        repeats[np.unique(keys, return_index=True)[1]] = False
-        repeats = repeats.reshape(keys.shape)
-        some = repeats.any(1)
-        begin = at - REACH + repeats.argmax(1)
-        end = at - repeats[:, ::-1].argmax(1) + DEPTH
-        yield pa.RecordBatch.from_arrays([pa.array(c[some].astype(t)) for c, t in ((ids, np.int64), (begin, np.int32), (end, np.int32))], names=["doc_id", "begin", "end"])
-
-
-def later_windows(near: DataFrame) -> DataFrame:
-    """(doc_id, begin, end) of the windows around (mark, doc_id, at, signs) rows that repeat earlier ones; no anchor's rows need to meet."""
-    windows = saved(near.mapInArrow(list_windows, "window long, doc_id long, begin int"), "passages")
-    place = F.struct("doc_id", "begin")
-    firsts = windows.groupBy("window").agg(F.min(place).alias("first"), F.count("*").alias("times")).where("times > 1").drop("times")
-    later = windows.join(saved(firsts, "passages"), "window").where(place != F.col("first"))
-    return later.select("doc_id", "begin", (F.col("begin") + DEPTH).alias("end"))
-
-
-def repeated_spans(docs: DataFrame, together: int = 4096) -> DataFrame:
+        known, whole = pc.is_valid(batch["end"]), pc.is_valid(batch["signs"])
+        spans = batch.filter(known)
+        yield span_rows(*(spans[c].to_numpy() for c in ("doc_id", "at", "end")))
+        windows = batch.filter(pc.invert(pc.or_(known, whole)))
+        if len(windows):
+            digit, at = windows["digit"].to_numpy(), windows["at"].to_numpy()
+            later = np.append(digit[0] == last, digit[1:] == digit[:-1])
+            last = digit[-1]
+            yield span_rows(windows["doc_id"].to_numpy()[later], at[later], at[later] + DEPTH)
+        rows = pa.Table.from_batches([batch.filter(whole)])
+        rows = rows if held is None else pa.concat_tables([held, rows])
+        if len(rows):
+            digit = rows["digit"].to_numpy()
+            done = int(np.searchsorted(digit, digit[-1]))
+            held = rows[done:]
+            yield compared(rows[:done])
+    if held is not None:
+        yield compared(held)
+
+
+def repeated_spans(docs: DataFrame, together: int = 64) -> DataFrame:
     """(doc_id, begin, end) of repeated bytes, the end exclusive; spans of a document can overlap and reach over its end.
 
-    ``together``: up to how many differing surroundings of an anchor are compared in one piece.
+    ``together``: up to how many differing surroundings an anchor is sent as a whole, which takes less room than its windows.
     """
     ship_package(docs.sparkSession)
     anchors = docs.mapInArrow(find_anchors, "mark long, around long, doc_id long, at int")
     sorted_ = anchors.repartition("mark").sortWithinPartitions("mark", "around", "doc_id", "at")
     found = saved(sorted_.mapInArrow(repeated_anchors, "mark long, doc_id long, at int, whole boolean"), "passages")
     edges = found.where("not whole").select("mark", "doc_id", "at")
-    crowded = saved(edges.groupBy("mark").agg(F.count("*").alias("times")).where(F.col("times") > together).select("mark"), "passages")
-
-    def surroundings(some: DataFrame) -> DataFrame:
-        lists = some.groupBy("doc_id").agg(F.collect_list(F.struct("at", "mark")).alias("anchors"))
-        return docs.join(lists, "doc_id").select("doc_id", "text", "anchors").mapInArrow(cut_surroundings, "mark long, doc_id long, at int, signs binary")
-
-    near = surroundings(edges.join(crowded, "mark", "left_anti")).repartition("mark").sortWithinPartitions("mark", "doc_id", "at")
+    crowded = edges.groupBy("mark").agg(F.count("*").alias("times")).where(F.col("times") > together).select("mark", F.lit(True).alias("crowded"))
+    asked = edges.join(crowded, "mark", "left").select("doc_id", F.struct("at", "mark", F.coalesce("crowded", F.lit(False)).alias("crowded")).alias("anchor"))
+    lists = asked.groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors"))
+    rows = docs.join(lists, "doc_id").select("doc_id", "text", "anchors").mapInArrow(digits, DIGITS)
+    last = rows.repartition("digit").sortWithinPartitions("digit", "doc_id", "at")
     whole = found.where("whole").select("doc_id", (F.col("at") - REACH).alias("begin"), (F.col("at") + DEPTH).alias("end"))
-    spans = whole.union(near.mapInArrow(compare_windows, "doc_id long, begin int, end int"))
-    return spans if crowded.isEmpty() else spans.union(later_windows(surroundings(edges.join(crowded, "mark", "left_semi"))))
+    return whole.union(last.mapInArrow(compare_digits, SPANS))
 
 
 def cut_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -255,7 +296,7 @@ def cut_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def remove_repeated_passages(docs: DataFrame, together: int = 4096) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, together: int = 64) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept_sha256, kept): what is left of every document."""
     docs = docs.select("doc_id", "text")
     spans = repeated_spans(docs, together).groupBy("doc_id").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))

@@ -73,7 +73,7 @@ def test_repeated_passages(spark):
             seen.add(data[k : k + 100])
         kept = bytes(b for b, g in zip(data, gone) if not g)
         want[i] = (len(data), sum(gone), len(re.findall(b"\1+", gone)), hashlib.sha256(kept).hexdigest(), kept)
-    for together in (4096, 2):  # with 2, most anchors have too many surroundings for one piece
+    for together in (64, 2, 0):  # with 0, every window is dealt by its own bytes
         rows = remove_repeated_passages(frame(spark, texts), together).collect()
         assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256, bytes(r.kept)) for r in rows} == want
     assert remove_repeated_passages(frame(spark, {})).count() == 0
