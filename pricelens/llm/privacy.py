@@ -1,7 +1,7 @@
 r"""Finds personal data, and the terms that would give it away once it is taken out.
 
 Addresses, phone and card numbers are found by their form. Each found value is a protected
-entity. How strongly a term reveals one is estimated from the corpus. What lies around entity
+entity, and so are all addresses of one mail domain together. How strongly a term reveals one is estimated from the corpus. What lies around entity
 e counts by its differing contexts, all else by differing texts: with n(e) the contexts of e,
 n(t, e) those that hold term t, n(t) these and the texts that hold t elsewhere only, and N the
 contexts of e and the texts without e,
@@ -19,6 +19,7 @@ rows are searched each on its own; spans are in code points, the end exclusive.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,6 +36,10 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 IP_PART = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 TERM = r"\p{L}{3,}+"
 SPAN = "struct<start:int,end:int,value:string>"
+#: Matches that are placed together, and characters of text that are looked up together.
+PIECE, BLOCK = 512, 4096
+#: Stands for what lies outside a text; no character has this code.
+OUTSIDE = "\uffff"
 
 
 @dataclass(frozen=True)
@@ -47,17 +52,38 @@ class Disclosure:
     remove: float = 0.95
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value worked out once, however often and deep ``use`` mentions it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def located(text: Column, pattern: str) -> Column:
-    """Start, end and value of each match: the texts between matches tell where they lie."""
-    steps = F.zip_with(F.split(text, pattern), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda gap, hit: F.struct(gap.alias("gap"), hit.alias("hit")))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
+    """Start, end and value of each match: the texts between matches tell where they lie.
+
+    Matches are placed in pieces, so that no long list is copied at each of very many matches.
+    """
+    hits = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    steps = F.filter(F.zip_with(F.split(text, pattern), hits, lambda gap, hit: F.struct(F.char_length(gap).alias("gap"), hit.alias("hit"))), lambda s: s.hit.isNotNull())
+
+    def start(at: Column, kind: str) -> Column:
+        return F.struct(at.alias("at"), F.array().cast(kind).alias("spans"))
 
     def add(sofar: Column, step: Column) -> Column:
-        begin = sofar.at + F.char_length(step.gap)
+        begin = sofar.at + step.gap
         end = begin + F.char_length(step.hit)
         return F.struct(end.alias("at"), F.concat(sofar.spans, F.array(F.struct(begin.alias("start"), end.alias("end"), step.hit.alias("value")))).alias("spans"))
 
-    return F.aggregate(F.filter(steps, lambda s: s.hit.isNotNull()), start, add, lambda done: done.spans)
+    def add_piece(sofar: Column, piece: Column) -> Column:
+        return F.aggregate(
+            piece, start(sofar.at, f"array<{SPAN}>"), add,
+            lambda done: F.struct(done.at.alias("at"), F.concat(sofar.spans, F.array(done.spans)).alias("spans")),
+        )
+
+    def placed(steps: Column) -> Column:
+        pieces = F.transform(F.sequence(F.lit(0), F.floor(F.size(steps) / PIECE).cast("int")), lambda k: F.slice(steps, k * PIECE + 1, PIECE))
+        return F.aggregate(pieces, start(F.lit(0), f"array<array<{SPAN}>>"), add_piece, lambda done: F.flatten(done.spans))
+
+    return bound(steps, placed)
 
 
 def digits(value: Column) -> Column:
@@ -97,16 +123,33 @@ def marked(spans: dict[str, Column]) -> Column:
     return F.array_sort(F.concat(*each))
 
 
+def contexts(text: Column, spans: Column, reach: int) -> Column:
+    """(entity, context) of each span: the words within ``reach`` characters on either side, in lower case.
+
+    A long text is cut into overlapping blocks first, so that no span is searched for from its beginning.
+    """
+    # one character more on either side tells whether a word is cut there; such words are left out
+    edge = reach + 1
+    whole = F.concat(F.lit(OUTSIDE * reach + " "), text, F.lit(" " + OUTSIDE * reach))
+    blocks = F.transform(F.sequence(F.lit(0), F.floor(F.char_length(text) / BLOCK).cast("int")), lambda k: F.substring(whole, k * BLOCK + 1, F.lit(BLOCK + 2 * edge)))
+
+    def near(blocks: Column, span: Column) -> Column:
+        # in its block, a place lies ``edge`` characters further on
+        before = F.substring(F.get(blocks, F.floor(span.start / BLOCK).cast("int")), span.start % BLOCK + 1, F.lit(edge))
+        after = F.substring(F.get(blocks, F.floor(span.end / BLOCK).cast("int")), span.end % BLOCK + edge + 1, F.lit(edge))
+        words = F.lower(F.regexp_replace(F.translate(F.concat(before, span.value, after), OUTSIDE, ""), r"^\p{L}++|(?<!\p{L})\p{L}++$", ""))
+        return F.struct(F.lower(span.value).alias("entity"), F.regexp_replace(words, r"[^\s\p{L}]++\S*+", " ").alias("context"))
+
+    return bound(blocks, lambda cut: F.transform(spans, lambda span: near(cut, span)))
+
+
 def disclosing_terms(docs: DataFrame, found: DataFrame, rule: Disclosure) -> DataFrame:
     """(doc_id, terms) of the documents that mention an entity: each term with its disclosure."""
-    # one character more on either side tells whether a word is cut there; such words are left out
-    begin, size = F.col("span.start") + 1 - rule.reach, F.col("span.end") - F.col("span.start") + 2 * rule.reach + 2
-    near = F.substring(F.concat(F.lit(" "), "text", F.lit(" ")), F.greatest(begin, F.lit(1)), size + F.least(begin - 1, F.lit(0)))
-    near = F.lower(F.regexp_replace(near, r"^\p{L}++|(?<!\p{L})\p{L}++$", ""))
-    mentions = (
-        docs.join(found.where(F.size("spans") > 0), "doc_id").select("doc_id", "text", F.explode("spans").alias("span"))
-        .select("doc_id", F.lower("span.value").alias("entity"), F.regexp_replace(near, r"[^\s\p{L}]++\S*+", " ").alias("context"))
-    )
+    with_spans = docs.join(found.where(F.size("spans") > 0), "doc_id")
+    mentions = with_spans.select("doc_id", F.explode(contexts(F.col("text"), F.col("spans"), rule.reach)).alias("near")).select("doc_id", "near.*")
+    # addresses of one mail domain are an entity together, so that a rare address has contexts to learn from
+    domain = F.regexp_extract("entity", "@.*", 0)
+    mentions = mentions.select("doc_id", F.explode(F.when(domain == "", F.array("entity")).otherwise(F.array("entity", domain))).alias("entity"), "context")
     mentions = saved(mentions, "disclosure")
     firsts = saved(docs.groupBy(F.md5("text").alias("print")).agg(F.min("doc_id").alias("doc_id")).select("doc_id"), "disclosure")
     differing = mentions.join(firsts, "doc_id", "left_semi")

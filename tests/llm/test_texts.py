@@ -134,6 +134,29 @@ def test_copies_hide_no_disclosing_term(spark):
     assert all("Zanthorpe" in told[k] for k in range(63)) and all("Quillon" in told[k] for k in range(63, 125)) and not told[125]
 
 
+def test_addresses_of_one_domain_share_their_terms(spark):
+    # made-up addresses that occur once each, beside the name of their firm
+    texts = [f"{w} of Brambleworks wrote from {w}@firm.example about {w}s" for w in ("alpha", "beta", "gamma", "delta")] + ["plain words of those who wrote from about things"] * 9
+    texts += [f"{w} plain words of those who wrote from here about {w}" for w in words(12, 30)]
+    found = privacy.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    told = {r.doc_id: {texts[r.doc_id][s.start : s.end] for s in r.spans if s.kind == privacy.KINDS.index("removed")} for r in found.collect()}
+    assert all("Brambleworks" in told[k] for k in range(4)) and not any(told[k] for k in range(4, len(texts)))
+
+
+def test_very_many_addresses_and_contexts_across_blocks(spark):
+    # made-up addresses, more than are placed together, in a text of several blocks
+    text = " ".join(f"né{k} wrote from a{k}@b.example" for k in range(1300))
+    docs = spark.createDataFrame([(1, text), (2, None)], "doc_id long, text string")
+    got = {r.doc_id: r for r in privacy.find_personal_data(docs).select("doc_id", "base", privacy.contexts(F.lit(text), F.col("base"), 80).alias("near")).collect()}
+    want = [(m.start(), m.end(), m[0]) for m in re.finditer(r"a\d+@b\.example", text)]
+    assert [(s.start, s.end, s.value) for s in got[1].base] == want and not got[2].base
+    for (begin, end, value), near in zip(want, got[1].near):
+        around = f" {text} "[max(0, begin + 1 - 81) : end + 1 + 81]
+        around = re.sub(r"^[^\W\d_]+|(?<![^\W\d_])[^\W\d_]+$", "", around).lower()
+        assert tuple(near) == (value, re.sub(r"(?:(?!\s)[\W\d_])+\S*", " ", around))
+    assert privacy.find_personal_data(docs.where("false")).count() == 0
+
+
 def test_neighbours_reach_nine_tenths(spark):
     vectors = np.random.default_rng(3).standard_normal((3000, 16)) + 2 * np.random.default_rng(4).standard_normal((8, 16))[np.arange(3000) % 8]
     rows = [(k, v.tolist()) for k, v in enumerate(vectors)] + [(5000, None), (5020, [0.0] * 16), (5040, [float("nan")] * 16)]
