@@ -1,17 +1,18 @@
 """Removes lines that repeat an earlier line of the corpus, exactly or nearly.
 
-A line's tokens are its five-word shingles; a line with fewer words is one token. A line goes if an earlier one (of a smaller
-``doc_id``, or higher up in the document) shares tokens with it to a Jaccard similarity of
-0.75 or more. The join is exact. Tokens are put in order of rarity, the corpus's frequent
-ones last. Two lines that are similar enough share a token among the first quarter of
-both, so only these are joined. A pair is passed over if the lengths, or the places of the
-shared token, or the parities of all tokens leave too few tokens to share. The rest is verified
-on the lines themselves: each line against a few candidates for each token first, and against
-all others if none of these matches. So a group of near copies gives few pairs a line.
-
-So lines of one token, such as titles or sentences written without spaces, go if they repeat
-exactly, but for white space and the case of A-Z. Lines without words stay. A null text has no
-lines and stays null. A repeated document loses all its words.
+A line's tokens are its words, without regard to the case of A-Z; a word's second occurrence in the line is a token of
+its own, and so on. A line goes if an earlier one (of a smaller ``doc_id``, or higher up in the document) shares
+tokens with it to a Jaccard similarity of 0.75 or more. So a line of 12 words goes if one word of it was changed,
+and the order of words doesn't count. The join is exact.
+
+Tokens are put in order of rarity, the corpus's frequent ones last. Two lines that are similar enough share a token
+among the first seventh of the shorter one and the first quarter of the longer one, so only these are compared.
+They meet at the rarest token they share, so all tokens before it differ. A pair is passed over if the lengths, or these
+places and the parities of the tokens that follow, leave too few tokens to share. The rest is verified on the lines
+themselves: each line against a few candidates for each token first, and against all others if none of these matches.
+So a group of near copies gives few pairs a line.
+
+Lines without words stay. A null text has no lines and stays null. A repeated document loses all its words.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 
 from pricelens.llm.corpus import saved, table
 from pricelens.llm.near_copies import whole_groups
-from pricelens.llm.text_arrays import Splitter, among, mixed, shingles, text_slices
+from pricelens.llm.text_arrays import STEP, Splitter, among, mixed, ordered, text_slices
 from pricelens.session import ship_package
 
 
@@ -35,15 +36,27 @@ class LineRule:
     """``frequent``: how many of the corpus's most frequent tokens are known by count; the others count as rare.
 
     ``tries``: candidates of a line for each token that are verified before the others.
+    ``cell``: lines with a token that occurs more often than this are dealt to several cells, and each two cells are compared.
     """
 
     percent: int = 75
-    size: int = 5
-    frequent: int = 50_000
+    frequent: int = 100_000
     tries: int = 4
+    cell: int = 250_000
 
 
-def line_tokens(column: pa.Array, size: int, least: int = 1) -> Iterator[tuple]:
+def numbered_words(words: np.ndarray, lines: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(line, token) of every word, ordered by line and word; equal words of a line are told apart by their number."""
+    order = ordered(lines, words)
+    words, lines = words[order], lines[order]
+    new = np.ones(len(words), bool)
+    new[1:] = (words[1:] != words[:-1]) | (lines[1:] != lines[:-1])
+    place = np.arange(len(words))
+    number = place - np.maximum.accumulate(np.where(new, place, 0))
+    return lines, mixed(words + number.astype(np.uint64) * STEP)
+
+
+def line_tokens(column: pa.Array, least: int = 1) -> Iterator[tuple]:
     """For slices of texts: rows, text index and number of each line of at least ``least`` tokens; line index and hash of each token."""
     words, lines = Splitter(fold_case=True), Splitter(b"\n")
     for rows, data, offsets in text_slices(column):
@@ -54,7 +67,7 @@ def line_tokens(column: pa.Array, size: int, least: int = 1) -> Iterator[tuple]:
         number = np.arange(len(begins)) - np.searchsorted(text, text)
         starts, _, _ = words.spans(data, np.append(begins, len(data)))
         of = np.searchsorted(begins, starts, side="right") - 1
-        owner, token = shingles(words.hashes(data, starts), of, size)
+        owner, token = numbered_words(words.hashes(data, starts), of)
         enough = np.bincount(owner, minlength=len(begins)) >= least
         keep = enough[owner]
         place = np.cumsum(enough) - 1
@@ -66,15 +79,9 @@ def prints_of(owner: np.ndarray, tokens: np.ndarray, n: int) -> np.ndarray:
     return np.add.reduceat(mixed(tokens ^ np.uint64(0xA5A5A5A5)), np.searchsorted(owner, np.arange(n))) if n else np.zeros(0, np.uint64)
 
 
-def bits_of(owner: np.ndarray, tokens: np.ndarray, n: int) -> np.ndarray:
-    """64 parities of each line's tokens; two lines differ in at least as many tokens as parities."""
-    marks = np.uint64(1) << (tokens & np.uint64(63))
-    return np.bitwise_xor.reduceat(marks, np.searchsorted(owner, np.arange(n))) if n else np.zeros(0, np.uint64)
-
-
 LINES = "doc_id long, line int, print long, times int"
-PREFIXES = "token long, print long, bits long, doc_id long, line int, size int, place int"
-NEAR = "doc_id long, line int, by_doc long, by_line int, token long, size int, more boolean"
+PREFIXES = "cell long, print long, bits long, doc_id long, line int, size int, place int"
+NEAR = "doc_id long, line int, by_doc long, by_line int, cell long, size int, more boolean"
 SETS = "doc_id long, line int, tokens array<long>, marks array<long>"
 
 
@@ -83,18 +90,18 @@ def named(schema: str, *columns: np.ndarray | pa.Array) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=[field.split()[0] for field in schema.split(", ")])
 
 
-def list_lines(batches: Iterator[pa.RecordBatch], rule: LineRule) -> Iterator[pa.RecordBatch]:
+def list_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """LINES rows of every line with words.
 
-    Rows without a line give a token that occurs in several longer lines of a slice (``print``) and how often (``times``).
+    Rows without a line give a token that occurs in several lines of a slice (``print``) and how often (``times``).
     """
     for batch in batches:
         ids = batch.column(0).to_numpy()
-        for rows, text, number, owner, tokens in line_tokens(batch.column(1), rule.size):
+        for rows, text, number, owner, tokens in line_tokens(batch.column(1)):
             n = len(text)
             yield named(LINES, ids[rows][text], number.astype(np.int32), prints_of(owner, tokens, n).view(np.int64), pa.nulls(n, pa.int32()))
             value, times = np.unique(tokens[np.bincount(owner, minlength=n)[owner] > 1], return_counts=True)
-            value, times = value[times > 3].view(np.int64), times[times > 3].astype(np.int32)
+            value, times = value[times > 1].view(np.int64), times[times > 1].astype(np.int32)
             yield named(LINES, pa.nulls(len(value), pa.int64()), pa.nulls(len(value), pa.int32()), value, times)
 
 
@@ -118,71 +125,108 @@ class Earliest:
         return marks
 
 
-def prefixes(batches: Iterator[pa.RecordBatch], frequent: np.ndarray, rule: LineRule) -> Iterator[pa.RecordBatch]:
+def prefixes(batches: Iterator[pa.RecordBatch], frequent: np.ndarray, times: np.ndarray, rule: LineRule) -> Iterator[pa.RecordBatch]:
     """PREFIXES rows of the rarest tokens of each line; a task lists equal lines once, or again if it meets an earlier one.
 
-    Lines of one token are left out: only equal lines are similar enough to them, and these are found by their fingerprints.
+    ``bits`` are 64 parities of the tokens that come after the row's own. Lines of one token are left out: only equal
+    lines are similar enough to them, and these are found by their fingerprints.
     """
     seen = Earliest()
     order = np.argsort(frequent)
     for batch in batches:
         ids = batch.column(0).to_numpy()
-        for rows, text, number, owner, tokens in line_tokens(batch.column(1), rule.size, 2):
+        for rows, text, number, owner, tokens in line_tokens(batch.column(1), 2):
             n, docs = len(text), ids[rows][text]
-            prints, bits = prints_of(owner, tokens, n), bits_of(owner, tokens, n)
+            prints = prints_of(owner, tokens, n)
             mine = seen.add(prints, docs)[owner]
             owner, tokens = owner[mine], tokens[mine]
             common = np.zeros(len(tokens), np.int64)
             if len(frequent):
                 hit = among(tokens, frequent[order])
                 common[hit] = len(frequent) - order[np.searchsorted(frequent[order], tokens[hit])]
-            # a line's tokens come in order of their hashes, which decides between equally rare ones
-            tokens = tokens[np.argsort(owner * (len(frequent) + 1) + common, kind="stable")]
+            # a line's tokens come in order of their words' hashes, which decides between equally rare ones
+            sort = np.argsort(owner * (len(frequent) + 1) + common, kind="stable")
+            tokens, common = tokens[sort], common[sort]
             size = np.bincount(owner, minlength=n)
-            place = np.arange(len(owner)) - (np.cumsum(size) - size)[owner]
+            ends = np.cumsum(size)
+            place = np.arange(len(owner)) - (ends - size)[owner]
+            bits = np.bitwise_xor.accumulate(np.uint64(1) << (tokens & np.uint64(63)))
+            bits ^= bits[ends[owner] - 1]
             size = size[owner]
-            near = place <= size - -(-rule.percent * size // 100)
+            near = np.flatnonzero(place <= size - -(-rule.percent * size // 100))
+            cells = np.ones(len(near), np.int64)
+            known = common[near] > 0
+            cells[known] += times[len(frequent) - common[near][known]] // rule.cell
+            copy = np.repeat(np.arange(len(near)), cells)
+            other = np.arange(len(copy)) - np.repeat(np.cumsum(cells) - cells, cells)
+            near, cells = near[copy], cells[copy]
             of = owner[near]
+            home = (prints[of] % cells.astype(np.uint64)).astype(np.int64)
+            pair = np.minimum(home, other) * cells + np.maximum(home, other)
             yield named(
-                PREFIXES, tokens[near].view(np.int64), prints[of].view(np.int64), bits[of].view(np.int64), docs[of],
-                number[of].astype(np.int32), size[near].astype(np.int32), place[near].astype(np.int32),
+                PREFIXES, mixed(tokens[near] + pair.astype(np.uint64) * STEP).view(np.int64), prints[of].view(np.int64), bits[near].view(np.int64),
+                docs[of], number[of].astype(np.int32), size[near].astype(np.int32), place[near].astype(np.int32),
             )
 
 
+def gathered(batches: Iterator[pa.RecordBatch], rows: int = 1 << 17) -> Iterator[pa.RecordBatch]:
+    """The same rows in fewer, larger batches."""
+    held, n = [], 0
+    for batch in batches:
+        held.append(batch)
+        n += len(batch)
+        if n >= rows:
+            yield pa.Table.from_batches(held).combine_chunks().to_batches()[0]
+            held, n = [], 0
+    yield from held
+
+
 def candidates(batches: Iterator[pa.RecordBatch], rule: LineRule) -> Iterator[pa.RecordBatch]:
-    """NEAR rows: each line with the nearest earlier ones that share a token and pass the filters.
+    """NEAR rows: each line with some earlier ones that share a token and pass the filters.
 
-    A line with ``rule.tries`` of them looks no further. If it has others left to look at, it is marked
-    ``more``, and all lines with that token are listed, each once, for a later look.
+    A line with ``rule.tries`` of them looks no further. It is marked ``more``, and all lines of
+    that cell are listed, each once, for a later look.
     """
-    for rows, _ in whole_groups(batches, ["token"]):
-        token = rows["token"].to_numpy()
-        same = token[1:] == token[:-1]
+    for rows, _ in whole_groups(gathered(batches), ["cell"]):
+        cell = rows["cell"].to_numpy()
+        same = cell[1:] == cell[:-1]
         rows = rows.filter(pa.array(np.append(same, False) | np.append(False, same)))
-        token, prints, bits, docs, line, size, place = (rows[c].to_numpy() for c in rows.column_names)
-        order = np.lexsort((line, docs, prints, token))
-        order = order[np.append(True, (np.diff(prints[order]) != 0) | (np.diff(token[order]) != 0))[: len(order)]]
-        order = order[np.lexsort((line[order], docs[order], token[order]))]
-        token, bits, docs, line, size, place = (c[order] for c in (token, bits, docs, line, size.astype(np.int64), place.astype(np.int64)))
-        n = len(token)
-        group = np.cumsum(np.append(True, np.diff(token) != 0)[:n]) - 1
-        before = np.arange(n) - np.searchsorted(group, group)
+        cell, prints, bits, docs, line, size, place = (rows[c].to_numpy() for c in rows.column_names)
+        order = np.lexsort((line, docs, prints, cell))
+        order = order[np.append(True, (np.diff(prints[order]) != 0) | (np.diff(cell[order]) != 0))[: len(order)]]
+        order = order[np.lexsort((line[order], docs[order], size[order], cell[order]))]
+        cell, bits, docs, line, size, place = (c[order] for c in (cell, bits, docs, line, size.astype(np.int64), place.astype(np.int64)))
+        n = len(cell)
+        group = np.cumsum(np.append(True, np.diff(cell) != 0)[:n]) - 1
+        age = np.empty(n, np.int64)
+        age[np.lexsort((line, docs))] = np.arange(n)
+        # the shorter line of a pair shares a token among its first ones, a seventh of them at 75 percent
+        first = np.flatnonzero(place <= size + -2 * rule.percent * size // (100 + rule.percent))
         tried, more, found = np.zeros(n, np.int64), np.zeros(n, bool), []
-        own, step = np.flatnonzero(before), 0
-        while len(own):
-            step += 1
-            other = own - step
-            a, b = size[own], size[other]
-            most = np.minimum(a - place[own], b - place[other]) + np.minimum(place[own], place[other])
-            most = np.minimum(most, (a + b - np.bitwise_count((bits[own] ^ bits[other]).view(np.uint64))) // 2)
-            fits = 100 * most >= rule.percent * (a + b - most)
-            if fits.any():
-                found.append((own[fits], other[fits]))
-                tried[own[fits]] += 1
-            own = own[before[own] > step]
-            enough = tried[own] >= rule.tries
-            more[own[enough]] = True
-            own = own[~enough]
+
+        def look(own: np.ndarray, at: np.ndarray, others: np.ndarray, step: int) -> None:
+            """Compares each line with ``others[at]`` and on in steps, as long as these are of its cell and near its length."""
+            while len(own):
+                inside = (at >= 0) & (at < len(others))
+                own, at = own[inside], at[inside]
+                other = others[at]
+                a, b = size[own], size[other]
+                inside = (group[own] == group[other]) & (100 * np.minimum(a, b) >= rule.percent * np.maximum(a, b))
+                own, at, other, a, b = own[inside], at[inside], other[inside], a[inside], b[inside]
+                most = (a + b - place[own] - place[other] - np.bitwise_count((bits[own] ^ bits[other]).view(np.uint64))) // 2
+                fits = (age[other] < age[own]) & (100 * most >= rule.percent * (a + b - most))
+                if fits.any():
+                    found.append((own[fits], other[fits]))
+                    tried[own[fits]] += 1
+                    enough = tried[own] >= rule.tries
+                    more[own[enough]] = True
+                    own, at = own[~enough], at[~enough]
+                at = at + step
+
+        every = np.arange(n)
+        look(every, np.searchsorted(first, every) - 1, first, -1)
+        longer = first[~more[first]]
+        look(longer, longer + 1, every, 1)
         if found:
             x, y = (np.concatenate(side) for side in zip(*found))
             none = [pa.nulls(len(x), kind) for kind in (pa.int64(), pa.int32(), pa.bool_())]
@@ -190,14 +234,14 @@ def candidates(batches: Iterator[pa.RecordBatch], rule: LineRule) -> Iterator[pa
         if more.any():
             listed = np.isin(group, group[more])
             none = [pa.nulls(int(listed.sum()), kind) for kind in (pa.int64(), pa.int32())]
-            yield named(NEAR, docs[listed], line[listed], *none, token[listed], size[listed].astype(np.int32), more[listed])
+            yield named(NEAR, docs[listed], line[listed], *none, cell[listed], size[listed].astype(np.int32), more[listed])
 
 
-def tokens_of_lines(batches: Iterator[pa.RecordBatch], rule: LineRule) -> Iterator[pa.RecordBatch]:
+def tokens_of_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """SETS rows of the lines that (doc_id, text, lines) batches ask for; ``marks`` are 256 parities of the tokens."""
     for batch in batches:
         ids, asked = batch.column(0).to_numpy(), batch.column(2)
-        for rows, text, number, owner, tokens in line_tokens(batch.column(1), rule.size, 2):
+        for rows, text, number, owner, tokens in line_tokens(batch.column(1), 2):
             lists = asked[rows]
             key = lambda t, n: t.astype(np.uint64) << np.uint64(32) | n.astype(np.uint64)
             wanted = np.sort(key(np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy()), lists.flatten().to_numpy()))
@@ -216,17 +260,18 @@ def repeated_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataFrame:
     """(doc_id, line) of every line that repeats an earlier one; lines are numbered from 0."""
     ship_package(docs.sparkSession)
     docs = docs.select("doc_id", "text")
-    listed = saved(docs.mapInArrow(lambda b: list_lines(b, rule), LINES), "lines")
+    listed = saved(docs.mapInArrow(list_lines, LINES), "lines")
     counted = listed.where("line is null").groupBy(F.col("print").alias("token")).agg(F.sum("times").alias("times"))
     top = counted.orderBy(F.desc("times"), "token").limit(rule.frequent).toArrow()
     frequent = top["token"].to_numpy().view(np.uint64) if top.num_rows else np.zeros(0, np.uint64)
-    rare = docs.mapInArrow(lambda b: prefixes(b, frequent, rule), PREFIXES)
-    near = saved(rare.repartition("token").sortWithinPartitions("token").mapInArrow(lambda b: candidates(b, rule), NEAR), "lines")
+    times = top["times"].to_numpy()
+    rare = docs.mapInArrow(lambda b: prefixes(b, frequent, times, rule), PREFIXES)
+    near = saved(rare.repartition("cell").sortWithinPartitions("cell").mapInArrow(lambda b: candidates(b, rule), NEAR), "lines")
 
     pairs = near.where("by_doc is not null").select("doc_id", "line", "by_doc", "by_line").distinct()
     places = near.select("doc_id", "line").union(pairs.select("by_doc", "by_line"))
     asked = places.groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
-    sets = docs.join(asked, "doc_id").select("doc_id", "text", "lines").mapInArrow(lambda b: tokens_of_lines(b, rule), SETS)
+    sets = docs.join(asked, "doc_id").select("doc_id", "text", "lines").mapInArrow(tokens_of_lines, SETS)
     sets = saved(sets, "lines")
     marks = sets.select("doc_id", "line", *(F.col("marks")[k].alias(f"marks_{k}") for k in range(4)))
     sets = sets.drop("marks")
@@ -238,14 +283,14 @@ def repeated_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataFrame:
         return saved(hits.select("doc_id", "line").distinct(), "lines")
 
     found = matched(pairs)
-    left = near.where("more").join(found, ["doc_id", "line"], "left_anti").select("token", "doc_id", "line", "size").join(marks, ["doc_id", "line"])
+    left = near.where("more").join(found, ["doc_id", "line"], "left_anti").select("cell", "doc_id", "line", "size").join(marks, ["doc_id", "line"])
     left = saved(left, "lines")
-    others = near.where("token is not null").join(left.select("token").distinct(), "token", "left_semi").join(marks, ["doc_id", "line"])
-    others = others.select("token", *(F.col(c).alias(f"by_{c}") for c in ("doc_id", "line", "size", *marks.columns[2:])))
+    others = near.where("cell is not null").join(left.select("cell").distinct(), "cell", "left_semi").join(marks, ["doc_id", "line"])
+    others = others.select("cell", *(F.col(c).alias(f"by_{c}") for c in ("doc_id", "line", "size", *marks.columns[2:])))
     sizes = F.col("size") + F.col("by_size")
     most = sizes - sum(F.bit_count(F.col(f"marks_{k}").bitwiseXOR(F.col(f"by_marks_{k}"))) for k in range(4))  # twice the tokens that can be shared
     sooner = F.expr("by_doc_id < doc_id or by_doc_id = doc_id and by_line < line")
-    rest = left.join(others, "token").where(sooner & (100 * most >= rule.percent * (2 * sizes - most))).withColumnRenamed("by_doc_id", "by_doc")
+    rest = left.join(others, "cell").where(sooner & (100 * most >= rule.percent * (2 * sizes - most))).withColumnRenamed("by_doc_id", "by_doc")
     rest = rest.select("doc_id", "line", "by_doc", "by_line").distinct()
     found = found.union(matched(rest))
 

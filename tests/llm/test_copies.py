@@ -1,14 +1,16 @@
 """Repeated passages, repeated lines and near copies against brute force."""
 
 import hashlib
+import random
 import re
+from collections import Counter
 from itertools import combinations
 
 from pricelens.llm.components import connected_components
-from pricelens.llm.line_dedup import repeated_lines, without_repeated_lines
+from pricelens.llm.line_dedup import LineRule, repeated_lines, without_repeated_lines
 from pricelens.llm.near_copies import link_copies
 from pricelens.llm.repeated_passages import remove_repeated_passages
-from tests.llm.cases import documents, frame
+from tests.llm.cases import documents, frame, words
 
 
 def shingle_set(text):
@@ -16,6 +18,13 @@ def shingle_set(text):
     return {tuple(found[k : k + 5]) for k in range(max(1, len(found) - 4))} if found else set()
 
 
+def numbered_words(line):
+    seen = Counter()
+    for word in re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), line)):
+        seen[word] += 1
+    return {(word, k) for word, times in seen.items() for k in range(times)}
+
+
 def alike(a, b):
     return bool(a and b) and 100 * len(a & b) >= 75 * len(a | b)
 
@@ -43,15 +52,20 @@ def test_near_copies(spark):
     assert link_copies(frame(spark, {})).count() == 0
 
 
-def test_repeated_lines(spark):
-    texts = documents() | {60: "A Title\n日本語の行です\nfive words are one token\n\n}", 61: "a  title\nA\n\n日本語の行です\nFive words are one token\n}\n}"}
-    seen, want = [], set()
+def repeats(texts):
+    seen, found = [], set()
     for i, text in sorted(texts.items()):
         for n, line in enumerate((text or "").split("\n")):
-            if own := shingle_set(line):
+            if own := numbered_words(line):
                 if any(alike(own, other) for other in seen):
-                    want.add((i, n))
+                    found.add((i, n))
                 seen.append(own)
+    return found
+
+
+def test_repeated_lines(spark):
+    texts = documents() | {60: "A Title\n日本語の行です\nfive words are one line\n\n}", 61: "a  title\nA\n\n日本語の行です\nFive words are one line\n}\n}"}
+    want = repeats(texts)
     assert {(61, 0), (61, 3), (61, 4), (61, 5), (61, 6)} <= want
     assert {tuple(r) for r in repeated_lines(frame(spark, texts)).collect()} == want
     left = {r.doc_id: r.text for r in without_repeated_lines(frame(spark, texts)).collect()}
@@ -60,6 +74,24 @@ def test_repeated_lines(spark):
     assert repeated_lines(frame(spark, {})).count() == 0
 
 
+def test_lines_with_changed_words(spark):
+    line = words(7, 12)
+    texts = {1: " ".join(line), 2: " ".join([*line[:6], "other", *line[7:]]), 3: " ".join([*line[:5], "two", "others", *line[7:]])}
+    assert {tuple(r) for r in repeated_lines(frame(spark, texts)).collect()} == {(2, 0)} == repeats(texts)
+
+
+def test_groups_of_lines_near_the_threshold(spark):
+    draw, texts = random.Random(5), {}
+    bases = [words(s, n) for s, n in ((20, 8), (21, 16), (22, 30), (23, 90), (24, 260))]
+    for k in range(240):  # lines of one group differ from each other by about as much as the threshold allows
+        base = bases[k % 5]
+        changed = [w if draw.random() > 0.08 else draw.choice(["the", "of", f"w{k}"]) for w in base if draw.random() > 0.04]
+        texts[k] = " ".join(changed) + "\nthe of the of " + draw.choice(["the", "and of", "a b"])
+    want = repeats(texts)
+    for rule in (LineRule(), LineRule(frequent=40, tries=1, cell=50)):
+        assert {tuple(r) for r in repeated_lines(frame(spark, texts), rule).collect()} == want
+
+
 def test_repeated_passages(spark):
     texts = documents() | {70 + k: f"{k} " * 40 + documents()[5][:300] + f" {k}" * 40 for k in range(8)}
     texts |= {50: "ab" * 200, 51: "q" + "ab" * 90, 52: (documents()[5] or "")[30:160] + "!"}
