@@ -9,7 +9,7 @@ Tokens are put in order of rarity, the corpus's frequent ones last. Two lines th
 among the first seventh of the shorter one and the first quarter of the longer one, so only these are compared.
 They meet at the rarest token they share, so all tokens before it differ. A pair is passed over if the lengths, or these
 places and the parities of the tokens that follow, leave too few tokens to share. The rest is verified on the lines
-themselves: each line against a few candidates for each token first, and against all others if none of these matches.
+themselves: each line against its likeliest candidate first, and against all others if that one doesn't match.
 So a group of near copies gives few pairs a line.
 
 Lines without words stay. A null text has no lines and stays null. A repeated document loses all its words.
@@ -35,7 +35,7 @@ from pricelens.session import ship_package
 class LineRule:
     """``frequent``: how many of the corpus's most frequent tokens are known by count; the others count as rare.
 
-    ``tries``: candidates of a line for each token that are verified before the others.
+    ``tries``: candidates of a line for each token, of which the likeliest is verified before all others.
     ``cell``: lines with a token that occurs more often than this are dealt to several cells, and each two cells are compared.
     """
 
@@ -80,8 +80,8 @@ def prints_of(owner: np.ndarray, tokens: np.ndarray, n: int) -> np.ndarray:
 
 
 LINES = "doc_id long, line int, print long, times int"
-PREFIXES = "cell long, print long, bits long, doc_id long, line int, size int, place int"
-NEAR = "doc_id long, line int, by_doc long, by_line int, cell long, size int, more boolean"
+PREFIXES = "cell long, print long, even long, odd long, doc_id long, line int, size int, place int"
+NEAR = "doc_id long, line int, by_doc long, by_line int, cell long, size int, more boolean, gap long"
 SETS = "doc_id long, line int, tokens array<long>, marks array<long>"
 
 
@@ -101,7 +101,7 @@ def list_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             n = len(text)
             yield named(LINES, ids[rows][text], number.astype(np.int32), prints_of(owner, tokens, n).view(np.int64), pa.nulls(n, pa.int32()))
             value, times = np.unique(tokens[np.bincount(owner, minlength=n)[owner] > 1], return_counts=True)
-            value, times = value[times > 1].view(np.int64), times[times > 1].astype(np.int32)
+            value, times = value[times > 3].view(np.int64), times[times > 3].astype(np.int32)
             yield named(LINES, pa.nulls(len(value), pa.int64()), pa.nulls(len(value), pa.int32()), value, times)
 
 
@@ -128,7 +128,7 @@ class Earliest:
 def prefixes(batches: Iterator[pa.RecordBatch], frequent: np.ndarray, times: np.ndarray, rule: LineRule) -> Iterator[pa.RecordBatch]:
     """PREFIXES rows of the rarest tokens of each line; a task lists equal lines once, or again if it meets an earlier one.
 
-    ``bits`` are 64 parities of the tokens that come after the row's own. Lines of one token are left out: only equal
+    ``even`` and ``odd`` are 64 parities each of the tokens that come after the row's own. Lines of one token are left out: only equal
     lines are similar enough to them, and these are found by their fingerprints.
     """
     seen = Earliest()
@@ -150,8 +150,9 @@ def prefixes(batches: Iterator[pa.RecordBatch], frequent: np.ndarray, times: np.
             size = np.bincount(owner, minlength=n)
             ends = np.cumsum(size)
             place = np.arange(len(owner)) - (ends - size)[owner]
-            bits = np.bitwise_xor.accumulate(np.uint64(1) << (tokens & np.uint64(63)))
-            bits ^= bits[ends[owner] - 1]
+            marks = np.uint64(1) << (tokens >> np.uint64(1) & np.uint64(63))
+            even, odd = (np.bitwise_xor.accumulate(np.where(tokens & np.uint64(1) == k, marks, np.uint64(0))) for k in (0, 1))
+            even, odd = (bits ^ bits[ends[owner] - 1] for bits in (even, odd))
             size = size[owner]
             near = np.flatnonzero(place <= size - -(-rule.percent * size // 100))
             cells = np.ones(len(near), np.int64)
@@ -164,8 +165,8 @@ def prefixes(batches: Iterator[pa.RecordBatch], frequent: np.ndarray, times: np.
             home = (prints[of] % cells.astype(np.uint64)).astype(np.int64)
             pair = np.minimum(home, other) * cells + np.maximum(home, other)
             yield named(
-                PREFIXES, mixed(tokens[near] + pair.astype(np.uint64) * STEP).view(np.int64), prints[of].view(np.int64), bits[near].view(np.int64),
-                docs[of], number[of].astype(np.int32), size[near].astype(np.int32), place[near].astype(np.int32),
+                PREFIXES, mixed(tokens[near] + pair.astype(np.uint64) * STEP).view(np.int64), prints[of].view(np.int64),
+                even[near].view(np.int64), odd[near].view(np.int64), docs[of], number[of].astype(np.int32), size[near].astype(np.int32), place[near].astype(np.int32),
             )
 
 
@@ -182,7 +183,7 @@ def gathered(batches: Iterator[pa.RecordBatch], rows: int = 1 << 17) -> Iterator
 
 
 def candidates(batches: Iterator[pa.RecordBatch], rule: LineRule) -> Iterator[pa.RecordBatch]:
-    """NEAR rows: each line with some earlier ones that share a token and pass the filters.
+    """NEAR rows: each line with some earlier ones that share a token and pass the filters; they differ in ``gap`` tokens at least.
 
     A line with ``rule.tries`` of them looks no further. It is marked ``more``, and all lines of
     that cell are listed, each once, for a later look.
@@ -191,11 +192,11 @@ def candidates(batches: Iterator[pa.RecordBatch], rule: LineRule) -> Iterator[pa
         cell = rows["cell"].to_numpy()
         same = cell[1:] == cell[:-1]
         rows = rows.filter(pa.array(np.append(same, False) | np.append(False, same)))
-        cell, prints, bits, docs, line, size, place = (rows[c].to_numpy() for c in rows.column_names)
+        cell, prints, even, odd, docs, line, size, place = (rows[c].to_numpy() for c in rows.column_names)
         order = np.lexsort((line, docs, prints, cell))
         order = order[np.append(True, (np.diff(prints[order]) != 0) | (np.diff(cell[order]) != 0))[: len(order)]]
         order = order[np.lexsort((line[order], docs[order], size[order], cell[order]))]
-        cell, bits, docs, line, size, place = (c[order] for c in (cell, bits, docs, line, size.astype(np.int64), place.astype(np.int64)))
+        cell, even, odd, docs, line, size, place = (c[order] for c in (cell, even, odd, docs, line, size.astype(np.int64), place.astype(np.int64)))
         n = len(cell)
         group = np.cumsum(np.append(True, np.diff(cell) != 0)[:n]) - 1
         age = np.empty(n, np.int64)
@@ -213,10 +214,11 @@ def candidates(batches: Iterator[pa.RecordBatch], rule: LineRule) -> Iterator[pa
                 a, b = size[own], size[other]
                 inside = (group[own] == group[other]) & (100 * np.minimum(a, b) >= rule.percent * np.maximum(a, b))
                 own, at, other, a, b = own[inside], at[inside], other[inside], a[inside], b[inside]
-                most = (a + b - place[own] - place[other] - np.bitwise_count((bits[own] ^ bits[other]).view(np.uint64))) // 2
+                apart = sum(np.bitwise_count((bits[own] ^ bits[other]).view(np.uint64)).astype(np.int64) for bits in (even, odd))
+                most = (a + b - place[own] - place[other] - apart) // 2
                 fits = (age[other] < age[own]) & (100 * most >= rule.percent * (a + b - most))
                 if fits.any():
-                    found.append((own[fits], other[fits]))
+                    found.append((own[fits], other[fits], (a + b - 2 * most)[fits]))
                     tried[own[fits]] += 1
                     enough = tried[own] >= rule.tries
                     more[own[enough]] = True
@@ -228,13 +230,13 @@ def candidates(batches: Iterator[pa.RecordBatch], rule: LineRule) -> Iterator[pa
         longer = first[~more[first]]
         look(longer, longer + 1, every, 1)
         if found:
-            x, y = (np.concatenate(side) for side in zip(*found))
+            x, y, gap = (np.concatenate(side) for side in zip(*found))
             none = [pa.nulls(len(x), kind) for kind in (pa.int64(), pa.int32(), pa.bool_())]
-            yield named(NEAR, docs[x], line[x], docs[y], line[y], *none)
+            yield named(NEAR, docs[x], line[x], docs[y], line[y], *none, gap)
         if more.any():
             listed = np.isin(group, group[more])
             none = [pa.nulls(int(listed.sum()), kind) for kind in (pa.int64(), pa.int32())]
-            yield named(NEAR, docs[listed], line[listed], *none, cell[listed], size[listed].astype(np.int32), more[listed])
+            yield named(NEAR, docs[listed], line[listed], *none, cell[listed], size[listed].astype(np.int32), more[listed], pa.nulls(int(listed.sum()), pa.int64()))
 
 
 def tokens_of_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -268,7 +270,8 @@ def repeated_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataFrame:
     rare = docs.mapInArrow(lambda b: prefixes(b, frequent, times, rule), PREFIXES)
     near = saved(rare.repartition("cell").sortWithinPartitions("cell").mapInArrow(lambda b: candidates(b, rule), NEAR), "lines")
 
-    pairs = near.where("by_doc is not null").select("doc_id", "line", "by_doc", "by_line").distinct()
+    pairs = near.where("by_doc is not null")
+    likeliest = pairs.groupBy("doc_id", "line").agg(F.max(F.struct(-F.col("gap"), "by_doc", "by_line")).alias("by")).select("doc_id", "line", "by.by_doc", "by.by_line")
     places = near.select("doc_id", "line").union(pairs.select("by_doc", "by_line"))
     asked = places.groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
     sets = docs.join(asked, "doc_id").select("doc_id", "text", "lines").mapInArrow(tokens_of_lines, SETS)
@@ -282,7 +285,7 @@ def repeated_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataFrame:
         hits = some.join(sets, ["doc_id", "line"]).join(earlier, ["by_doc", "by_line"]).where(100 * shared >= rule.percent * (both - shared))
         return saved(hits.select("doc_id", "line").distinct(), "lines")
 
-    found = matched(pairs)
+    found = matched(likeliest)
     left = near.where("more").join(found, ["doc_id", "line"], "left_anti").select("cell", "doc_id", "line", "size").join(marks, ["doc_id", "line"])
     left = saved(left, "lines")
     others = near.where("cell is not null").join(left.select("cell").distinct(), "cell", "left_semi").join(marks, ["doc_id", "line"])
@@ -291,7 +294,8 @@ def repeated_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataFrame:
     most = sizes - sum(F.bit_count(F.col(f"marks_{k}").bitwiseXOR(F.col(f"by_marks_{k}"))) for k in range(4))  # twice the tokens that can be shared
     sooner = F.expr("by_doc_id < doc_id or by_doc_id = doc_id and by_line < line")
     rest = left.join(others, "cell").where(sooner & (100 * most >= rule.percent * (2 * sizes - most))).withColumnRenamed("by_doc_id", "by_doc")
-    rest = rest.select("doc_id", "line", "by_doc", "by_line").distinct()
+    tried = pairs.join(found, ["doc_id", "line"], "left_anti")
+    rest = rest.select("doc_id", "line", "by_doc", "by_line").union(tried.select("doc_id", "line", "by_doc", "by_line")).distinct()
     found = found.union(matched(rest))
 
     lines = listed.where("line is not null").drop("times")
