@@ -79,8 +79,9 @@ def prints_of(owner: np.ndarray, tokens: np.ndarray, n: int) -> np.ndarray:
     return np.add.reduceat(mixed(tokens ^ np.uint64(0xA5A5A5A5)), np.searchsorted(owner, np.arange(n))) if n else np.zeros(0, np.uint64)
 
 
+LOWER = np.uint64(0xFFFFFFFF)
 LINES = "doc_id long, line int, print long, times int"
-PREFIXES = "cell long, print long, even long, odd long, doc_id long, line int, size int, place int"
+PREFIXES = "cell long, mark long, bits long, doc_id long, line int, size int, place int"
 NEAR = "doc_id long, line int, by_doc long, by_line int, cell long, size int, more boolean, gap long"
 SETS = "doc_id long, line int, tokens array<long>, marks array<long>"
 
@@ -128,7 +129,8 @@ class Earliest:
 def prefixes(batches: Iterator[pa.RecordBatch], frequent: np.ndarray, times: np.ndarray, rule: LineRule) -> Iterator[pa.RecordBatch]:
     """PREFIXES rows of the rarest tokens of each line; a task lists equal lines once, or again if it meets an earlier one.
 
-    ``even`` and ``odd`` are 64 parities each of the tokens that come after the row's own. Lines of one token are left out: only equal
+    ``bits`` and the lower half of ``mark`` are 96 parities of the tokens that come after the row's own; the upper half of
+    ``mark`` is half the line's fingerprint. Lines of one token are left out: only equal
     lines are similar enough to them, and these are found by their fingerprints.
     """
     seen = Earliest()
@@ -150,9 +152,11 @@ def prefixes(batches: Iterator[pa.RecordBatch], frequent: np.ndarray, times: np.
             size = np.bincount(owner, minlength=n)
             ends = np.cumsum(size)
             place = np.arange(len(owner)) - (ends - size)[owner]
-            marks = np.uint64(1) << (tokens >> np.uint64(1) & np.uint64(63))
-            even, odd = (np.bitwise_xor.accumulate(np.where(tokens & np.uint64(1) == k, marks, np.uint64(0))) for k in (0, 1))
-            even, odd = (bits ^ bits[ends[owner] - 1] for bits in (even, odd))
+            at = tokens % np.uint64(96)
+            bits, mark = (np.where(at // np.uint64(64) == k, np.uint64(1) << at % np.uint64(64), np.uint64(0)) for k in (0, 1))
+            bits, mark = (np.bitwise_xor.accumulate(part) for part in (bits, mark))
+            bits, mark = (part ^ part[ends[owner] - 1] for part in (bits, mark))
+            mark |= prints[owner] & ~LOWER
             size = size[owner]
             near = np.flatnonzero(place <= size - -(-rule.percent * size // 100))
             cells = np.ones(len(near), np.int64)
@@ -165,8 +169,8 @@ def prefixes(batches: Iterator[pa.RecordBatch], frequent: np.ndarray, times: np.
             home = (prints[of] % cells.astype(np.uint64)).astype(np.int64)
             pair = np.minimum(home, other) * cells + np.maximum(home, other)
             yield named(
-                PREFIXES, mixed(tokens[near] + pair.astype(np.uint64) * STEP).view(np.int64), prints[of].view(np.int64),
-                even[near].view(np.int64), odd[near].view(np.int64), docs[of], number[of].astype(np.int32), size[near].astype(np.int32), place[near].astype(np.int32),
+                PREFIXES, mixed(tokens[near] + pair.astype(np.uint64) * STEP).view(np.int64), mark[near].view(np.int64),
+                bits[near].view(np.int64), docs[of], number[of].astype(np.int32), size[near].astype(np.int32), place[near].astype(np.int32),
             )
 
 
@@ -192,11 +196,11 @@ def candidates(batches: Iterator[pa.RecordBatch], rule: LineRule) -> Iterator[pa
         cell = rows["cell"].to_numpy()
         same = cell[1:] == cell[:-1]
         rows = rows.filter(pa.array(np.append(same, False) | np.append(False, same)))
-        cell, prints, even, odd, docs, line, size, place = (rows[c].to_numpy() for c in rows.column_names)
-        order = np.lexsort((line, docs, prints, cell))
-        order = order[np.append(True, (np.diff(prints[order]) != 0) | (np.diff(cell[order]) != 0))[: len(order)]]
+        cell, mark, bits, docs, line, size, place = (rows[c].to_numpy() for c in rows.column_names)
+        order = np.lexsort((line, docs, place, bits, mark, cell))
+        order = order[np.append(True, np.any([np.diff(c[order]) != 0 for c in (cell, mark, bits, place)], axis=0))[: len(order)]]
         order = order[np.lexsort((line[order], docs[order], size[order], cell[order]))]
-        cell, even, odd, docs, line, size, place = (c[order] for c in (cell, even, odd, docs, line, size.astype(np.int64), place.astype(np.int64)))
+        cell, mark, bits, docs, line, size, place = (c[order] for c in (cell, mark.view(np.uint64) & LOWER, bits.view(np.uint64), docs, line, size.astype(np.int64), place.astype(np.int64)))
         n = len(cell)
         group = np.cumsum(np.append(True, np.diff(cell) != 0)[:n]) - 1
         age = np.empty(n, np.int64)
@@ -214,7 +218,7 @@ def candidates(batches: Iterator[pa.RecordBatch], rule: LineRule) -> Iterator[pa
                 a, b = size[own], size[other]
                 inside = (group[own] == group[other]) & (100 * np.minimum(a, b) >= rule.percent * np.maximum(a, b))
                 own, at, other, a, b = own[inside], at[inside], other[inside], a[inside], b[inside]
-                apart = sum(np.bitwise_count((bits[own] ^ bits[other]).view(np.uint64)).astype(np.int64) for bits in (even, odd))
+                apart = sum(np.bitwise_count(part[own] ^ part[other]).astype(np.int64) for part in (bits, mark))
                 most = (a + b - place[own] - place[other] - apart) // 2
                 fits = (age[other] < age[own]) & (100 * most >= rule.percent * (a + b - most))
                 if fits.any():
