@@ -10,14 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pricelens.functions import month_of, price_of, region_lenient
 from pricelens.operators.classification import label_categories
-from pricelens.operators.corrections import dedupe_quotes
+from pricelens.operators.corrections import LOGICAL_KEY, counted_quotes
 from pricelens.operators.means import ITEM_KEYS
 from pricelens.plans.category_flow import CATEGORY_KEYS
 from pricelens.sources.tables import read_quotes, read_table
 
-SHOP_KEY = ("quote_date", "item_id", "shop_code")
 SUMS = ("total", "prices", "quotes")
 
 
@@ -31,17 +29,12 @@ def quote_spans(quotes: DataFrame) -> DataFrame:
     A batch holds for its shop, item and month until one with a later (loaded_at, batch_id) comes; rows
     without a shop hold for good.
     """
-    rows = dedupe_quotes(quotes).select(
-        month_of("quote_date").alias("quote_date"), "item_id", "shop_code", region_lenient("region").alias("region"),
-        F.col("loaded_at").alias("valid_from"), "batch_id",
-        price_of("price").alias("total"), F.lit(1).alias("quotes"),
-    ).dropna(subset=["quote_date", "item_id"])
-    rows = rows.withColumn("prices", F.when(F.col("total").isNotNull(), 1).otherwise(0)).fillna(0, ["total"])
-    version = [*SHOP_KEY, "valid_from", "batch_id"]
+    rows = counted_quotes(quotes).withColumnRenamed("loaded_at", "valid_from")
+    version = [*LOGICAL_KEY, "valid_from", "batch_id"]
     shops = _summed(rows.where("shop_code is not null"), *version, "region")
     # A batch has few regions for a shop, so a version fits into one row.
     versions = shops.groupBy(*version).agg(F.collect_list(F.struct("region", *SUMS)).alias("regions"))
-    after = F.lead("valid_from").over(Window.partitionBy(*SHOP_KEY).orderBy("valid_from", "batch_id"))
+    after = F.lead("valid_from").over(Window.partitionBy(*LOGICAL_KEY).orderBy("valid_from", "batch_id"))
     held = versions.withColumn("valid_to", after).where("valid_to is null or valid_to > valid_from")
     spans = held.select("quote_date", "item_id", "valid_from", "valid_to", F.inline("regions"))
     loose = _summed(rows.where("shop_code is null"), *ITEM_KEYS, "valid_from").withColumn("valid_to", F.lit(None).cast("timestamp"))
@@ -58,7 +51,9 @@ def category_price_vintages(quotes: DataFrame, item_classes: DataFrame, category
         F.struct(F.col("valid_from").alias("at"), *SUMS),
         F.struct(F.col("valid_to").alias("at"), *[(-F.col(c)).alias(c) for c in SUMS]),
     )
-    moments = _summed(quote_spans(quotes).select(*ITEM_KEYS, F.inline(ends)).where("at is not null"), *ITEM_KEYS, "at")
+    # Dealt once by item and once by category: their sums and running sums need no further shuffle.
+    spans = quote_spans(quotes).repartition(*ITEM_KEYS)
+    moments = _summed(spans.select(*ITEM_KEYS, F.inline(ends)).where("at is not null"), *ITEM_KEYS, "at")
     by_item = Window.partitionBy(*ITEM_KEYS).orderBy("at")
     running = moments.select(*ITEM_KEYS, "at", "quotes", *[F.sum(c).over(by_item).alias(f"{c}_now") for c in ("total", "prices")])
     # The same steps as in a plain run; 30 digits leave room for differences without rounding.
@@ -68,7 +63,8 @@ def category_price_vintages(quotes: DataFrame, item_classes: DataFrame, category
         (F.coalesce("mean", F.lit(0)) - F.coalesce(F.lag("mean").over(by_item), F.lit(0))).alias("total"),
         (F.count("mean").over(by_item.rowsBetween(0, 0)) - F.count("mean").over(by_item.rowsBetween(-1, -1))).alias("prices"),
     )
-    changes = _summed(label_categories(items, item_classes, category_codes), *CATEGORY_KEYS, "at")
+    labelled = label_categories(items, item_classes, category_codes).repartition(*CATEGORY_KEYS)
+    changes = _summed(labelled, *CATEGORY_KEYS, "at")
     by_category = Window.partitionBy(*CATEGORY_KEYS).orderBy("at")
     now = changes.select(*CATEGORY_KEYS, F.col("at").alias("valid_from"), F.lead("at").over(by_category).alias("valid_to"), *[F.sum(c).over(by_category).alias(c) for c in SUMS])
     return now.where("quotes > 0").select(

@@ -7,6 +7,7 @@ import pytest
 from pricelens.operators.corrections import current_quotes
 from pricelens.plans.category_flow import category_prices
 from pricelens.plans.item_flow import item_price_changes
+from pricelens.plans.vintages import category_price_vintages
 from pricelens.sources.tables import read_quotes, read_table
 from tests.conftest import data_dir
 
@@ -53,3 +54,10 @@ def test_corrections_shuffle_once(spark, inputs):
     plan = physical(current_quotes(quotes))
     assert plan.count("Exchange") == 1
     assert plan.count("Sort [") == 1
+
+
+def test_vintages_shuffle_once_per_key(spark, inputs):
+    """Quotes by shop, items and categories once each; quotes without a shop twice."""
+    plan = physical(category_price_vintages(*inputs[:3]))
+    assert plan.count("Exchange hashpartitioning(quote_date") == 5
+    assert "Exchange hashpartitioning(source_file" not in plan
