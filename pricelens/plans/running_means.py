@@ -6,18 +6,20 @@ that it replaces. Means follow from the sums, so they equal those of a full run
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pricelens.functions import month_of, price_of, region_lenient
-from pricelens.operators.corrections import dedupe_quotes
+from pricelens.operators.corrections import LOGICAL_KEY, counted_quotes
 from pricelens.operators.means import ITEM_KEYS
 from pricelens.plans.running_sums import RunningSums, finished_numbers, read_numbers
 
 # The precision of a sum of prices, so that a mean is divided out as in a full run.
 ITEM_SUMS = "total decimal(28,4), prices long, quotes long"
 OFFER_KEYS = "quote_date date, item_id string, shop_code string, region string, loaded_at timestamp, batch_id long"
-LOGICAL_KEY = ["quote_date", "item_id", "shop_code"]
+
+# Quotes that have piled up are applied in at most this many steps, as each one reads the quotes again.
+MOST_STEPS = 4
 
 
 def item_sums(folder: str) -> RunningSums:
@@ -34,17 +36,9 @@ def apply_batch(quotes: DataFrame, folder: str, number: int) -> None:
     """Apply the quotes of whole batches as batch ``number``; applying it again changes nothing."""
     spark = quotes.sparkSession
     items, offers = item_sums(folder), current_offers(folder)
-    rows = (
-        dedupe_quotes(quotes)
-        .select(
-            month_of("quote_date").alias("quote_date"), "item_id", "shop_code", region_lenient("region").alias("region"), "loaded_at", "batch_id",
-            price_of("price").alias("total"),
-        )
-        .dropna(subset=["quote_date", "item_id"])
-        .withColumns({"prices": F.when(F.col("total").isNotNull(), 1).otherwise(0), "quotes": F.lit(1)})
-        .fillna(0, ["total"])
-    )
-    arrived = offers.summed(rows.where("shop_code is not null"))
+    rows = counted_quotes(quotes)
+    # Looked up, compared and added, so it is kept until the batch is applied.
+    arrived = offers.summed(rows.where("shop_code is not null")).persist(StorageLevel.DISK_ONLY)
     known = offers.totals(spark, number, arrived.select(*LOGICAL_KEY))
     # A row without a region has no mean, yet it replaces what the shop said before.
     version = F.struct("loaded_at", "batch_id")
@@ -52,6 +46,7 @@ def apply_batch(quotes: DataFrame, folder: str, number: int) -> None:
     latest = both.withColumn("current", version == F.max(version).over(Window.partitionBy(*LOGICAL_KEY)))
     changed = latest.where("current = (sign = 1)").withColumns({c: F.col(c) * F.col("sign") for c in ("total", "prices", "quotes")})
     offers.add(changed, number)
+    arrived.unpersist()
     changes = read_numbers(spark, f"{offers.folder}/changes", offers.schema, number - 1, number + 1)
     without_shop = rows.where("shop_code is null").select(*changes.columns)
     items.add(changes.unionByName(without_shop).where("region is not null"), number)
@@ -67,9 +62,11 @@ def current_means(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def apply_pending(quotes: DataFrame, folder: str, batches_at_once: int = 256, most: int | None = None) -> int:
+def apply_pending(quotes: DataFrame, folder: str, batches_at_once: int | None = None, most: int | None = None) -> int:
     """Apply the batches not applied yet, oldest first, ``batches_at_once`` at a time; returns how often.
 
+    By default that is 256, or more if this would take over MOST_STEPS steps.
+
     What has been applied is recorded under the same number after the sums, so a run that stops goes on
     with the batches that it left. ``most`` stops early.
     """
@@ -80,6 +77,7 @@ def apply_pending(quotes: DataFrame, folder: str, batches_at_once: int = 256, mo
     number = max(finished_numbers(spark, f"{folder}/applied"), default=-1) + 1
     batches = quotes.groupBy("batch_id").agg(F.max("loaded_at").alias("loaded_at")).join(done.select("batch_id"), "batch_id", "left_anti")
     pending = [tuple(r) for r in batches.orderBy("loaded_at", "batch_id").collect()]
+    batches_at_once = batches_at_once or max(256, -(-len(pending) // MOST_STEPS))
     parts = [pending[k : k + batches_at_once] for k in range(0, len(pending), batches_at_once)][:most]
     for number, part in enumerate(parts, number):
         chosen = spark.createDataFrame(part, schema).coalesce(1)

@@ -100,6 +100,23 @@ def test_quotes_move_between_keys(spark, scratch):
     ]
 
 
+def small_batches(spark, n):
+    """Made-up quotes, one for each of ``n`` batches."""
+    at = F.timestamp_seconds(F.col("id") + 1_600_000_000)
+    text = {c: F.lit(None).cast("string") for c in ("item_desc", "price", "region", "shop_code")}
+    return spark.range(n).select(
+        F.lit("202001").alias("quote_date"), F.lit("a").alias("item_id"), F.concat(F.lit("f"), "id").alias("source_file"), F.lit(2).cast("long").alias("line_no"),
+        F.col("id").alias("batch_id"), at.alias("loaded_at"), *[v.alias(c) for c, v in text.items()],
+    )
+
+
+def test_many_pending_batches_take_few_steps(spark, scratch, monkeypatch):
+    steps = []
+    monkeypatch.setattr(running_means, "apply_batch", lambda quotes, folder, number: steps.append(quotes.count()))
+    assert running_means.apply_pending(small_batches(spark, 2000), scratch) == 4
+    assert steps == [500] * 4
+
+
 @pytest.mark.parametrize("watermark", ["2020-06-01 00:00:00", "2023-01-01 00:00:00"])
 def test_month_refresh_equals_full_recompute(spark, quotes, scratch, watermark):
     classes = read_table(spark, data_dir("odd"), "item_classes")
