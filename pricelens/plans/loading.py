@@ -1,10 +1,10 @@
 """Landing and incremental maintenance of the quote tables.
 
 * ``load_batches`` lands quote batches into a typed, deduplicated table,
-  one folder per batch, and records loaded batch ids in a ledger. Writing a
-  batch overwrites its own folder, so a run stopped between the write and the
-  ledger entry simply rewrites that batch when resumed: nothing is lost or
-  repeated.
+  many batches at a time in a numbered folder, and records their ids in a ledger
+  under the same number. A folder counts once its ledger entry is written, so a
+  run stopped between the two simply writes that folder anew when resumed:
+  nothing is lost or repeated.
 * ``merge_corrections`` keeps the current quotes table (latest batch per shop,
   item and month) by merging only the months new batches touch.
 * ``refresh_category_months`` recomputes category prices for the touched months only.
@@ -25,6 +25,7 @@ from pricelens.plans import month_table as mt
 from pricelens.plans import running_means
 from pricelens.plans.category_flow import CATEGORY_PRICES_SCHEMA, category_prices
 from pricelens.plans.item_flow import item_price_changes
+from pricelens.plans.running_sums import finished_numbers, read_numbers
 from pricelens.session import run_folder
 from pricelens.sources.tables import QUOTE_SCHEMA, read_quotes, read_table
 
@@ -43,9 +44,12 @@ CURRENT_COLUMNS = (
 
 LEDGER = "_loaded_batches"
 
-# Files written per landed batch: rows of a batch are spread over this many writers.
+# Rows of a batch are spread over this many writers.
 BATCH_WRITERS = 4
 
+# Batches that have piled up are landed in at most this many commits, as each one reads the quotes again.
+MOST_COMMITS = 4
+
 
 # Typed landing of batches.
 
@@ -67,18 +71,20 @@ def typed_quotes(quotes: DataFrame) -> DataFrame:
     )
 
 
-LANDED_COLUMNS = (
-    "source_file",
-    "line_no",
-    "month",
-    "item_id",
-    "item_desc",
-    "shop_code",
-    "price",
-    "region_code",
-    "region",
-    "batch_id",
-    "loaded_at",
+LANDED_SCHEMA = T.StructType(
+    [
+        T.StructField("source_file", T.StringType()),
+        T.StructField("line_no", T.LongType()),
+        T.StructField("month", T.DateType()),
+        T.StructField("item_id", T.StringType()),
+        T.StructField("item_desc", T.StringType()),
+        T.StructField("shop_code", T.StringType()),
+        T.StructField("price", T.DecimalType(18, 4)),
+        T.StructField("region_code", T.StringType()),
+        T.StructField("region", T.StringType()),
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("loaded_at", T.TimestampType()),
+    ]
 )
 
 LEDGER_SCHEMA = T.StructType(
@@ -92,10 +98,12 @@ LEDGER_SCHEMA = T.StructType(
 
 def loaded_batch_ids(spark: SparkSession, table: str) -> DataFrame:
     """Batch ids recorded as loaded in the table's ledger (empty when none)."""
-    ledger = f"{table}/{LEDGER}"
-    if not mt.table_exists(spark, ledger):
-        return spark.createDataFrame([], LEDGER_SCHEMA)
-    return spark.read.schema(LEDGER_SCHEMA).parquet(ledger)
+    return read_numbers(spark, f"{table}/{LEDGER}", LEDGER_SCHEMA)
+
+
+def next_commit(spark: SparkSession, table: str) -> int:
+    """Number of the first commit that the ledger doesn't hold."""
+    return max(finished_numbers(spark, f"{table}/{LEDGER}"), default=-1) + 1
 
 
 def pending_batches(spark: SparkSession, quotes: DataFrame, table: str) -> list[tuple]:
@@ -113,40 +121,37 @@ def batch_rows(quotes: DataFrame, batch_ids: Sequence[int]) -> DataFrame:
 
 
 def write_batches(quotes: DataFrame, table: str, batch_ids: Sequence[int]) -> None:
-    """Write the typed, deduplicated rows of ``batch_ids``, replacing each batch's folder."""
+    """Write the typed, deduplicated rows of ``batch_ids`` as the next commit, replacing what a stopped run left of it."""
     rows = batch_rows(quotes, batch_ids)
     bucket = F.pmod(F.xxhash64(*FILE_LINE), F.lit(BATCH_WRITERS))
     spread = rows.withColumn("_bucket", bucket).repartition("batch_id", "_bucket")
     copy_no = F.row_number().over(Window.partitionBy("batch_id", "_bucket", *FILE_LINE).orderBy(F.lit(1)))
     distinct = spread.withColumn("_copy", copy_no).where(F.col("_copy") == 1)
-    landed = typed_quotes(distinct).select(*LANDED_COLUMNS)
-    (
-        landed.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(table)
-    )
+    landed = typed_quotes(distinct).select(*LANDED_SCHEMA.names)
+    landed.write.mode("overwrite").parquet(f"{table}/number={next_commit(quotes.sparkSession, table)}")
 
 
 def record_batches(spark: SparkSession, table: str, batches: Sequence[tuple]) -> None:
-    """Append (batch_id, loaded_at) of written batches to the table's ledger."""
+    """Record (batch_id, loaded_at) of the batches written last in the table's ledger."""
     entries = spark.createDataFrame(batches, "batch_id long, loaded_at timestamp").withColumn("recorded_at", F.current_timestamp())
-    entries.coalesce(1).write.mode("append").parquet(f"{table}/{LEDGER}")
+    entries.coalesce(1).write.mode("overwrite").parquet(f"{table}/{LEDGER}/number={next_commit(spark, table)}")
 
 
 def load_batches(
     spark: SparkSession,
     quotes: DataFrame,
     table: str,
-    batches_per_commit: int = 1024,
+    batches_per_commit: int | None = None,
     max_commits: int | None = None,
 ) -> int:
     """Land every batch not yet in the ledger, oldest first; returns the number of commits made.
 
-    Pending batches are listed once. ``max_commits`` stops early (as an interrupted run
-    would); a later call resumes.
+    Pending batches are listed once. A commit takes 1024 of them by default, or more if this would
+    make over MOST_COMMITS commits. ``max_commits`` stops early (as an interrupted run would); a later
+    call resumes.
     """
     pending = pending_batches(spark, quotes, table)
+    batches_per_commit = batches_per_commit or max(1024, -(-len(pending) // MOST_COMMITS))
     chunks = [pending[k : k + batches_per_commit] for k in range(0, len(pending), batches_per_commit)][:max_commits]
     for chunk in chunks:
         write_batches(quotes, table, [batch for batch, _ in chunk])
@@ -155,8 +160,8 @@ def load_batches(
 
 
 def read_landed(spark: SparkSession, table: str) -> DataFrame:
-    """The landed quotes table, columns in their declared order."""
-    return spark.read.parquet(table).withColumn("batch_id", F.col("batch_id").cast("long")).select(*LANDED_COLUMNS)
+    """The landed quotes table, as far as the ledger records it."""
+    return read_numbers(spark, table, LANDED_SCHEMA, before=next_commit(spark, table)).select(*LANDED_SCHEMA.names)
 
 
 # Current quotes (corrections merged).

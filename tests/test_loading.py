@@ -117,6 +117,13 @@ def test_many_pending_batches_take_few_steps(spark, scratch, monkeypatch):
     assert steps == [500] * 4
 
 
+def test_many_batches_land_in_few_commits(spark, scratch):
+    quotes = small_batches(spark, 6000)
+    assert loading.load_batches(spark, quotes, scratch) == 4
+    assert loading.read_landed(spark, scratch).select("batch_id").distinct().count() == 6000
+    assert loading.load_batches(spark, quotes, scratch) == 0
+
+
 @pytest.mark.parametrize("watermark", ["2020-06-01 00:00:00", "2023-01-01 00:00:00"])
 def test_month_refresh_equals_full_recompute(spark, quotes, scratch, watermark):
     classes = read_table(spark, data_dir("odd"), "item_classes")
