@@ -4,9 +4,9 @@ Quote rows (or stored upload files) arrive as files in a landing folder and
 are read with Structured Streaming. Each micro-batch is applied with
 ``foreachBatch``:
 
-* a *lines* table keeps one copy of every landed file line, in one folder per
-  batch, so a batch delivered twice, or replayed after a restart, adds nothing,
-  and only the folders of its own batches are read to find that out;
+* a *lines* table keeps one copy of every landed file line, in folders of
+  neighbouring batches, so a batch delivered twice, or replayed after a restart,
+  adds nothing, and only the folders of its own batches are read to find that out;
 * item means and category prices are running sums: the new lines' sums are
   appended, and no earlier line is read or rewritten;
 * item price changes keep the months of every series as Spark's keyed state, so
@@ -74,25 +74,28 @@ def run_until_caught_up(stream: DataFrame, checkpoint: str, handler: Handler) ->
 def new_lines(batch: DataFrame, folder: str, number: int) -> DataFrame:
     """The file lines of micro-batch ``number`` that no earlier one held, kept below ``folder``."""
     spark = batch.sparkSession
-    own = [r[0] for r in batch.select("batch_id").distinct().collect()]
+    batch = batch.withColumn("batches", F.floor(F.col("batch_id") / BATCHES_PER_FOLDER))
+    own = [r[0] for r in batch.select("batches").distinct().collect()]
 
     def stored(last: int | None = None) -> DataFrame:
-        paths = [path for b in own if mt.table_exists(spark, path := f"{folder}/batch_id={b}")]
+        paths = [path for b in own if mt.table_exists(spark, path := f"{folder}/batches={b}")]
         if not paths:
             return spark.createDataFrame([], LINES_SCHEMA)
         lines = spark.read.schema(LINES_SCHEMA).option("basePath", folder).parquet(*paths)
         return lines.where(F.col("number") < number if last is None else F.col("number") == last)
 
     fresh = batch.dropDuplicates(list(FILE_LINE)).join(stored().select(*FILE_LINE), list(FILE_LINE), "left_anti")
-    parts = ("batch_id", "number")
+    parts = ("batches", "number")
     (
         fresh.withColumn("number", F.lit(number)).hint("rebalance", *parts)
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(folder)
     )
-    return stored(number).drop("number")
+    return stored(number).drop(*parts)
 
 
-LINES_SCHEMA = T.StructType([*QUOTE_SCHEMA, T.StructField("number", T.LongType())])
+LINES_SCHEMA = T.StructType([*QUOTE_SCHEMA, T.StructField("batches", T.LongType()), T.StructField("number", T.LongType())])
+# Neighbouring batches whose lines share a folder: most batches are small files.
+BATCHES_PER_FOLDER = 1000
 
 
 # Corrections.

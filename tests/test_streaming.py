@@ -103,3 +103,11 @@ def test_late_month_corrects_the_next_change(spark, scratch):
 
     assert land([("01", "1.00"), ("03", "4.00"), ("13", "9.00")]) == [(None, 9.0, None, None), (1, 1.0, 9.0, -8.0), (3, 4.0, 1.0, 3.0)]
     assert land([("02", "2.50")]) == [(None, 9.0, None, None), (1, 1.0, 9.0, -8.0), (2, 2.5, 1.0, 1.5), (3, 4.0, 2.5, 1.5)]
+
+
+def test_lines_of_neighbouring_batches_share_a_folder(spark, quotes, scratch):
+    fresh = jobs.new_lines(quotes, scratch, 0)
+    assert fresh.count() == dedupe_quotes(quotes).count()
+    assert quotes.select("batch_id").distinct().count() > 100
+    assert spark.read.parquet(scratch).select("batches").distinct().count() == 1
+    assert jobs.new_lines(quotes, scratch, 1).count() == 0
