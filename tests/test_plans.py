@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from pricelens.operators.corrections import current_quotes
+from pricelens.operators.corrections import current_quotes, dedupe_quotes
 from pricelens.plans.category_flow import category_prices
 from pricelens.plans.item_flow import item_price_changes
+from pricelens.plans.quality import batch_load_audit, late_quote_report, quarantine_bad_quotes, validate_quotes
 from pricelens.plans.vintages import category_price_vintages
 from pricelens.sources.tables import read_quotes, read_table
 from tests.conftest import data_dir
@@ -56,6 +57,12 @@ def test_corrections_shuffle_once(spark, inputs):
     assert plan.count("Sort [") == 1
 
 
+def test_dedupe_sorts_only_after_the_shuffle(inputs):
+    plan = physical(dedupe_quotes(inputs[0]))
+    assert plan.count("Exchange") == 1
+    assert plan.count("Sort [") == 1 and "Aggregate" not in plan
+
+
 def test_vintages_shuffle_once_per_key(spark, inputs):
     """Quotes by shop, items and categories once each; quotes without a shop twice."""
     plan = physical(category_price_vintages(*inputs[:3]))
