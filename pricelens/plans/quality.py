@@ -1,8 +1,8 @@
 """Data-quality reports run on every load: rule counts, quarantine, audits and coverage.
 
 Each report is one or two aggregations over the quote rows. Where copies of a
-file line must be told apart, rows are first grouped by (source_file, line_no),
-which collapses copies map-side before the shuffle.
+file line must be told apart, the distinct lines are counted in marks of 64 lines, so
+far fewer rows than lines are shuffled.
 """
 
 from __future__ import annotations
@@ -23,9 +23,9 @@ from pricelens.functions import (
     region_strict,
 )
 from pricelens.operators.classification import code_descs, item_codes
-from pricelens.operators.corrections import FILE_LINE, dedupe_quotes
+from pricelens.operators.corrections import FILE_LINE, dedupe_quotes, line_count, mark_number, marked_lines
 from pricelens.operators.joins import broadcast_if_small
-from pricelens.session import ensure_checkpoint_dir, run_folder
+from pricelens.session import run_folder
 from pricelens.sources.tables import read_quotes, read_table
 
 # Rules of the validation report, in report order.
@@ -98,19 +98,16 @@ def quarantine_reason() -> Column:
 QUARANTINE_COLUMNS = ("source_file", "line_no", "reason", "quote_date", "item_id", "price", "region", "loaded_at")
 
 
-def split_quarantine(quotes: DataFrame) -> DataFrame:
-    """Distinct file lines with their quarantine reason (null for usable rows)."""
-    return dedupe_quotes(quotes).withColumn("reason", quarantine_reason())
-
-
 def quarantine_bad_quotes(spark: SparkSession, quotes: DataFrame, folder: str) -> DataFrame:
-    """Write quarantined rows and usable rows to their own tables; return the quarantined rows."""
-    ensure_checkpoint_dir(spark)
-    reasoned = split_quarantine(quotes).checkpoint(eager=True)
+    """Write quarantined rows and usable rows to their own tables; return the quarantined rows.
+
+    Copies of a file line share its reason, so each table drops its own copies.
+    """
+    reasoned = quotes.withColumn("reason", quarantine_reason())
     bad = reasoned.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS)
     good = reasoned.where(F.col("reason").isNull()).drop("reason")
-    bad.write.mode("overwrite").parquet(f"{folder}/quarantined")
-    good.write.mode("overwrite").parquet(f"{folder}/usable")
+    dedupe_quotes(bad).write.mode("overwrite").parquet(f"{folder}/quarantined")
+    dedupe_quotes(good).write.mode("overwrite").parquet(f"{folder}/usable")
     return spark.read.parquet(f"{folder}/quarantined")
 
 

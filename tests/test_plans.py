@@ -63,6 +63,13 @@ def test_dedupe_sorts_only_after_the_shuffle(inputs):
     assert plan.count("Sort [") == 1 and "Aggregate" not in plan
 
 
+def test_quarantine_writes_rows_once(spark, inputs, scratch, monkeypatch):
+    quotes = inputs[0]
+    monkeypatch.setattr(type(quotes), "checkpoint", None)
+    bad = quarantine_bad_quotes(spark, quotes, scratch)
+    assert bad.count() + spark.read.parquet(f"{scratch}/usable").count() == quotes.select("source_file", "line_no").distinct().count()
+
+
 def test_vintages_shuffle_once_per_key(spark, inputs):
     """Quotes by shop, items and categories once each; quotes without a shop twice."""
     plan = physical(category_price_vintages(*inputs[:3]))
