@@ -64,15 +64,22 @@ def rule_flags(quotes: DataFrame, mapped_items: DataFrame) -> DataFrame:
     )
 
 
-def rule_counts(flags: DataFrame) -> DataFrame:
-    """Totals per rule from row flags; repeated_row counts rows beyond the first per file line."""
+def rule_sums(flags: DataFrame) -> DataFrame:
+    """Row flags summed by 64 neighbouring lines of a file, with a mark of the lines that occur."""
+    return flags.groupBy("source_file", mark_number().alias("mark")).agg(
+        F.count(F.lit(1)).alias("rows"), marked_lines().alias("lines"), *[F.sum(r).alias(r) for r in RULES[:-1]]
+    )
+
+
+def rule_counts(sums: DataFrame) -> DataFrame:
+    """Totals per rule from ``rule_sums`` of one or more loads; repeated_row counts rows beyond the first per file line."""
     row_rules = RULES[:-1]
-    per_line = flags.groupBy(*FILE_LINE).agg(
-        F.count(F.lit(1)).alias("_rows"), *[F.sum(r).alias(r) for r in row_rules]
+    merged = sums.groupBy("source_file", "mark").agg(
+        F.sum("rows").alias("rows"), F.bit_or("lines").alias("lines"), *[F.sum(r).alias(r) for r in row_rules]
     )
-    totals = per_line.agg(
+    totals = merged.agg(
         *[F.coalesce(F.sum(r), F.lit(0)).alias(r) for r in row_rules],
-        F.coalesce(F.sum(F.col("_rows") - 1), F.lit(0)).alias("repeated_row"),
+        (F.coalesce(F.sum("rows"), F.lit(0)) - line_count("lines")).alias("repeated_row"),
     )
     stack = ", ".join(f"'{r}', `{r}`" for r in RULES)
     return totals.select(F.expr(f"stack({len(RULES)}, {stack}) as (rule, rows)")).select(
@@ -82,7 +89,7 @@ def rule_counts(flags: DataFrame) -> DataFrame:
 
 def validate_quotes(quotes: DataFrame, item_classes: DataFrame) -> DataFrame:
     """Rows breaking each data rule, every rule listed even at zero."""
-    return rule_counts(rule_flags(quotes, item_codes(item_classes)))
+    return rule_counts(rule_sums(rule_flags(quotes, item_codes(item_classes))))
 
 
 def quarantine_reason() -> Column:
