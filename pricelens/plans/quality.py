@@ -120,18 +120,25 @@ def quarantine_bad_quotes(spark: SparkSession, quotes: DataFrame, folder: str) -
 
 def batch_load_audit(quotes: DataFrame) -> DataFrame:
     """One row per batch: first file, latest load time, rows, distinct lines and faulty rows."""
-    per_line = quotes.groupBy("batch_id", "line_no").agg(
-        F.min("source_file").alias("source_file"),
+    # by file too, as a smallest name can't be kept without sorting the quotes
+    by_file = quotes.groupBy("batch_id", "source_file", mark_number().alias("mark")).agg(
         F.max("loaded_at").alias("loaded_at"),
         F.count(F.lit(1)).alias("rows"),
+        marked_lines().alias("lines"),
         F.sum(_flag(price_is_invalid("price"))).alias("price_invalid_rows"),
         F.sum(_flag(~is_known_region_code("region"))).alias("region_unknown_rows"),
     )
-    return per_line.groupBy("batch_id").agg(
+    marks = by_file.groupBy("batch_id", "mark").agg(
+        F.min("source_file").alias("source_file"),
+        F.max("loaded_at").alias("loaded_at"),
+        F.bit_or("lines").alias("lines"),
+        *[F.sum(c).alias(c) for c in ("rows", "price_invalid_rows", "region_unknown_rows")],
+    )
+    return marks.groupBy("batch_id").agg(
         F.min("source_file").alias("source_file"),
         F.max("loaded_at").alias("loaded_at"),
         F.sum("rows").alias("rows"),
-        F.count("line_no").alias("distinct_lines"),
+        line_count("lines").alias("distinct_lines"),
         F.sum("price_invalid_rows").alias("price_invalid_rows"),
         F.sum("region_unknown_rows").alias("region_unknown_rows"),
     )
