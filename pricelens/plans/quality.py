@@ -162,14 +162,18 @@ def _day_start_micros(date_col: Column) -> Column:
 
 def late_quote_report(quotes: DataFrame) -> DataFrame:
     """Per quote month: rows, rows landed on or after the second following month, and the worst delay."""
-    rows = dedupe_quotes(quotes).select(month_of("quote_date").alias("quote_date"), "loaded_at")
-    rows = rows.where(F.col("quote_date").isNotNull())
+    rows = quotes.select(month_of("quote_date").alias("quote_date"), "loaded_at", *FILE_LINE)
     late_from = _day_start_micros(F.add_months("quote_date", 2))
-    monthly = rows.groupBy("quote_date").agg(
-        F.count(F.lit(1)).alias("quotes"),
-        F.sum(_flag(F.unix_micros("loaded_at") >= late_from)).alias("late_quotes"),
+    marks = rows.where(F.col("quote_date").isNotNull()).groupBy("quote_date", "source_file", mark_number().alias("mark")).agg(
+        marked_lines().alias("lines"),
+        marked_lines(F.unix_micros("loaded_at") >= late_from).alias("late_lines"),
         F.max("loaded_at").alias("_latest"),
     )
+    monthly = marks.groupBy("quote_date").agg(
+        line_count("lines").alias("quotes"),
+        line_count("late_lines").alias("late_quotes"),
+        F.max("_latest").alias("_latest"),
+    )
     closed = _day_start_micros(F.add_months("quote_date", 1))
     delay = F.floor((F.unix_micros("_latest") - closed) / F.lit(86_400_000_000)).cast("int")
     return monthly.select("quote_date", "quotes", "late_quotes", delay.alias("max_delay_days"))

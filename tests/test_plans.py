@@ -63,6 +63,13 @@ def test_dedupe_sorts_only_after_the_shuffle(inputs):
     assert plan.count("Sort [") == 1 and "Aggregate" not in plan
 
 
+def test_line_counts_do_not_shuffle_lines(inputs):
+    quotes, classes = inputs[:2]
+    for report in (validate_quotes(quotes, classes), batch_load_audit(quotes), late_quote_report(quotes)):
+        shuffles = [line for line in physical(report).splitlines() if "Exchange hashpartitioning" in line]
+        assert shuffles and not any("line_no" in line for line in shuffles)
+
+
 def test_quarantine_writes_rows_once(spark, inputs, scratch, monkeypatch):
     quotes = inputs[0]
     monkeypatch.setattr(type(quotes), "checkpoint", None)
