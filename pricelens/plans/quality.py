@@ -179,12 +179,17 @@ def late_quote_report(quotes: DataFrame) -> DataFrame:
     return monthly.select("quote_date", "quotes", "late_quotes", delay.alias("max_delay_days"))
 
 
+def is_late() -> Column:
+    """Whether a quote landed on or after the first day of the second month after its quote month."""
+    month = month_of("quote_date")
+    return month.isNotNull() & (F.unix_micros("loaded_at") >= _day_start_micros(F.add_months(month, 2)))
+
+
 def late_rows(quotes: DataFrame) -> DataFrame:
-    """Rows landed on or after the first day of the second month after their quote month."""
+    """The late quotes (see ``is_late``) with their days since the end of the quote month."""
     month = month_of("quote_date")
     closed = _day_start_micros(F.add_months(month, 1))
-    late_from = _day_start_micros(F.add_months(month, 2))
-    return quotes.where(month.isNotNull() & (F.unix_micros("loaded_at") >= late_from)).select(
+    return quotes.where(is_late()).select(
         "source_file",
         "line_no",
         month.alias("quote_date"),

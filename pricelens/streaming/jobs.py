@@ -37,7 +37,7 @@ from pricelens.operators.means import ITEM_KEYS, parse_lenient, parse_strict
 from pricelens.plans import loading
 from pricelens.plans import month_table as mt
 from pricelens.plans.category_flow import CATEGORY_KEYS
-from pricelens.plans.quality import RULES, late_rows, rule_flags
+from pricelens.plans.quality import RULES, is_late, late_rows, rule_counts, rule_flags, rule_sums
 from pricelens.plans.running_means import ITEM_SUMS
 from pricelens.plans.running_sums import RunningSums, read_numbers
 from pricelens.session import ship_package
@@ -72,19 +72,21 @@ def run_until_caught_up(stream: DataFrame, checkpoint: str, handler: Handler) ->
 
 
 def new_lines(batch: DataFrame, folder: str, number: int) -> DataFrame:
-    """The file lines of micro-batch ``number`` that no earlier one held, kept below ``folder``."""
+    """The file lines of micro-batch ``number`` that no earlier one held, kept below ``folder`` with the columns of ``batch``."""
     spark = batch.sparkSession
+    schema = T.StructType([*batch.schema, T.StructField("batches", T.LongType()), T.StructField("number", T.LongType())])
     batch = batch.withColumn("batches", F.floor(F.col("batch_id") / BATCHES_PER_FOLDER))
     own = [r[0] for r in batch.select("batches").distinct().collect()]
 
     def stored(last: int | None = None) -> DataFrame:
         paths = [path for b in own if mt.table_exists(spark, path := f"{folder}/batches={b}")]
         if not paths:
-            return spark.createDataFrame([], LINES_SCHEMA)
-        lines = spark.read.schema(LINES_SCHEMA).option("basePath", folder).parquet(*paths)
+            return spark.createDataFrame([], schema)
+        lines = spark.read.schema(schema).option("basePath", folder).parquet(*paths)
         return lines.where(F.col("number") < number if last is None else F.col("number") == last)
 
-    fresh = batch.dropDuplicates(list(FILE_LINE)).join(stored().select(*FILE_LINE), list(FILE_LINE), "left_anti")
+    # dealt by line first, so that dropping copies and the join share a shuffle and a sort
+    fresh = batch.repartition(*FILE_LINE).dropDuplicates(list(FILE_LINE)).join(stored().select(*FILE_LINE), list(FILE_LINE), "left_anti")
     parts = ("batches", "number")
     (
         fresh.withColumn("number", F.lit(number)).hint("rebalance", *parts)
@@ -93,9 +95,10 @@ def new_lines(batch: DataFrame, folder: str, number: int) -> DataFrame:
     return stored(number).drop(*parts)
 
 
-LINES_SCHEMA = T.StructType([*QUOTE_SCHEMA, T.StructField("batches", T.LongType()), T.StructField("number", T.LongType())])
 # Neighbouring batches whose lines share a folder: most batches are small files.
 BATCHES_PER_FOLDER = 1000
+# What means are made of, and where it was landed.
+PRICE_COLUMNS = (*FILE_LINE, "batch_id", "quote_date", "item_id", "region", "price")
 
 
 # Corrections.
@@ -134,7 +137,7 @@ def stream_item_means(spark: SparkSession, stream: DataFrame, folder: str) -> Da
     items = item_sums(f"{folder}/items")
 
     def apply(batch: DataFrame, number: int) -> None:
-        items.add(price_sums(parse_lenient(new_lines(batch, f"{folder}/lines", number))), number)
+        items.add(price_sums(parse_lenient(new_lines(batch.select(*PRICE_COLUMNS), f"{folder}/lines", number))), number)
 
     run_until_caught_up(stream, f"{folder}/_checkpoint", apply)
     return items.totals(spark).select(*ITEM_KEYS, item_mean().alias("price"))
@@ -152,7 +155,7 @@ def stream_category_prices(
     categories = RunningSums(f"{folder}/categories", "quote_date date, region string, desc string", "total decimal(38,10), prices long, items long")
 
     def apply(batch: DataFrame, number: int) -> None:
-        items.add(price_sums(parse_lenient(new_lines(batch, f"{folder}/lines", number))), number)
+        items.add(price_sums(parse_lenient(new_lines(batch.select(*PRICE_COLUMNS), f"{folder}/lines", number))), number)
         touched = read_numbers(spark, f"{items.folder}/changes", items.schema, number - 1, number + 1).select(*ITEM_KEYS)
         means = [
             items.totals(spark, before, touched).select(*ITEM_KEYS, item_mean().alias("price"), F.lit(sign).alias("sign"))

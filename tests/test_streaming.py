@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -73,6 +75,7 @@ def test_stream_jobs_equal_batch_jobs(spark, quotes, scratch):
     assert rows(got) == rows(current_quotes(quotes).select(*got.columns))
     got = jobs.stream_category_prices(spark, stream(), classes, codes, f"{scratch}/cat")
     assert rows(got) == rows(category_prices(distinct, classes, codes))
+    assert "item_desc" not in spark.read.parquet(f"{scratch}/cat/lines").columns
     got = jobs.stream_item_price_changes(spark, stream(), labels, f"{scratch}/chg")
     assert rows(got) == rows(item_price_changes(distinct, labels))
     got = jobs.stream_quote_validation(spark, stream(), classes, f"{scratch}/val")
