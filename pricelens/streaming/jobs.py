@@ -218,7 +218,7 @@ def stream_item_price_changes(
     ship_package(spark)
 
     def add_lines(batch: DataFrame, number: int) -> None:
-        items.add(price_sums(parse_strict(new_lines(batch, f"{folder}/lines", number))), number)
+        items.add(price_sums(parse_strict(new_lines(batch.select(*PRICE_COLUMNS), f"{folder}/lines", number))), number)
         touched = read_numbers(spark, f"{items.folder}/changes", items.schema, number - 1, number + 1).select(*ITEM_KEYS)
         sums = items.totals(spark, number + 1, touched)
         price = F.round(F.try_divide("total", "prices"), 2).cast("decimal(38,2)")

@@ -78,6 +78,7 @@ def test_stream_jobs_equal_batch_jobs(spark, quotes, scratch):
     assert "item_desc" not in spark.read.parquet(f"{scratch}/cat/lines").columns
     got = jobs.stream_item_price_changes(spark, stream(), labels, f"{scratch}/chg")
     assert rows(got) == rows(item_price_changes(distinct, labels))
+    assert "item_desc" not in spark.read.parquet(f"{scratch}/chg/lines").columns
     got = jobs.stream_quote_validation(spark, stream(), classes, f"{scratch}/val")
     assert rows(got) == rows(validate_quotes(quotes, classes))
     got = jobs.stream_late_arrivals(spark, stream(), f"{scratch}/late")
