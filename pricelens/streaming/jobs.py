@@ -284,10 +284,14 @@ LATE_SCHEMA = T.StructType(
 
 
 def stream_late_arrivals(spark: SparkSession, stream: DataFrame, folder: str) -> DataFrame:
-    """Each distinct file line landing on or after the second month after its quote month, once."""
+    """Each distinct file line landing on or after the second month after its quote month, once.
+
+    Copies of a late line are late too, so only late lines are kept to tell repeats.
+    """
 
     def apply(batch: DataFrame, number: int) -> None:
-        late_rows(new_lines(batch, f"{folder}/lines", number)).write.mode("overwrite").parquet(f"{folder}/late/number={number}")
+        late = batch.where(is_late()).select(*FILE_LINE, "batch_id", "quote_date", "loaded_at")
+        late_rows(new_lines(late, f"{folder}/lines", number)).write.mode("overwrite").parquet(f"{folder}/late/number={number}")
 
     run_until_caught_up(stream, f"{folder}/_checkpoint", apply)
     return read_numbers(spark, f"{folder}/late", LATE_SCHEMA)

@@ -83,6 +83,7 @@ def test_stream_jobs_equal_batch_jobs(spark, quotes, scratch):
     assert rows(got) == rows(validate_quotes(quotes, classes))
     got = jobs.stream_late_arrivals(spark, stream(), f"{scratch}/late")
     assert rows(got) == rows(late_rows(distinct))
+    assert spark.read.parquet(f"{scratch}/late/lines").count() == got.count() < distinct.count()
 
 
 def test_ingest_stream_equals_batch_ingest(spark, scratch):
