@@ -252,22 +252,19 @@ def stream_item_price_changes(
 
 
 def stream_quote_validation(spark: SparkSession, stream: DataFrame, item_classes: DataFrame, folder: str) -> DataFrame:
-    """Running rule counts: each micro-batch writes its own totals under its number.
+    """Running rule counts: each micro-batch writes its own sums and the marks of its lines under its number.
 
-    A repeated micro-batch replaces its totals, so none counts twice. Repeated rows are a
-    micro-batch's rows less its new file lines.
+    A repeated micro-batch replaces its sums, so none counts twice. Lines that several
+    micro-batches hold are found by their marks.
     """
     mapped = item_codes(item_classes)
-    counts = ", ".join(f"{r} long" for r in RULES)
+    sums = T.StructType.fromDDL("source_file string, mark long, rows long, lines long, " + ", ".join(f"{r} long" for r in RULES[:-1]))
 
     def apply(batch: DataFrame, number: int) -> None:
-        fresh = new_lines(batch, f"{folder}/lines", number).count()
-        totals = rule_flags(batch, mapped).agg(*[F.sum(r).cast("long").alias(r) for r in RULES[:-1]], (F.count("*") - fresh).alias(RULES[-1]))
-        totals.write.mode("overwrite").parquet(f"{folder}/counts/number={number}")
+        rule_sums(rule_flags(batch, mapped)).write.mode("overwrite").parquet(f"{folder}/counts/number={number}")
 
     run_until_caught_up(stream, f"{folder}/_checkpoint", apply)
-    summed = spark.read.schema(counts).parquet(f"{folder}/counts").agg(*[F.coalesce(F.sum(r), F.lit(0)).alias(r) for r in RULES])
-    return summed.select(F.inline(F.array(*[F.struct(F.lit(r).alias("rule"), F.col(r).alias("rows")) for r in RULES])))
+    return rule_counts(read_numbers(spark, f"{folder}/counts", sums))
 
 
 # Late arrivals.

@@ -81,6 +81,7 @@ def test_stream_jobs_equal_batch_jobs(spark, quotes, scratch):
     assert "item_desc" not in spark.read.parquet(f"{scratch}/chg/lines").columns
     got = jobs.stream_quote_validation(spark, stream(), classes, f"{scratch}/val")
     assert rows(got) == rows(validate_quotes(quotes, classes))
+    assert "line_no" not in spark.read.parquet(f"{scratch}/val/counts").columns and not os.path.exists(f"{scratch}/val/lines")
     got = jobs.stream_late_arrivals(spark, stream(), f"{scratch}/late")
     assert rows(got) == rows(late_rows(distinct))
     assert spark.read.parquet(f"{scratch}/late/lines").count() == got.count() < distinct.count()
