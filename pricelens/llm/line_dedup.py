@@ -8,9 +8,9 @@ and the order of words doesn't count. The join is exact.
 Tokens are put in order of rarity, the corpus's frequent ones last. Two lines that are similar enough share a token
 among the first seventh of the shorter one and the first quarter of the longer one, so only these are compared.
 They meet at the rarest token they share, so all tokens before it differ. A pair is passed over if the lengths, or these
-places and the parities of the tokens that follow, leave too few tokens to share. The rest is verified on the lines
-themselves: each line against its likeliest candidate first, and against all others if that one doesn't match.
-So a group of near copies gives few pairs a line.
+places and the parities of the tokens that follow, leave too few tokens to share. The rest is held against 256 parities
+of each line, and what these leave is verified on the lines themselves: each line against its likeliest candidate first,
+and against all others if that one doesn't match. So a group of near copies gives few pairs a line, and few texts are read again.
 
 Lines without words stay. A null text has no lines and stays null. A repeated document loses all its words.
 """
@@ -22,7 +22,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.llm.corpus import saved, table
@@ -79,10 +79,23 @@ def prints_of(owner: np.ndarray, tokens: np.ndarray, n: int) -> np.ndarray:
     return np.add.reduceat(mixed(tokens ^ np.uint64(0xA5A5A5A5)), np.searchsorted(owner, np.arange(n))) if n else np.zeros(0, np.uint64)
 
 
-LINES = "doc_id long, line int, print long, times int"
-PREFIXES = "cell long, print long, even long, odd long, doc_id long, line int, size int, place int"
-NEAR = "doc_id long, line int, by_doc long, by_line int, cell long, size int, more boolean, gap long"
-SETS = "doc_id long, line int, tokens array<long>, marks array<long>"
+def marks_of(owner: np.ndarray, tokens: np.ndarray, n: int) -> list[np.ndarray]:
+    """256 parities of each line's tokens, as four numbers."""
+    starts, part, bits = np.searchsorted(owner, np.arange(n)), tokens >> np.uint64(6) & np.uint64(3), np.uint64(1) << (tokens & np.uint64(63))
+    return [np.bitwise_xor.reduceat(np.where(part == k, bits, np.uint64(0)), starts) if n else np.zeros(0, np.uint64) for k in range(4)]
+
+
+MARKS = [f"marks_{k}" for k in range(4)]
+LINES = "doc_id long, line int, print long, times int, " + ", ".join(f"{name} long" for name in MARKS)
+HALF = np.uint64((1 << 32) - 1)
+# ``spot`` is half of the line's fingerprint and its number, ``extent`` its size and the token's place.
+PREFIXES = "cell long, even long, odd long, doc_id long, spot long, extent long"
+NEAR = "doc_id long, line int, by_doc long, by_line int, cell long, size int, more boolean"
+SETS = "doc_id long, line int, tokens array<long>, fine array<long>"
+# Numbers of 64 parities in ``fine``.
+FINE = 64
+# Lines of up to this many tokens get by with 64 parities.
+NARROW = 80
 
 
 def named(schema: str, *columns: np.ndarray | pa.Array) -> pa.RecordBatch:
@@ -99,10 +112,12 @@ def list_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids = batch.column(0).to_numpy()
         for rows, text, number, owner, tokens in line_tokens(batch.column(1)):
             n = len(text)
-            yield named(LINES, ids[rows][text], number.astype(np.int32), prints_of(owner, tokens, n).view(np.int64), pa.nulls(n, pa.int32()))
+            marks = [bits.view(np.int64) for bits in marks_of(owner, tokens, n)]
+            yield named(LINES, ids[rows][text], number.astype(np.int32), prints_of(owner, tokens, n).view(np.int64), pa.nulls(n, pa.int32()), *marks)
             value, times = np.unique(tokens[np.bincount(owner, minlength=n)[owner] > 1], return_counts=True)
             value, times = value[times > 3].view(np.int64), times[times > 3].astype(np.int32)
-            yield named(LINES, pa.nulls(len(value), pa.int64()), pa.nulls(len(value), pa.int32()), value, times)
+            none = pa.nulls(len(value), pa.int64())
+            yield named(LINES, none, pa.nulls(len(value), pa.int32()), value, times, *[none] * len(MARKS))
 
 
 class Earliest:
@@ -128,7 +143,8 @@ class Earliest:
 def prefixes(batches: Iterator[pa.RecordBatch], frequent: np.ndarray, times: np.ndarray, rule: LineRule) -> Iterator[pa.RecordBatch]:
     """PREFIXES rows of the rarest tokens of each line; a task lists equal lines once, or again if it meets an earlier one.
 
-    ``even`` and ``odd`` are 64 parities each of the tokens that come after the row's own. Lines of one token are left out: only equal
+    ``even`` and ``odd`` are 64 parities each of the tokens that come after the row's own; lines of up to NARROW tokens
+    have both combined in ``even``, and 0 in ``odd``. Lines of one token are left out: only equal
     lines are similar enough to them, and these are found by their fingerprints.
     """
     seen = Earliest()
@@ -154,6 +170,7 @@ def prefixes(batches: Iterator[pa.RecordBatch], frequent: np.ndarray, times: np.
             even, odd = (np.bitwise_xor.accumulate(np.where(tokens & np.uint64(1) == k, marks, np.uint64(0))) for k in (0, 1))
             even, odd = (bits ^ bits[ends[owner] - 1] for bits in (even, odd))
             size = size[owner]
+            even, odd = np.where(size > NARROW, even, even ^ odd), np.where(size > NARROW, odd, np.uint64(0))
             near = np.flatnonzero(place <= size - -(-rule.percent * size // 100))
             cells = np.ones(len(near), np.int64)
             known = common[near] > 0
@@ -164,10 +181,10 @@ def prefixes(batches: Iterator[pa.RecordBatch], frequent: np.ndarray, times: np.
             of = owner[near]
             home = (prints[of] % cells.astype(np.uint64)).astype(np.int64)
             pair = np.minimum(home, other) * cells + np.maximum(home, other)
-            yield named(
-                PREFIXES, mixed(tokens[near] + pair.astype(np.uint64) * STEP).view(np.int64), prints[of].view(np.int64),
-                even[near].view(np.int64), odd[near].view(np.int64), docs[of], number[of].astype(np.int32), size[near].astype(np.int32), place[near].astype(np.int32),
-            )
+            spot = prints[of] & ~HALF | number[of].astype(np.uint64)
+            extent = size[near].astype(np.int64) << 32 | place[near].astype(np.int64)
+            cell = mixed(tokens[near] + pair.astype(np.uint64) * STEP)
+            yield named(PREFIXES, cell.view(np.int64), even[near].view(np.int64), odd[near].view(np.int64), docs[of], spot.view(np.int64), extent)
 
 
 def gathered(batches: Iterator[pa.RecordBatch], rows: int = 1 << 17) -> Iterator[pa.RecordBatch]:
@@ -183,20 +200,21 @@ def gathered(batches: Iterator[pa.RecordBatch], rows: int = 1 << 17) -> Iterator
 
 
 def candidates(batches: Iterator[pa.RecordBatch], rule: LineRule) -> Iterator[pa.RecordBatch]:
-    """NEAR rows: each line with some earlier ones that share a token and pass the filters; they differ in ``gap`` tokens at least.
+    """NEAR rows: each line with some earlier ones that share a token and pass the filters.
 
-    A line with ``rule.tries`` of them looks no further. It is marked ``more``, and all lines of
+    ``size`` is that of both lines together. A line with ``rule.tries`` of them looks no further. It is marked ``more``, and all lines of
     that cell are listed, each once, for a later look.
     """
     for rows, _ in whole_groups(gathered(batches), ["cell"]):
         cell = rows["cell"].to_numpy()
         same = cell[1:] == cell[:-1]
         rows = rows.filter(pa.array(np.append(same, False) | np.append(False, same)))
-        cell, prints, even, odd, docs, line, size, place = (rows[c].to_numpy() for c in rows.column_names)
+        cell, even, odd, docs, spot, extent = (rows[c].to_numpy() for c in rows.column_names)
+        prints, line, size, place = spot >> 32, (spot & int(HALF)).astype(np.int32), extent >> 32, extent & int(HALF)
         order = np.lexsort((line, docs, prints, cell))
-        order = order[np.append(True, (np.diff(prints[order]) != 0) | (np.diff(cell[order]) != 0))[: len(order)]]
+        order = order[np.append(True, sum(c[order][1:] != c[order][:-1] for c in (cell, prints, even, odd, size)) > 0)[: len(order)]]
         order = order[np.lexsort((line[order], docs[order], size[order], cell[order]))]
-        cell, even, odd, docs, line, size, place = (c[order] for c in (cell, even, odd, docs, line, size.astype(np.int64), place.astype(np.int64)))
+        cell, even, odd, docs, line, size, place = (c[order] for c in (cell, even, odd, docs, line, size, place))
         n = len(cell)
         group = np.cumsum(np.append(True, np.diff(cell) != 0)[:n]) - 1
         age = np.empty(n, np.int64)
@@ -214,11 +232,14 @@ def candidates(batches: Iterator[pa.RecordBatch], rule: LineRule) -> Iterator[pa
                 a, b = size[own], size[other]
                 inside = (group[own] == group[other]) & (100 * np.minimum(a, b) >= rule.percent * np.maximum(a, b))
                 own, at, other, a, b = own[inside], at[inside], other[inside], a[inside], b[inside]
-                apart = sum(np.bitwise_count((bits[own] ^ bits[other]).view(np.uint64)).astype(np.int64) for bits in (even, odd))
+                left, right = even[own] ^ even[other], odd[own] ^ odd[other]
+                wide = np.minimum(a, b) > NARROW
+                left, right = np.where(wide, left, left ^ right), np.where(wide, right, 0)
+                apart = sum(np.bitwise_count(bits.view(np.uint64)).astype(np.int64) for bits in (left, right))
                 most = (a + b - place[own] - place[other] - apart) // 2
                 fits = (age[other] < age[own]) & (100 * most >= rule.percent * (a + b - most))
                 if fits.any():
-                    found.append((own[fits], other[fits], (a + b - 2 * most)[fits]))
+                    found.append((own[fits], other[fits]))
                     tried[own[fits]] += 1
                     enough = tried[own] >= rule.tries
                     more[own[enough]] = True
@@ -230,17 +251,16 @@ def candidates(batches: Iterator[pa.RecordBatch], rule: LineRule) -> Iterator[pa
         longer = first[~more[first]]
         look(longer, longer + 1, every, 1)
         if found:
-            x, y, gap = (np.concatenate(side) for side in zip(*found))
-            none = [pa.nulls(len(x), kind) for kind in (pa.int64(), pa.int32(), pa.bool_())]
-            yield named(NEAR, docs[x], line[x], docs[y], line[y], *none, gap)
+            x, y = (np.concatenate(side) for side in zip(*found))
+            yield named(NEAR, docs[x], line[x], docs[y], line[y], pa.nulls(len(x), pa.int64()), (size[x] + size[y]).astype(np.int32), pa.nulls(len(x), pa.bool_()))
         if more.any():
             listed = np.isin(group, group[more])
             none = [pa.nulls(int(listed.sum()), kind) for kind in (pa.int64(), pa.int32())]
-            yield named(NEAR, docs[listed], line[listed], *none, cell[listed], size[listed].astype(np.int32), more[listed], pa.nulls(int(listed.sum()), pa.int64()))
+            yield named(NEAR, docs[listed], line[listed], *none, cell[listed], size[listed].astype(np.int32), more[listed])
 
 
 def tokens_of_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """SETS rows of the lines that (doc_id, text, lines) batches ask for; ``marks`` are 256 parities of the tokens."""
+    """SETS rows of the lines that (doc_id, text, lines) batches ask for; ``fine`` are 4096 parities of the tokens."""
     for batch in batches:
         ids, asked = batch.column(0).to_numpy(), batch.column(2)
         for rows, text, number, owner, tokens in line_tokens(batch.column(1), 2):
@@ -250,12 +270,12 @@ def tokens_of_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             pick = among(key(text, number), wanted)
             cut = np.searchsorted(owner, np.arange(len(text) + 1))
             values = [tokens[cut[k] : cut[k + 1]].view(np.int64) for k in np.flatnonzero(pick)]
-            marks = np.zeros((len(text), 4), np.uint64)
             mine = pick[owner]
-            own = tokens[mine]
-            np.bitwise_xor.at(marks, (owner[mine], (own >> np.uint64(6) & np.uint64(3)).astype(np.int64)), np.uint64(1) << (own & np.uint64(63)))
-            marks = pa.array(list(marks[pick].view(np.int64)), pa.list_(pa.int64()))
-            yield named(SETS, ids[rows][text[pick]], number[pick].astype(np.int32), pa.array(values, pa.list_(pa.int64())), marks)
+            own, of = tokens[mine], (np.cumsum(pick) - 1)[owner[mine]]
+            fine = np.zeros(len(values) * FINE, np.uint64)
+            np.bitwise_xor.at(fine, of * FINE + (own >> np.uint64(6) & np.uint64(FINE - 1)).astype(np.int64), np.uint64(1) << (own & np.uint64(63)))
+            fine = pa.ListArray.from_arrays(np.arange(0, len(fine) + 1, FINE, dtype=np.int32), fine.view(np.int64))
+            yield named(SETS, ids[rows][text[pick]], number[pick].astype(np.int32), pa.array(values, pa.list_(pa.int64())), fine)
 
 
 def repeated_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataFrame:
@@ -270,35 +290,42 @@ def repeated_lines(docs: DataFrame, rule: LineRule = LineRule()) -> DataFrame:
     rare = docs.mapInArrow(lambda b: prefixes(b, frequent, times, rule), PREFIXES)
     near = saved(rare.repartition("cell").sortWithinPartitions("cell").mapInArrow(lambda b: candidates(b, rule), NEAR), "lines")
 
-    pairs = near.where("by_doc is not null")
-    likeliest = pairs.groupBy("doc_id", "line").agg(F.max(F.struct(-F.col("gap"), "by_doc", "by_line")).alias("by")).select("doc_id", "line", "by.by_doc", "by.by_line")
-    places = near.select("doc_id", "line").union(pairs.select("by_doc", "by_line"))
-    asked = places.groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
-    sets = docs.join(asked, "doc_id").select("doc_id", "text", "lines").mapInArrow(tokens_of_lines, SETS)
-    sets = saved(sets, "lines")
-    marks = sets.select("doc_id", "line", *(F.col("marks")[k].alias(f"marks_{k}") for k in range(4)))
-    sets = sets.drop("marks")
-    earlier = sets.select(F.col("doc_id").alias("by_doc"), F.col("line").alias("by_line"), F.col("tokens").alias("by_tokens"))
-    shared, both = F.size(F.array_intersect("tokens", "by_tokens")), F.size("tokens") + F.size("by_tokens")
+    marks = listed.where("line is not null").select("doc_id", "line", *MARKS)
+    by_marks = marks.toDF("by_doc", "by_line", *(f"by_{name}" for name in MARKS))
+    apart = sum(F.bit_count(F.col(name).bitwiseXOR(F.col(f"by_{name}"))) for name in MARKS)
+    place = ["doc_id", "line", "by_doc", "by_line"]
+
+    def alike(sizes: Column, apart: Column = apart) -> Column:
+        """Whether two lines of together ``sizes`` tokens can be similar enough if ``apart`` parities differ."""
+        return 100 * (sizes - apart) >= rule.percent * (sizes + apart)
 
     def matched(some: DataFrame) -> DataFrame:
-        hits = some.join(sets, ["doc_id", "line"]).join(earlier, ["by_doc", "by_line"]).where(100 * shared >= rule.percent * (both - shared))
+        """(doc_id, line) of the pairs that are similar enough, by the lines themselves."""
+        some = saved(some.select(place), "lines")
+        asked = some.select("doc_id", "line").union(some.select("by_doc", "by_line")).groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
+        sets = saved(docs.join(asked, "doc_id").select("doc_id", "text", "lines").mapInArrow(tokens_of_lines, SETS), "lines")
+        own, by = sets.drop("fine"), sets.select(F.col("doc_id").alias("by_doc"), F.col("line").alias("by_line"), F.col("tokens").alias("by_tokens"))
+        fine = sets.select("doc_id", "line", F.size("tokens").alias("size"), "fine")
+        close = some.join(fine, ["doc_id", "line"]).join(fine.toDF("by_doc", "by_line", "by_size", "by_fine"), ["by_doc", "by_line"])
+        differ = F.aggregate(F.zip_with("fine", "by_fine", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda a, b: a + b)
+        close = close.where(alike(F.col("size") + F.col("by_size"), differ)).select(place)
+        shared, both = F.size(F.array_intersect("tokens", "by_tokens")), F.size("tokens") + F.size("by_tokens")
+        hits = close.join(own, ["doc_id", "line"]).join(by, ["by_doc", "by_line"]).where(100 * shared >= rule.percent * (both - shared))
         return saved(hits.select("doc_id", "line").distinct(), "lines")
 
-    found = matched(likeliest)
+    pairs = near.where("by_doc is not null").groupBy(place).agg(F.first("size").alias("size"))
+    pairs = pairs.join(marks, ["doc_id", "line"]).join(by_marks, ["by_doc", "by_line"]).where(alike(F.col("size"))).select(*place, apart.alias("apart"))
+    pairs = saved(pairs, "lines")
+    found = matched(pairs.groupBy("doc_id", "line").agg(F.min(F.struct("apart", "by_doc", "by_line")).alias("by")).select("doc_id", "line", "by.by_doc", "by.by_line"))
     left = near.where("more").join(found, ["doc_id", "line"], "left_anti").select("cell", "doc_id", "line", "size").join(marks, ["doc_id", "line"])
     left = saved(left, "lines")
-    others = near.where("cell is not null").join(left.select("cell").distinct(), "cell", "left_semi").join(marks, ["doc_id", "line"])
-    others = others.select("cell", *(F.col(c).alias(f"by_{c}") for c in ("doc_id", "line", "size", *marks.columns[2:])))
-    sizes = F.col("size") + F.col("by_size")
-    most = sizes - sum(F.bit_count(F.col(f"marks_{k}").bitwiseXOR(F.col(f"by_marks_{k}"))) for k in range(4))  # twice the tokens that can be shared
-    sooner = F.expr("by_doc_id < doc_id or by_doc_id = doc_id and by_line < line")
-    rest = left.join(others, "cell").where(sooner & (100 * most >= rule.percent * (2 * sizes - most))).withColumnRenamed("by_doc_id", "by_doc")
-    tried = pairs.join(found, ["doc_id", "line"], "left_anti")
-    rest = rest.select("doc_id", "line", "by_doc", "by_line").union(tried.select("doc_id", "line", "by_doc", "by_line")).distinct()
-    found = found.union(matched(rest))
-
-    lines = listed.where("line is not null").drop("times")
+    others = near.where("cell is not null").join(left.select("cell").distinct(), "cell", "left_semi")
+    others = others.select("cell", F.col("doc_id").alias("by_doc"), F.col("line").alias("by_line"), F.col("size").alias("by_size")).join(by_marks, ["by_doc", "by_line"])
+    sooner = F.expr("by_doc < doc_id or by_doc = doc_id and by_line < line")
+    rest = left.join(others, "cell").where(sooner & alike(F.col("size") + F.col("by_size")))
+    found = found.union(matched(rest.select(place).union(pairs.join(found, ["doc_id", "line"], "left_anti").select(place)).distinct()))
+
+    lines = listed.where("line is not null").select("doc_id", "line", "print")
     firsts = lines.groupBy("print").agg(F.min(F.struct("doc_id", "line")).alias("first"), F.count("*").alias("times")).where("times > 1")
     copies = lines.join(firsts, "print").where(F.struct("doc_id", "line") != F.col("first")).select("doc_id", "line")
     return copies.union(found).distinct()

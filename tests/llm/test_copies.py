@@ -3,10 +3,13 @@
 import hashlib
 import random
 import re
+import time
 from collections import Counter
 from itertools import combinations
+from pathlib import Path
 
 from pricelens.llm.components import connected_components
+from pricelens.llm.corpus import saved
 from pricelens.llm.line_dedup import LineRule, repeated_lines, without_repeated_lines
 from pricelens.llm.near_copies import link_copies
 from pricelens.llm.repeated_passages import remove_repeated_passages
@@ -109,3 +112,15 @@ def test_repeated_passages(spark):
         rows = remove_repeated_passages(frame(spark, texts), together).collect()
         assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256, bytes(r.kept)) for r in rows} == want
     assert remove_repeated_passages(frame(spark, {})).count() == 0
+
+
+def test_saved_frames_free_their_shuffle_files(spark):
+    folders = list(spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString())
+    shuffled = lambda: {f for folder in folders for f in Path(folder).glob("*/shuffle_*.data")}
+    before = shuffled()
+    saved(spark.range(1000).repartition(3, "id"), "lines")
+    for _ in range(50):  # files are removed in the background
+        if shuffled() <= before:
+            break
+        time.sleep(0.1)
+    assert shuffled() <= before
