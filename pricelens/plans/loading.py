@@ -176,6 +176,8 @@ def _with_month_key(rows: DataFrame) -> DataFrame:
 # Rows of one month per item bucket of the current quotes table, and the most buckets.
 ROWS_PER_BUCKET = 20_000_000
 MAX_BUCKETS = 256
+# Each folder is written by this many tasks at most, which share its items and shops.
+WRITERS = 4
 ITEM_BUCKET = "item_bucket"
 BUCKETED_SCHEMA = T.StructType(list(CURRENT_SCHEMA.fields) + [T.StructField(ITEM_BUCKET, T.IntegerType())])
 
@@ -217,7 +219,8 @@ def merge_corrections(spark: SparkSession, quotes: DataFrame, table: str) -> lis
     keyed = update.withColumn(ITEM_BUCKET, bucket)
 
     def resolve(rows: DataFrame) -> DataFrame:
-        return current_quotes(rows)
+        writer = F.pmod(F.xxhash64("item_id", "shop_code"), F.lit(WRITERS))
+        return current_quotes(rows.withColumn("_writer", writer), (mt.MONTH_KEY, ITEM_BUCKET, "_writer")).drop("_writer")
 
     return mt.merge_months(spark, table, keyed, resolve, BUCKETED_SCHEMA, sub_partition=ITEM_BUCKET, exists=exists)
 

@@ -29,16 +29,16 @@ def month_key(date_col: str) -> F.Column:
     return F.date_format(F.col(date_col), "yyyyMM")
 
 
-def _write_months(rows: DataFrame, path: str, parts: tuple[str, ...] = (MONTH_KEY,)) -> None:
+def _write_months(rows: DataFrame, path: str, parts: tuple[str, ...] = (MONTH_KEY,), dealt: bool = False) -> None:
     """Overwrite the partition folders present in ``rows``.
 
     Rows are rebalanced by partition first, so each folder is written by as few
     tasks as its size needs (adaptive execution splits large ones into
     advisory-size pieces) instead of every task writing a small file into every
-    folder.
+    folder. Rows that are ``dealt`` by partition already are written as they are.
     """
     (
-        rows.hint("rebalance", *parts)
+        (rows if dealt else rows.hint("rebalance", *parts))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*parts)
@@ -112,14 +112,14 @@ def merge_months(
     """Merge ``update`` (rows carrying ``month_key``) into the table at ``path``.
 
     ``resolve`` maps the stored rows of the touched folders plus the update to
-    their new content. With ``sub_partition`` (a column of ``schema``), folders are
+    their new content, dealt by folder. With ``sub_partition`` (a column of ``schema``), folders are
     (month, sub-partition) pairs and only the pairs an update touches are read
     and rewritten. Returns the touched month keys, or ``None`` when the table was
     new (every month was written). ``exists`` overrides the check for stored rows.
     """
     parts = (MONTH_KEY,) if sub_partition is None else (MONTH_KEY, sub_partition)
     if not (table_exists(spark, path) if exists is None else exists):
-        _write_months(resolve(update), path, parts)
+        _write_months(resolve(update), path, parts, dealt=True)
         return None
     touched = update.select(*parts).distinct().collect()
     months = sorted({r[0] for r in touched}, key=lambda m: (m is None, m or ""))
@@ -132,7 +132,7 @@ def merge_months(
     ensure_checkpoint_dir(spark)
     # Materialise first: the write below replaces the folders this plan reads.
     merged = resolve(stored.unionByName(update)).checkpoint(eager=True)
-    _write_months(merged, path, parts)
+    _write_months(merged, path, parts, dealt=True)
     return months
 
 

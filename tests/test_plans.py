@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from pricelens.operators.corrections import current_quotes, dedupe_quotes
+from pricelens.plans import loading
 from pricelens.plans.category_flow import category_prices
 from pricelens.plans.item_flow import item_price_changes
 from pricelens.plans.quality import batch_load_audit, late_quote_report, quarantine_bad_quotes, validate_quotes
@@ -63,6 +64,13 @@ def test_dedupe_sorts_only_after_the_shuffle(inputs):
     assert plan.count("Sort [") == 1 and "Aggregate" not in plan
 
 
+def test_corrections_are_written_as_shuffled(spark, inputs, scratch, monkeypatch):
+    quotes = inputs[0]
+    monkeypatch.setattr(type(quotes), "hint", None)
+    loading.merge_corrections(spark, quotes, scratch)
+    assert loading.read_current(spark, scratch).count() == current_quotes(quotes).count()
+
+
 def test_line_counts_do_not_shuffle_lines(inputs):
     quotes, classes = inputs[:2]
     for report in (validate_quotes(quotes, classes), batch_load_audit(quotes), late_quote_report(quotes)):
