@@ -42,6 +42,13 @@ def test_merge_in_steps_equals_one_shot_and_is_idempotent(spark, quotes, scratch
     assert again == expected
 
 
+def test_merged_months_are_computed_once(spark, quotes, scratch, monkeypatch):
+    loading.merge_corrections(spark, quotes.where("batch_id % 2 = 0"), scratch)
+    monkeypatch.setattr(type(quotes), "checkpoint", None)  # would compute them twice
+    loading.merge_corrections(spark, quotes, scratch)
+    assert rows(loading.read_current(spark, scratch)) == rows(current_quotes(quotes).select(*loading.CURRENT_COLUMNS))
+
+
 def test_landing_resumes_without_loss_or_repeats(spark, quotes, scratch):
     table = f"{scratch}/landed"
     first = loading.load_batches(spark, quotes, table, batches_per_commit=10, max_commits=2)
