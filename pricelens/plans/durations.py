@@ -20,7 +20,9 @@ def price_spells(quotes: DataFrame) -> DataFrame:
     Only runs whose preceding month is known count, as the start of others is unknown. ``ended`` is
     false where the month after the run isn't known. A month with differing prices isn't known.
     """
-    rows = current_quotes(quotes).select(month_of("quote_date").alias("date"), *SERIES, price_of("price").alias("price"))
+    # a shop's prices of an item stay together from here on, so one shuffle does for all steps
+    whole = quotes.where(month_of("quote_date").isNotNull()).dropna(subset=SERIES)
+    rows = current_quotes(whole, SERIES).select(month_of("quote_date").alias("date"), *SERIES, price_of("price").alias("price"))
     month = F.year("date") * 12 + F.month("date")
     amounts = rows.dropna().groupBy(*SERIES, month.alias("month")).agg(F.min("price").alias("price"), F.max("price").alias("highest"))
     in_order = Window.partitionBy(*SERIES).orderBy("month")

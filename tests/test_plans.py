@@ -7,6 +7,7 @@ import pytest
 from pricelens.operators.corrections import current_quotes, dedupe_quotes
 from pricelens.plans import loading
 from pricelens.plans.category_flow import category_prices
+from pricelens.plans.durations import price_spells
 from pricelens.plans.item_flow import item_price_changes
 from pricelens.plans.quality import batch_load_audit, late_quote_report, quarantine_bad_quotes, validate_quotes
 from pricelens.plans.vintages import category_price_vintages
@@ -64,6 +65,10 @@ def test_dedupe_sorts_only_after_the_shuffle(inputs):
     assert plan.count("Sort [") == 1 and "Aggregate" not in plan
 
 
+def test_price_spells_shuffle_once(inputs):
+    assert physical(price_spells(inputs[0])).count("Exchange") == 1
+
+
 def test_corrections_are_written_as_shuffled(spark, inputs, scratch, monkeypatch):
     quotes = inputs[0]
     monkeypatch.setattr(type(quotes), "hint", None)
