@@ -11,6 +11,7 @@ from pricelens.plans.durations import price_spells
 from pricelens.plans.item_flow import item_price_changes
 from pricelens.plans.quality import batch_load_audit, late_quote_report, quarantine_bad_quotes, validate_quotes
 from pricelens.plans.vintages import category_price_vintages
+from pricelens.sources.quote_csv import publish_month_files
 from pricelens.sources.tables import read_quotes, read_table
 from tests.conftest import data_dir
 
@@ -69,6 +70,14 @@ def test_price_spells_shuffle_once(inputs):
     assert physical(price_spells(inputs[0])).count("Exchange") == 1
 
 
+def test_month_files_drop_copies_where_they_are_written(spark, inputs, scratch, monkeypatch):
+    dealt = []
+    repartition = type(inputs[0]).repartition
+    monkeypatch.setattr(type(inputs[0]), "repartition", lambda df, *by: dealt.append(by) or repartition(df, *by))
+    publish_month_files(inputs[0], scratch)
+    assert dealt == [("month_file",)]
+
+
 def test_corrections_are_written_as_shuffled(spark, inputs, scratch, monkeypatch):
     quotes = inputs[0]
     monkeypatch.setattr(type(quotes), "hint", None)
