@@ -61,6 +61,20 @@ def test_errors_of_prices_with_known_spread(spark, inputs):
     assert np.mean(close) > 0.95
 
 
+def test_errors_shuffle_quotes_once(spark):
+    quotes = spark.createDataFrame(
+        [("202101", "1", "1", shop, price, "a", n) for n, (shop, price) in enumerate([("s", "2.0"), ("t", "4.0"), ("t", "4.0"), (None, "3.0")])],
+        "quote_date string, item_id string, region string, shop_code string, price string, source_file string, line_no long",
+    )
+    classes = spark.createDataFrame([("1", "c"), ("1", "d")], "item_id string, coicop4_id string")
+    codes = spark.createDataFrame([("c", "Bread"), ("d", "Bread")], "coicop4_id string, desc string")
+    errors = category_price_errors(quotes, classes, codes)
+    assert [(r.desc, r.price, r.shops) for r in errors.collect()] == [("Bread", 3.25, 3)]
+    plan = errors._jdf.queryExecution().optimizedPlan().toString()
+    # the quotes with shops, those without, and the category prices
+    assert plan.count("LogicalRDD [quote_date") == 3
+
+
 def test_breakdown_of_changes(spark, inputs):
     means = defaultdict(list)
     for r in label_categories(item_means_lenient(inputs[0]), *inputs[1:]).where("price is not null").collect():
