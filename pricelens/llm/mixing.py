@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricelens.llm.corpus import saved, table
+from pricelens.operators.joins import broadcast_if_small
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -88,13 +89,16 @@ def drawn(seed: int, *what: str | Column) -> Column:
     return F.xxhash64(*what, F.lit(seed))
 
 
-def mix_sources(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
-    """For each document of (doc_id, source, size): its source's size and target, and ``shards``, one for each time it is taken."""
+def dealt_blocks(docs: DataFrame, mixture: Mixture) -> tuple[DataFrame, DataFrame, int]:
+    """The documents of (doc_id, source, size) with what their blocks are taken for, the blocks, and how many a source has.
+
+    A document's ``again`` tells whether the last pass over its source, which ends within a block, takes it too.
+    """
     spark, seed = docs.sparkSession, mixture.seed
     sized = saved(docs.select("doc_id", "source", "size"), "mixing")
     shards = max(mixture.shards, -(-(sized.agg(F.sum("size")).head()[0] or 0) // mixture.shard_words))
-    blocks = mixture.blocks if shards == mixture.shards else max(mixture.blocks, BLOCKS_PER_SHARD * shards)
-    sized = sized.withColumn("block", F.pmod(drawn(seed, "doc_id"), F.lit(blocks)))
+    most = mixture.blocks if shards == mixture.shards else max(mixture.blocks, BLOCKS_PER_SHARD * shards)
+    sized = sized.withColumn("block", F.pmod(drawn(seed, "doc_id"), F.lit(most)))
     targets = source_targets(sized, mixture)
     order = Window.partitionBy("source").orderBy(drawn(seed, "block"), "block")
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
@@ -120,16 +124,26 @@ def mix_sources(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
     )
     inside = Window.partitionBy("source", "block").orderBy(drawn(seed, "doc_id"), "doc_id")
     same = F.col("d.source").eqNullSafe(F.col("b.source")) & (F.col("d.block") == F.col("b.block"))
-    also = F.col("d.source").eqNullSafe(F.col("s.source")) & (F.col("d.block") == F.col("s.block"))
-    return (
-        sized.withColumn("ahead", F.sum("size").over(inside) - F.col("size")).alias("d")
-        .join(blocks.alias("b"), same).join(shards.alias("s"), also, "left")
-        .withColumn("times", F.when(F.col("before") + F.col("ahead") + F.col("size") / 2 <= F.col("part"), F.col("whole") + 1).otherwise(F.col("whole")))
-        .select(
-            "doc_id", "size", "source_size", "target",
-            F.coalesce(F.filter("at", lambda a: a["pass"] <= F.col("times")).shard, F.array().cast("array<int>")).alias("shards"),
-        )
+    also = F.col("b.source").eqNullSafe(F.col("s.source")) & (F.col("b.block") == F.col("s.block"))
+    blocks = blocks.alias("b").join(shards.alias("s"), also, "left").select("b.*", "at")
+    placed = (
+        sized.withColumn("ahead", F.sum("size").over(inside) - F.col("size")).alias("d").join(blocks.alias("b"), same)
+        .withColumn("again", F.col("before") + F.col("ahead") + F.col("size") / 2 <= F.col("part"))
+        .select("d.*", "source_size", "target", "whole", "at", "again")
     )
+    return placed, blocks, most
+
+
+def shards_of(again: Column) -> Column:
+    """The shards that a document goes to, one for each time it is taken."""
+    times = F.when(again, F.col("whole") + 1).otherwise(F.col("whole"))
+    return F.coalesce(F.filter("at", lambda a: a["pass"] <= times).shard, F.array().cast("array<int>"))
+
+
+def mix_sources(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
+    """For each document of (doc_id, source, size): its source's size and target, and ``shards``, one for each time it is taken."""
+    placed, _, _ = dealt_blocks(docs, mixture)
+    return placed.select("doc_id", "size", "source_size", "target", shards_of(F.col("again")).alias("shards"))
 
 
 def sized_documents(docs: DataFrame) -> DataFrame:
@@ -138,15 +152,27 @@ def sized_documents(docs: DataFrame) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
-    """The mix itself: each document as often as it is taken, shard by shard, shuffled within each."""
-    plan = mix_sources(sized_documents(docs), mixture).select(F.col("doc_id").alias("_doc"), F.posexplode("shards").alias("_time", "_shard"))
-    plan = saved(plan, "mixing")
-    shards = (plan.agg(F.max("_shard")).head()[0] or 0) + 1
+    """The mix itself: each document as often as it is taken, shard by shard, shuffled within each.
+
+    Documents find their shards by source and block, so whole texts are shuffled once, to the shards. In each block,
+    the last pass takes the documents up to a certain draw. Rows of one ``doc_id`` are each taken for all of them.
+    """
+    placed, blocks, most = dealt_blocks(sized_documents(docs), mixture)
+    draw = F.struct(drawn(mixture.seed, "doc_id").alias("draw"), "doc_id")
+    ends = placed.where("again").groupBy("source", "block").agg(F.max(draw).alias("end"))
+    same = F.col("b.source").eqNullSafe(F.col("e.source")) & (F.col("b.block") == F.col("e.block"))
+    blocks = saved(blocks.alias("b").join(ends.alias("e"), same, "left").select(F.col("b.source").alias("_source"), F.col("b.block").alias("_block"), "whole", "at", "end"), "mixing")
+    shards = (blocks.agg(F.max(F.array_max("at.shard"))).head()[0] or 0) + 1
+    repeated = placed.groupBy(F.col("doc_id").alias("_doc")).agg(F.count("*").cast("int").alias("_rows")).where("_rows > 1")
+    mine = F.col("source").eqNullSafe(F.col("_source")) & (F.pmod(drawn(mixture.seed, "doc_id"), F.lit(most)) == F.col("_block"))
+    taken = F.flatten(F.array_repeat(shards_of(draw <= F.col("end")), F.coalesce("_rows", F.lit(1))))
     return (
-        docs.join(plan, F.col("doc_id") == F.col("_doc"))
+        docs.where("doc_id is not null").join(broadcast_if_small(blocks), mine)
+        .join(broadcast_if_small(saved(repeated, "mixing")), F.col("doc_id") == F.col("_doc"), "left")
+        .select(*docs.columns, F.posexplode(taken).alias("_time", "_shard"))
         .repartitionById(shards, "_shard")
-        .sortWithinPartitions("_shard", drawn(mixture.seed, "_doc", "_time"))
-        .drop("_doc", "_time", "_shard")
+        .sortWithinPartitions("_shard", drawn(mixture.seed, "doc_id", "_time"))
+        .drop("_time", "_shard")
     )
 
 

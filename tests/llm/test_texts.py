@@ -65,6 +65,8 @@ def test_mixing(spark):
     assert (abs(by.taken - by.target) <= 9).all() and (rows.taken <= 3 * rows["size"]).all()
     mixed = mixed_documents(docs, Mixture(shards=8, blocks=16))
     assert mixed.columns == docs.columns and mixed.count() == rows.shards.map(len).sum()
+    taken = {r.doc_id: len(r.shards) for r in rows[["doc_id", "shards"]].itertuples() if len(r.shards)}
+    assert {r.doc_id: r["count"] for r in mixed.groupBy("doc_id").count().collect()} == taken
     # every shard is one task, and their number grows with the corpus
     large = mixed_documents(docs, Mixture(shards=8, blocks=16, shard_words=100))
     assert abs(large.count() - mixed.count()) < 9 and large.select(F.spark_partition_id()).distinct().count() > 12
@@ -76,6 +78,24 @@ def test_mixing(spark):
     assert quotas.sum(0).tolist() == [50, 0, 7] and np.ptp(quotas.sum(1)) <= 2
 
 
+def test_mixing_shuffles_texts_once(spark):
+    # two rows of one id are each taken for both
+    docs = frame(spark, {k: "w x" for k in range(50)})
+    docs = docs.union(docs.where("doc_id = 7"))
+    few = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(few)
+    spark.conf.set(few, "-1")
+    try:
+        mixed = mixed_documents(docs, Mixture(shards=2, blocks=4))
+        plan = mixed._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(few, before)
+    assert "SortMergeJoin" not in plan
+    taken = {r.doc_id: len(r.shards) for r in mix_sources(sized_documents(docs), Mixture(shards=2, blocks=4)).collect()}
+    counts = {r.doc_id: r["count"] for r in mixed.groupBy("doc_id").count().collect()}
+    assert counts == {k: n * (4 if k == 7 else 1) for k, n in taken.items() if n}
+
+
 def test_chat_parts_and_restored_texts(spark):
     # made-up turns: control strings inside texts, an image between two texts, a null text
     part = lambda kind, text=None, ref=None, units=None: (kind, text, ref, units)
