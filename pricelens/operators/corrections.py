upsert_item_means: sum offers in sorted passes

Symptom: Tasks that apply a batch of quotes hold far more memory than their rows need, and spill once partitions grow.
Evidence: Nearly every offer has a key of its own, yet dropping copies and summing built four hash tables of all rows in one task; on 0.09 GB such tasks took 168 to 185 MB.
Fix: Copies, sums and the latest version of an offer are found over rows sorted by key once, and that order serves the write too.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3636 -> 3630 s, shuffle 16.46 -> 15.80 GB, spill 1.40 -> 0.00 GB, read 8.37 -> 9.37 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 1342 -> 470 MB; at 6 GB of input CPU 25640 -> 19613 s, shuffle 96.90 -> 93.61 GB, spill 16.69 -> 8.78 GB, read 51.36 -> 61.32 GB, longest task 54 -> 28 s, peak JVM execution memory of a task 2416 -> 1174 MB; with hot keys, at 1 GB of input CPU 4083 -> 3003 s, shuffle 17.24 -> 16.56 GB, spill 1.23 -> 0.00 GB, read 9.05 -> 9.85 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 1275 -> 537 MB.

@@ -61,12 +61,15 @@ def counted_quotes(quotes: DataFrame) -> DataFrame:
     """Every file line with a month and an item, once, as summands: ``total`` (its price), ``prices`` and ``quotes``.
 
     Rows are dealt by logical key before copies are dropped, so sums and windows within these keys need no further shuffle.
+    They are sorted by it too, then by region and load, and a task holds them once.
     """
     parsed = quotes.select(
         month_of("quote_date").alias("quote_date"), "item_id", "shop_code", region_lenient("region").alias("region"),
         "loaded_at", "batch_id", price_of("price").alias("price"), *FILE_LINE,
     ).dropna(subset=["quote_date", "item_id"])
-    return parsed.repartition(*LOGICAL_KEY).distinct().select(
+    copies = Window.partitionBy(*LOGICAL_KEY, "region", "loaded_at", "batch_id", *FILE_LINE, "price").orderBy(F.lit(1))
+    lines = parsed.repartition(*LOGICAL_KEY).withColumn("_copy", F.row_number().over(copies)).where("_copy = 1")
+    return lines.select(
         *LOGICAL_KEY, "region", "loaded_at", "batch_id", F.coalesce("price", F.lit(0)).cast("decimal(18,4)").alias("total"),
         F.when(F.col("price").isNotNull(), 1).otherwise(0).alias("prices"), F.lit(1).alias("quotes"),
     )

@@ -29,7 +29,7 @@ def item_sums(folder: str) -> RunningSums:
 
 def current_offers(folder: str) -> RunningSums:
     """What each shop's latest batch says of an item in a month."""
-    return RunningSums(f"{folder}/offers", OFFER_KEYS, ITEM_SUMS)
+    return RunningSums(f"{folder}/offers", OFFER_KEYS, ITEM_SUMS, few_share_keys=True)
 
 
 def apply_batch(quotes: DataFrame, folder: str, number: int) -> None:
@@ -43,7 +43,10 @@ def apply_batch(quotes: DataFrame, folder: str, number: int) -> None:
     # A row without a region has no mean, yet it replaces what the shop said before.
     version = F.struct("loaded_at", "batch_id")
     both = known.withColumn("sign", F.lit(-1)).unionByName(arrived.withColumn("sign", F.lit(1)))
-    latest = both.withColumn("current", version == F.max(version).over(Window.partitionBy(*LOGICAL_KEY)))
+    # in the order of the offers' keys, so that adding them needs no further sort
+    offer = Window.partitionBy(*LOGICAL_KEY).orderBy("region", "loaded_at", "batch_id")
+    whole = offer.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    latest = both.withColumn("current", version == F.max(version).over(whole))
     changed = latest.where("current = (sign = 1)").withColumns({c: F.col(c) * F.col("sign") for c in ("total", "prices", "quotes")})
     offers.add(changed, number)
     arrived.unpersist()

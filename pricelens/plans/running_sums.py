@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,11 +37,15 @@ def read_numbers(spark: SparkSession, folder: str, schema: T.StructType, above:
 
 @dataclass(frozen=True)
 class RunningSums:
-    """Sums below ``folder``; ``keys`` and ``sums`` declare columns, the last sum counting the rows behind a key."""
+    """Sums below ``folder``; ``keys`` and ``sums`` declare columns, the last sum counting the rows behind a key.
+
+    ``few_share_keys`` tells that most added rows have a key of their own.
+    """
 
     folder: str
     keys: str
     sums: str
+    few_share_keys: bool = False
 
     @property
     def schema(self) -> T.StructType:
@@ -53,9 +57,24 @@ class RunningSums:
 
     def summed(self, rows: DataFrame) -> DataFrame:
         """One row per key; sums keep their declared types."""
+        if self.few_share_keys:
+            return self.merged(rows)
         sums = [f for f in self.schema if f.name not in self.key_names]
         return rows.groupBy(*self.key_names).agg(*[F.sum(f.name).cast(f.dataType).alias(f.name) for f in sums])
 
+    def merged(self, rows: DataFrame) -> DataFrame:
+        """One row per key, for rows that seldom share one.
+
+        Rows are sorted by key and summed in passing, so a task holds its rows once. Grouping would
+        hold nearly every row in a table before the shuffle, and again after it.
+        """
+        *first, last = self.key_names
+        order = Window.partitionBy(*first).orderBy(last)
+        same_key = order.rangeBetween(Window.currentRow, Window.currentRow)
+        sums = {f.name: F.sum(f.name).over(same_key).cast(f.dataType) for f in self.schema if f.name not in self.key_names}
+        starts_key = F.rank().over(order) == F.row_number().over(order)
+        return rows.withColumns({**sums, "_starts_key": starts_key}).where("_starts_key").select(*self.schema.names)
+
     def add(self, changes: DataFrame, number: int) -> None:
         """Append the changes of batch ``number``, or replace those that it has written before.
 
@@ -84,4 +103,5 @@ class RunningSums:
             rows = rows.where(chosen | F.col("quote_date").isNull() if None in months else chosen)
             wanted = among.distinct().toDF(*[f"_{c}" for c in among.columns])
             rows = rows.join(wanted, reduce(and_, (F.col(c).eqNullSafe(F.col(f"_{c}")) for c in among.columns)), "left_semi")
-        return self.summed(rows).where(F.col(self.schema.names[-1]) != 0)
+        # a batch writes a key once, so only changes of different batches share one
+        return self.merged(rows).where(F.col(self.schema.names[-1]) != 0)

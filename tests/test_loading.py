@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from pricelens.operators.corrections import current_quotes, dedupe_quotes
+from pricelens.operators.corrections import counted_quotes, current_quotes, dedupe_quotes
 from pricelens.plans import loading, running_means, running_sums
 from pricelens.plans.category_flow import category_prices
 from pricelens.sources.tables import read_quotes, read_table
@@ -107,6 +107,20 @@ def test_quotes_move_between_keys(spark, scratch):
     ]
 
 
+def test_offers_are_summed_in_one_sorted_pass(spark, quotes, scratch, capsys):
+    offers = running_means.current_offers(scratch)
+    lines = counted_quotes(quotes)
+    sums = offers.summed(lines.unionByName(lines))
+    grouped = lines.groupBy(*offers.key_names).agg(*[(2 * F.sum(c)).alias(c) for c in ("total", "prices", "quotes")])
+    assert sums.count() == grouped.count() > 0
+    # null shops and regions are keys too
+    assert sums.exceptAll(grouped.select(sums.columns)).count() == 0
+    offers.summed(lines).sortWithinPartitions(*offers.key_names).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Sort [") == 1
+    assert "Aggregate" not in plan
+
+
 def small_batches(spark, n):
     """Made-up quotes, one for each of ``n`` batches."""
     at = F.timestamp_seconds(F.col("id") + 1_600_000_000)
