stream_apply_corrections: sort quotes once per merge, in narrower rows

Symptom: Merging a batch into the current quotes spills, as tasks sort whole rows.
Evidence: Merged months were sorted, written aside, read back and sorted again by folder, and the rows being sorted carried their month, item and shop twice.
Fix: The dynamic overwrite already swaps folders in after the last row, so months are written directly in their order; sorted rows keep one copy of their keys.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 5374 -> 2205 s, shuffle 6.52 -> 6.51 GB, spill 3.18 -> 0.00 GB, read 7.86 -> 6.24 GB, longest task 39 -> 11 s, peak JVM execution memory of a task 1107 -> 503 MB; at 6 GB of input CPU 24616 -> 13848 s, shuffle 39.48 -> 39.31 GB, spill 59.01 -> 38.00 GB, read 50.37 -> 39.30 GB, longest task 97 -> 62 s, peak JVM execution memory of a task 1208 -> 973 MB; with hot keys, at 1 GB of input CPU 3599 -> 2261 s, shuffle 6.87 -> 6.86 GB, spill 3.39 -> 0.00 GB, read 7.90 -> 6.28 GB, longest task 27 -> 16 s, peak JVM execution memory of a task 1107 -> 470 MB.

@@ -88,19 +88,11 @@ def current_quotes(quotes: DataFrame, dealt: Sequence[str] = ()) -> DataFrame:
     columns = quotes.columns
     if dealt:
         quotes = quotes.repartition(*dealt)
-    # Month and key completeness are computed once per row, then referenced by every key column.
-    with_month = quotes.withColumn("_month", month_of("quote_date"))
-    complete = F.col("_month").isNotNull() & F.col("item_id").isNotNull() & F.col("shop_code").isNotNull()
-    flagged = with_month.withColumn("_complete", complete)
-    keyed = flagged.select(
-        "*",
-        F.when(F.col("_complete"), F.col("_month")).alias("_k_month"),
-        F.when(F.col("_complete"), F.col("item_id")).alias("_k_item"),
-        F.when(F.col("_complete"), F.col("shop_code")).alias("_k_shop"),
-        F.when(~F.col("_complete"), F.col("source_file")).alias("_k_file"),
-        F.when(~F.col("_complete"), F.col("line_no")).alias("_k_line"),
-    )
-    key = ["_k_month", "_k_item", "_k_shop", "_k_file", "_k_line"]
+    complete = month_of("quote_date").isNotNull() & F.col("item_id").isNotNull() & F.col("shop_code").isNotNull()
+    # Whole rows are sorted, so they carry no second copy of their keys: a month has one text only,
+    # and just rows with an incomplete key name their line.
+    keyed = quotes.withColumn("_line", F.when(~complete, F.struct(*FILE_LINE)))
+    key = [*LOGICAL_KEY, "_line"]
     version = F.struct("loaded_at", "batch_id")
     # One window spec, so one sort: the latest version over the whole key, and whether the
     # previous row (in file-line order) is a copy of the same line.
@@ -110,7 +102,7 @@ def current_quotes(quotes: DataFrame, dealt: Sequence[str] = ()) -> DataFrame:
     ranked = keyed.withColumn("_latest", F.max(version).over(whole)).withColumn(
         "_copy", F.coalesce(is_copy, F.lit(False))
     )
-    keep = ~F.col("_copy") & (~F.col("_complete") | (version == F.col("_latest")))
+    keep = ~F.col("_copy") & (F.col("_line").isNotNull() | (version == F.col("_latest")))
     return ranked.where(keep).select(*columns)
 
 

@@ -3,9 +3,9 @@
 A merge reads the stored rows of the months an update touches, resolves them
 together with the new rows, and overwrites only those month folders (dynamic
 partition overwrite). Merges are idempotent: applying the same rows again
-resolves to the same stored rows. The merged rows are written to a folder of
-their own before the overwrite, so the write never reads the folders it
-replaces and lineage stays short across many merges.
+resolves to the same stored rows. Such an overwrite writes the new folders
+aside and swaps them in once all rows are written, so a merge may read the
+folders that it replaces.
 """
 
 from __future__ import annotations
@@ -19,8 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pricelens.session import run_folder
-
 MONTH_KEY = "month_key"
 
 
@@ -129,10 +127,7 @@ def merge_months(
     if sub_partition is not None:
         scope = scope & F.col(sub_partition).isin(*{r[1] for r in touched})
     stored = read_month_table(spark, path, schema).where(scope)
-    # Written elsewhere first: the write below replaces the folders this plan reads.
-    merged, staged = resolve(stored.unionByName(update)), run_folder(spark, "merged_months")
-    merged.write.parquet(staged)
-    _write_months(spark.read.schema(merged.schema).parquet(staged), path, parts, dealt=True)
+    _write_months(resolve(stored.unionByName(update)), path, parts, dealt=True)
     return months
 
 

@@ -49,6 +49,33 @@ def test_merged_months_are_computed_once(spark, quotes, scratch, monkeypatch):
     assert rows(loading.read_current(spark, scratch)) == rows(current_quotes(quotes).select(*loading.CURRENT_COLUMNS))
 
 
+def test_rows_are_sorted_without_a_second_copy_of_their_keys(quotes, capsys):
+    current_quotes(quotes, ("batch_id",)).explain()
+    sort = next(line for line in capsys.readouterr().out.splitlines() if "Sort [" in line)
+    assert all(sort.count(f"{key}#") == 1 for key in ("quote_date", "item_id", "shop_code"))
+
+
+def test_incomplete_keys_stay_and_copies_go(spark):
+    """Made-up quotes: a copied line, a corrected price, and lines without a shop or a valid month."""
+    columns = "source_file string, line_no long, quote_date string, item_id string, shop_code string, price string, batch_id long, loaded_at timestamp"
+    at = [dt.datetime(2020, 1, day) for day in (1, 2)]
+    lines = [("202001", "s"), ("202001", None), ("202001", None), ("2020", "s"), ("2020", "s")]
+    first = [("a", n, month, "1", shop, "1.00", 0, at[0]) for n, (month, shop) in enumerate(lines)]
+    corrected = ("b", 0, "202001", "1", "s", "2.00", 1, at[1])
+    got = rows(current_quotes(spark.createDataFrame([*first, *first, corrected], columns)).select("source_file", "line_no"))
+    assert got == [("a", 1), ("a", 2), ("a", 3), ("a", 4), ("b", 0)]
+
+
+def test_a_merge_writes_its_months_once(spark, quotes, scratch, monkeypatch):
+    written = []
+    write = type(quotes.write).parquet
+    monkeypatch.setattr(type(quotes.write), "parquet", lambda self, path, *args, **kwargs: (written.append(path), write(self, path, *args, **kwargs))[1])
+    for _ in range(3):
+        loading.merge_corrections(spark, quotes, scratch)
+    assert written == [scratch] * 3
+    assert rows(loading.read_current(spark, scratch)) == rows(current_quotes(quotes).select(*loading.CURRENT_COLUMNS))
+
+
 def test_landing_resumes_without_loss_or_repeats(spark, quotes, scratch):
     table = f"{scratch}/landed"
     first = loading.load_batches(spark, quotes, table, batches_per_commit=10, max_commits=2)
